@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.bounded import collect_if_small
 from textlens.operators.tokens import token_array
+from textlens.session import ship_package
 
 LABELS = ("positive", "neutral", "negative")
 _EXACT = "decimal(30,12)"
@@ -120,3 +121,37 @@ def lexicon_document_sentiment(articles: DataFrame, tones: DataFrame, sentences:
         .fillna(0, ["sentence_count"])
     )
     return document_sentiment(joined)
+
+
+MODEL_MAX_TOKENS = 512
+
+
+def model_sentence_tones(sentences: DataFrame, factory, max_tokens: int = MODEL_MAX_TOKENS) -> DataFrame:
+    """Batch inference of a supplied sentence tone model over every non-blank sentence.
+
+    The model input is cut to its first ``max_tokens`` white-space tokens;
+    the model is loaded once per Python worker and sees Arrow batches.
+    Output: ``article_id, sent_pos, label, score``.
+    """
+    from collections.abc import Iterator
+
+    import pandas as pd
+
+    from textlens import models
+
+    ship_package(sentences.sparkSession)
+
+    @F.pandas_udf("struct<label:string, score:double>")
+    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = models.load(factory)
+        for texts in batches:
+            cut = [" ".join((t or "").split()[:max_tokens]) for t in texts.tolist()]
+            result = model(cut)
+            yield pd.DataFrame({"label": [r[0] for r in result], "score": [float(r[1]) for r in result]})
+
+    blank = F.col("sentence").rlike(r"^\s*$")
+    return (
+        sentences.filter(~blank)
+        .withColumn("p", classify(F.col("sentence")))
+        .select("article_id", "sent_pos", F.col("p.label").alias("label"), F.col("p.score").alias("score"))
+    )

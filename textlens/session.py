@@ -53,5 +53,47 @@ def local_session(cores: int | None = None, app: str = "textlens") -> SparkSessi
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers (once per session).
+
+    Operators that run Python on executors (Pandas UDFs, ``mapInPandas``)
+    call this before building their plan. The package is zipped into the
+    shared work folder when it is a local path, else into a driver-side
+    staging folder, and distributed by Spark's ``addPyFile``.
+    """
+    import hashlib
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for folder, _, names in os.walk(package_dir):
+        for name in sorted(names):
+            if name.endswith(".py"):
+                files.append(os.path.join(folder, name))
+    digest = hashlib.sha1()
+    for path in sorted(files):
+        with open(path, "rb") as fh:
+            digest.update(path.encode() + fh.read())
+    shared = work_dir(spark)
+    staging = shared if "://" not in shared or shared.startswith("file:") else tempfile.mkdtemp(prefix="textlens-code-")
+    staging = staging.replace("file://", "").replace("file:", "")
+    os.makedirs(f"{staging}/code", exist_ok=True)
+    target = f"{staging}/code/textlens-{digest.hexdigest()[:12]}.zip"
+    if not os.path.exists(target):
+        parent = os.path.dirname(package_dir)
+        with zipfile.ZipFile(target, "w") as zf:
+            for path in files:
+                zf.write(path, os.path.relpath(path, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
