@@ -13,9 +13,14 @@ meet cannot change a result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlens import models
 from textlens.functions.bounded import collect_if_small
 from textlens.operators.tokens import token_array
 from textlens.session import ship_package
@@ -133,12 +138,6 @@ def model_sentence_tones(sentences: DataFrame, factory, max_tokens: int = MODEL_
     the model is loaded once per Python worker and sees Arrow batches.
     Output: ``article_id, sent_pos, label, score``.
     """
-    from collections.abc import Iterator
-
-    import pandas as pd
-
-    from textlens import models
-
     ship_package(sentences.sparkSession)
 
     @F.pandas_udf("struct<label:string, score:double>")

@@ -380,3 +380,63 @@ def rerun_readability_from_stage(spark: SparkSession, root: str) -> DataFrame:
     write_stage(ArticleCorpus(spark, root).clean, stage_root, "clean_articles")
     return rerun_from_stage(spark, stage_root, "readability")
 
+
+
+def train_tone_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Train the tone classifier on human labels, store it with its held-out
+    accuracy and baseline, and score every cleaned article."""
+    import json
+
+    from textlens.operators import classifier
+
+    corpus = ArticleCorpus(spark, root)
+    features = classifier.tone_features(corpus.clean, corpus.sentences, corpus.table("sentiment_lexicon"))
+    out = run_dir(spark, "train_tone_classifier")
+    features = spark.read.parquet(write_stage(features, out, "features"))
+    trained = classifier.train_tone(features, corpus.table("tone_labels"))
+    trained.model.write().overwrite().save(f"{out}/model")
+    metrics = {
+        "holdout_accuracy": trained.holdout_accuracy,
+        "holdout_baseline": trained.holdout_baseline,
+        "holdout_size": trained.holdout_size,
+    }
+    spark.createDataFrame([metrics]).write.mode("overwrite").json(f"{out}/metrics")
+    print("tone classifier:", json.dumps(metrics))
+    return classifier.apply_tone(trained.model, features)
+
+
+def model_sentence_tones(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """Sentence tones from a supplied model; by default the word-list stand-in
+    built from the ``sentiment_lexicon`` table, run as a Pandas UDF."""
+    from textlens import models
+    from textlens.functions.bounded import collect_if_small
+
+    corpus = ArticleCorpus(spark, root)
+    if factory is None:
+        terms = collect_if_small(corpus.table("sentiment_lexicon").select("term", "polarity"))
+        if terms is None:
+            raise ValueError("lexicon too large to ship to the model")
+        factory = models.lexicon_tone_model(
+            [r.term for r in terms if r.polarity == "positive"],
+            [r.term for r in terms if r.polarity == "negative"],
+        )
+    return sentiment.model_sentence_tones(corpus.sentences, factory)
+
+
+def model_entity_mentions(spark: SparkSession, root: str, factory=None, fallback=None) -> DataFrame:
+    """Entity mentions from a supplied recognizer, falling back to a second one
+    when the first cannot load; by default a gazetteer recognizer built from
+    ``known_entities`` (first label per name)."""
+    from textlens import models
+    from textlens.functions.bounded import collect_if_small
+
+    corpus = ArticleCorpus(spark, root)
+    if factory is None:
+        rows = collect_if_small(corpus.table("known_entities").orderBy("entity_name", "label"))
+        if rows is None:
+            raise ValueError("gazetteer too large to ship to the recognizer")
+        gazetteer: dict[str, str] = {}
+        for r in rows:
+            gazetteer.setdefault(r.entity_name, r.label)
+        factory = models.capitalized_span_recognizer(gazetteer)
+    return entities.model_entity_mentions(corpus.clean, factory, fallback)
