@@ -40,16 +40,30 @@ def test_exact_matches_brute_force_and_approx_recall(spark):
     q_vecs = rng.normal(size=(40, 8)).astype(np.float32)
     index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(chunk_vecs)], "chunk_id long, embedding array<float>")
     questions = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q_vecs)], "question_id long, embedding array<float>")
-    exact = vectors.nearest_chunks(index, questions, dim=8, block=7).collect()
     d = ((q_vecs[:, None, :].astype(np.float64) - chunk_vecs[None, :, :]) ** 2).sum(axis=2)
-    for q in range(40):
-        want = [int(c) for c in np.lexsort((np.arange(300), d[q]))[:4]]
-        assert [r.chunk_id for r in sorted((r for r in exact if r.question_id == q), key=lambda r: r.rank)] == want
+    one_cell = vectors.nearest_chunks(index, questions, dim=8).collect()
+    many_cells = vectors.nearest_chunks(index, questions, dim=8, cell_questions=7, cell_chunks=50, slice_rows=16).collect()
+    for exact in (one_cell, many_cells):
+        assert len(exact) == 160
+        for q in range(40):
+            want = [int(c) for c in np.lexsort((np.arange(300), d[q]))[:4]]
+            assert [r.chunk_id for r in sorted((r for r in exact if r.question_id == q), key=lambda r: r.rank)] == want
     approx = vectors.approx_nearest_chunks(index, questions, dim=8).collect()
     hits = sum(1 for r in approx if d[r.question_id][r.chunk_id] <= np.sort(d[r.question_id])[3])
     assert len(approx) == 160 and hits / len(approx) >= 0.9
 
 
+def test_equal_vectors_tie_to_smaller_chunk_id(spark):
+    rows = [(7, [1.0, 1.0]), (3, [1.0, 1.0]), (5, [1.0, 1.0]), (4, [0.0, 0.0]), (1, [9.0, 9.0])]
+    index = spark.createDataFrame(rows, "chunk_id long, embedding array<float>")
+    questions = spark.createDataFrame([(1, [1.0, 1.0]), (2, [0.0, 0.0])], "question_id long, embedding array<float>")
+    for cells in ({}, {"cell_questions": 1, "cell_chunks": 2, "slice_rows": 1}):
+        got = vectors.nearest_chunks(index, questions, dim=2, **cells).collect()
+        ranked = {(r.question_id, r.rank): r.chunk_id for r in got}
+        assert [ranked[(1, i)] for i in range(1, 5)] == [3, 5, 7, 4]
+        assert [ranked[(2, i)] for i in range(1, 5)] == [4, 3, 5, 7]
+
+
 def test_hashed_embedding_matches_python(spark):
     texts = ["Rivers carry water to the sea", "", "naïve café owners"]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")

@@ -4,15 +4,20 @@ A vector is valid when it is non-null and has exactly ``dim`` elements.
 Distances are squared Euclidean, with no normalization and no threshold;
 ties go to the smaller chunk id.
 
-Exact search never forms a chunk x question join. The question batch is
-size-checked and shipped to every task once; each task scans its share of
-the index with NumPy, keeps only a partial top-k per question, and one
-small aggregation merges the partial lists. Larger question sets are split
-into blocks of the checked size.
+Search never forms a chunk x question join and never passes vectors
+through the driver. Questions and chunks are hashed into blocks; a block
+of questions meets a block of chunks in one co-grouped cell
+(``applyInPandas``), where NumPy scores them in bounded slices and keeps a
+running top-k per question. Block counts follow from the row counts, so a
+cell holds at most about ``CELL_QUESTIONS`` questions and ``CELL_CHUNKS``
+chunks whatever the scale; one window over the partial lists (k rows per
+question and chunk block) gives the final ranks.
 
 Approximate search is an inverted-file index: chunks are assigned to the
-nearest of a sample of centroids; each question probes its nearest
-centroids and is compared exactly with the chunks stored there only.
+nearest of a seeded sample of centroids; each question probes its nearest
+centroids and is scored exactly against the chunks stored there only. The
+same cells split every list, so a list holding a large share of the index
+is spread over many tasks instead of forming one hot group.
 """
 
 from __future__ import annotations
@@ -27,8 +32,13 @@ from textlens.session import ship_package
 
 INDEX_DIM = 32
 TOP_K = 4
-# Questions shipped to each task at once.
-QUESTION_BLOCK = 20_000
+# Rows of each side that one co-grouped cell holds at most (about).
+CELL_QUESTIONS = 8_192
+CELL_CHUNKS = 262_144
+# Chunks scored against a cell's questions at once (bounds task memory).
+SLICE_CHUNKS = 2_048
+# Upper bound on inverted lists, which keeps the shipped centroids small.
+MAX_LISTS = 4_096
 
 
 def vector_status(embedding, dim: int = INDEX_DIM):
@@ -102,39 +112,53 @@ def duplicate_chunk_vectors(vectors: DataFrame, dim: int = INDEX_DIM) -> DataFra
     )
 
 
-def _partial_top_k(questions: np.ndarray, question_ids: np.ndarray, k: int):
-    q64 = questions.astype(np.float64)
-    q_sq = (q64 * q64).sum(axis=1)
+RESULT_SCHEMA = "question_id bigint, rank int, chunk_id bigint, distance double"
+_PARTIAL_SCHEMA = "question_id bigint, chunk_id bigint, distance double"
 
-    def run(batches):
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            chunks = np.stack(batch["embedding"].to_numpy()).astype(np.float64)
-            ids = batch["chunk_id"].to_numpy()
-            c_sq = (chunks * chunks).sum(axis=1)
-            approx = c_sq[:, None] + q_sq[None, :] - 2.0 * chunks @ q64.T
+
+def _keep_k(rows: np.ndarray, ids: np.ndarray, dist: np.ndarray, k: int):
+    """The ``k`` smallest (distance, chunk id) entries per row index."""
+    order = np.lexsort((ids, dist, rows))
+    rows, ids, dist = rows[order], ids[order], dist[order]
+    starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
+    rank = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
+    keep = rank < k
+    return rows[keep], ids[keep], dist[keep]
+
+
+def _cell_top_k(k: int, slice_rows: int = SLICE_CHUNKS):
+    """Cell function: partial top-k chunks for every question of the cell.
+
+    Candidates come from the expanded form |c|^2 + |q|^2 - 2 c.q within a
+    rounding margin of each question's k-th value, so near ties survive;
+    their distances are then recomputed exactly as sums of squared
+    differences, and ties go to the smaller chunk id.
+    """
+
+    def run(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
+        if len(questions) == 0 or len(chunks) == 0:
+            return pd.DataFrame({"question_id": [], "chunk_id": [], "distance": []})
+        q = np.stack(questions["embedding"].to_numpy()).astype(np.float64)
+        q_ids = questions["question_id"].to_numpy()
+        q_sq = (q * q).sum(axis=1)
+        all_c = np.stack(chunks["embedding"].to_numpy()).astype(np.float64)
+        all_ids = chunks["chunk_id"].to_numpy()
+        best_r = np.empty(0, dtype=np.int64)
+        best_i = np.empty(0, dtype=np.int64)
+        best_d = np.empty(0, dtype=np.float64)
+        for lo in range(0, len(all_ids), slice_rows):
+            c, ids = all_c[lo : lo + slice_rows], all_ids[lo : lo + slice_rows]
+            approx = (c * c).sum(axis=1)[None, :] + q_sq[:, None] - 2.0 * (q @ c.T)
             take = min(k, len(ids))
-            out_q, out_c, out_d = [], [], []
-            for j in range(len(question_ids)):
-                col = approx[:, j]
-                # Candidates: everything within a rounding margin of the k-th
-                # smallest estimate, so exact ties and near ties survive.
-                kth = np.partition(col, take - 1)[take - 1]
-                cand = np.nonzero(col <= kth + 1e-9 * max(1.0, abs(kth)))[0]
-                diff = chunks[cand] - q64[j]
-                exact = (diff * diff).sum(axis=1)
-                order = np.lexsort((ids[cand], exact))[:take]
-                out_q.append(np.full(len(order), question_ids[j]))
-                out_c.append(ids[cand][order])
-                out_d.append(exact[order])
-            yield pd.DataFrame(
-                {
-                    "question_id": np.concatenate(out_q),
-                    "chunk_id": np.concatenate(out_c),
-                    "distance": np.concatenate(out_d),
-                }
+            kth = np.partition(approx, take - 1, axis=1)[:, take - 1]
+            margin = 1e-9 * np.maximum(1.0, np.abs(kth))
+            r, col = np.nonzero(approx <= (kth + margin)[:, None])
+            diff = c[col] - q[r]
+            exact = (diff * diff).sum(axis=1)
+            best_r, best_i, best_d = _keep_k(
+                np.r_[best_r, r], np.r_[best_i, ids[col]], np.r_[best_d, exact], k
             )
+        return pd.DataFrame({"question_id": q_ids[best_r], "chunk_id": best_i, "distance": best_d})
 
     return run
 
@@ -148,66 +172,97 @@ def _rank(partial: DataFrame, k: int) -> DataFrame:
     )
 
 
-def nearest_chunks(index: DataFrame, questions: DataFrame, k: int = TOP_K, dim: int = INDEX_DIM, block: int = QUESTION_BLOCK) -> DataFrame:
+def _blocks(n, per_block: int):
+    return F.greatest(F.lit(1), F.ceil(n / F.lit(per_block))).cast("int")
+
+
+def _blocked_top_k(
+    questions: DataFrame,
+    chunks: DataFrame,
+    k: int,
+    cell_questions: int = CELL_QUESTIONS,
+    cell_chunks: int = CELL_CHUNKS,
+    slice_rows: int = SLICE_CHUNKS,
+) -> DataFrame:
+    """Partial top-k of ``questions`` (question_id, list_id, embedding) against
+    ``chunks`` (chunk_id, list_id, embedding), comparing rows of equal list_id.
+
+    Per list, the question and chunk counts fix how many hash blocks each
+    side is cut into; each question row is copied once per chunk block of
+    its list and each chunk row once per question block, so every (question,
+    chunk) pair of a list meets in exactly one cell.
+    """
+    q_counts = questions.groupBy("list_id").agg(F.count(F.lit(1)).alias("nq"))
+    c_counts = chunks.groupBy("list_id").agg(F.count(F.lit(1)).alias("nc"))
+    plan = q_counts.join(c_counts, "list_id").select(
+        "list_id", _blocks(F.col("nq"), cell_questions).alias("qblocks"), _blocks(F.col("nc"), cell_chunks).alias("cblocks")
+    )
+    q_cells = questions.join(plan, "list_id").select(
+        "list_id",
+        F.pmod(F.xxhash64("question_id"), F.col("qblocks")).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("cblocks") - 1)).alias("cb"),
+        "question_id",
+        "embedding",
+    )
+    c_cells = chunks.join(plan, "list_id").select(
+        "list_id",
+        F.explode(F.sequence(F.lit(0), F.col("qblocks") - 1)).alias("qb"),
+        F.pmod(F.xxhash64("chunk_id"), F.col("cblocks")).cast("int").alias("cb"),
+        "chunk_id",
+        "embedding",
+    )
+    keys = ["list_id", "qb", "cb"]
+    return (
+        q_cells.groupBy(*keys)
+        .cogroup(c_cells.groupBy(*keys))
+        .applyInPandas(_cell_top_k(k, slice_rows), _PARTIAL_SCHEMA)
+    )
+
+
+def nearest_chunks(
+    index: DataFrame,
+    questions: DataFrame,
+    k: int = TOP_K,
+    dim: int = INDEX_DIM,
+    cell_questions: int = CELL_QUESTIONS,
+    cell_chunks: int = CELL_CHUNKS,
+    slice_rows: int = SLICE_CHUNKS,
+) -> DataFrame:
     """Exact ``k`` nearest indexed chunks for every question with a valid vector.
 
     ``index`` holds ``chunk_id, embedding`` (valid vectors); ``questions``
     holds ``question_id, embedding``. Output: ``question_id, rank, chunk_id,
-    distance``.
+    distance``. The cell sizes only change how the work is cut, never the
+    result.
     """
-    spark = index.sparkSession
-    ship_package(spark)
-    qs = valid_vectors(questions, dim).select("question_id", "embedding")
-    chunks = valid_vectors(index, dim).select("chunk_id", "embedding")
-    blocks = []
-    offset = 0
-    while True:
-        rows = collect_if_small(qs.orderBy("question_id").offset(offset).limit(block), block)
-        if rows is None:
-            raise AssertionError("question block exceeded its checked size")
-        if not rows:
-            break
-        ids = np.array([r.question_id for r in rows], dtype=np.int64)
-        mat = np.array([r.embedding for r in rows], dtype=np.float32)
-        partial = chunks.mapInPandas(_partial_top_k(mat, ids, k), "question_id bigint, chunk_id bigint, distance double")
-        blocks.append(partial)
-        offset += len(rows)
-        if len(rows) < block:
-            break
-    if not blocks:
-        return spark.createDataFrame([], "question_id bigint, rank int, chunk_id bigint, distance double")
-    merged = blocks[0]
-    for other in blocks[1:]:
-        merged = merged.unionByName(other)
-    return _rank(merged, k)
-
-
-def _nearest_lists(centroids: np.ndarray, key: str, probes: int):
+    ship_package(index.sparkSession)
+    qs = valid_vectors(questions, dim).select("question_id", F.lit(0).alias("list_id"), "embedding")
+    chunks = valid_vectors(index, dim).select("chunk_id", F.lit(0).alias("list_id"), "embedding")
+    return _rank(_blocked_top_k(qs, chunks, k, cell_questions, cell_chunks, slice_rows), k)
+
+
+def _nearest_lists(centroids: np.ndarray, key: str, probes: int, slice_rows: int = 1_024):
     c64 = centroids.astype(np.float64)
     c_sq = (c64 * c64).sum(axis=1)
 
     def run(batches):
         for batch in batches:
-            if len(batch) == 0:
-                continue
-            vecs = np.stack(batch["embedding"].to_numpy()).astype(np.float64)
-            d = (vecs * vecs).sum(axis=1)[:, None] + c_sq[None, :] - 2.0 * vecs @ c64.T
-            order = np.argsort(d, axis=1, kind="stable")[:, :probes]
-            keys = np.repeat(batch[key].to_numpy(), order.shape[1])
-            embeddings = np.repeat(batch["embedding"].to_numpy(), order.shape[1])
-            yield pd.DataFrame({key: keys, "list_id": order.reshape(-1).astype(np.int32), "embedding": embeddings})
+            for lo in range(0, len(batch), slice_rows):
+                part = batch.iloc[lo : lo + slice_rows]
+                vecs = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+                d = (vecs * vecs).sum(axis=1)[:, None] + c_sq[None, :] - 2.0 * vecs @ c64.T
+                order = np.argsort(d, axis=1, kind="stable")[:, :probes]
+                yield pd.DataFrame(
+                    {
+                        key: np.repeat(part[key].to_numpy(), order.shape[1]),
+                        "list_id": order.reshape(-1).astype(np.int32),
+                        "embedding": np.repeat(part["embedding"].to_numpy(), order.shape[1]),
+                    }
+                )
 
     return run
 
 
-def _squared_distance(a, b):
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
-        F.lit(0.0).cast("double"),
-        lambda acc, v: acc + v,
-    )
-
-
 def approx_nearest_chunks(
     index: DataFrame,
     questions: DataFrame,
@@ -220,10 +275,10 @@ def approx_nearest_chunks(
     """Approximate ``k`` nearest chunks through an inverted-file index.
 
     ``lists`` centroids are a seeded sample of the index (about the square
-    root of its size, size-checked); each chunk is stored under its nearest
-    centroid and each question probes its ``probes`` nearest centroids, so
-    only the chunks of those lists are compared, by an equi-join on the list
-    id. Returned distances are exact. Questions whose probed lists hold
+    root of its size, at most ``MAX_LISTS``, size-checked); each chunk is
+    stored under its nearest centroid and each question probes its
+    ``probes`` nearest centroids, so only the chunks of those lists are
+    scored. Returned distances are exact. Questions whose probed lists hold
     fewer than ``k`` chunks fall back to the exact search, so each question
     gets ``k`` rows whenever the index has ``k`` chunks.
     """
@@ -233,11 +288,12 @@ def approx_nearest_chunks(
     qs = valid_vectors(questions, dim).select("question_id", "embedding")
     n = chunks.count()
     if n == 0:
-        return spark.createDataFrame([], "question_id bigint, rank int, chunk_id bigint, distance double")
-    lists = lists or max(1, int(round(n**0.5)))
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    lists = min(MAX_LISTS, lists or max(1, int(round(n**0.5))))
     probes = min(lists, probes or max(1, (lists + 2) // 3))
     sample = collect_if_small(
-        chunks.withColumn("r", F.xxhash64("chunk_id", F.lit(seed))).orderBy("r", "chunk_id").limit(lists).select("embedding")
+        chunks.withColumn("r", F.xxhash64("chunk_id", F.lit(seed))).orderBy("r", "chunk_id").limit(lists).select("embedding"),
+        MAX_LISTS,
     )
     centroids = np.array([r.embedding for r in sample], dtype=np.float64)
     assigned = chunks.mapInPandas(
@@ -245,11 +301,10 @@ def approx_nearest_chunks(
     )
     probed = qs.mapInPandas(
         _nearest_lists(centroids, "question_id", probes), "question_id bigint, list_id int, embedding array<float>"
-    ).withColumnRenamed("embedding", "q")
-    candidates = probed.join(assigned, "list_id").select(
-        "question_id", "chunk_id", _squared_distance(F.col("q"), F.col("embedding")).alias("distance")
     )
-    ranked = _rank(candidates, k)
+    partial = _blocked_top_k(probed, assigned, k)
+    # A chunk lies in one list, so the partial lists hold no chunk twice.
+    ranked = _rank(partial, k)
     full = ranked.groupBy("question_id").count().filter(F.col("count") >= min(k, n)).select("question_id")
     kept = ranked.join(full, "question_id", "left_semi")
     rest = qs.join(full, "question_id", "left_anti")
