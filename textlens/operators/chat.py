@@ -4,10 +4,13 @@ Turns arrive more than once (redelivered exact copies) and out of order;
 every operator here first keeps one row per (conv_id, turn), and orders by
 turn number, never by arrival.
 
-Windows are keyed by ``conv_id``. A conversation holding a large share of all
-turns lands in one task for the order-dependent steps (next turn, history);
-the work there is one sort of that conversation, and the history output is
-itself quadratic in its length.
+Order-dependent steps (next turn, previous user question, session starts)
+use ``scan_in_order``, which range-partitions on (conversation, order), so a
+conversation holding a large share of all turns is spread over many tasks
+instead of forming one window partition. The history of each turn is the
+exception: it is a window per conversation, because every output row of a
+conversation repeats that conversation's earlier texts, so its output is
+quadratic in the conversation's length whichever way it is cut.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.text import NON_WS, utc_date
+from textlens.operators.ordered import scan_in_order
 from textlens.operators.tokens import is_stop_word, token_array
 
 MEMORY_ROLES = ("user", "assistant")
@@ -44,15 +48,9 @@ def chat_history(turns: DataFrame) -> DataFrame:
 
 
 def with_next_turn(turns: DataFrame) -> DataFrame:
-    """Distinct turns plus the role, turn, text and send time of the next turn."""
-    w = _by_turn()
-    return distinct_turns(turns).select(
-        "*",
-        F.lead("role").over(w).alias("next_role"),
-        F.lead("turn").over(w).alias("next_turn"),
-        F.lead("text").over(w).alias("next_text"),
-        F.lead("sent_at").over(w).alias("next_sent_at"),
-    )
+    """Distinct turns plus the role, turn, text and send time of the next turn
+    (``next_role``, ``next_turn``, ``next_text``, ``next_sent_at``)."""
+    return scan_in_order(distinct_turns(turns), "conv_id", ["turn"], lead=("role", "turn", "text", "sent_at"))
 
 
 def _seconds_between(start: Column, end: Column) -> Column:
@@ -91,34 +89,36 @@ def unanswered_questions(turns: DataFrame) -> DataFrame:
 
 def condense_questions(turns: DataFrame) -> DataFrame:
     """Offline question rewriter: prefix a follow-up with the previous user question."""
-    earlier = _by_turn().rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(F.when(F.col("role") == "user", F.struct(F.col("text").alias("t"))), ignorenulls=True).over(earlier)
-    rows = distinct_turns(turns).select("conv_id", "turn", "role", "text", previous.alias("prev"))
-    return rows.filter(F.col("role") == "user").select(
+    rows = distinct_turns(turns).select("conv_id", "turn", "role", "text", (F.col("role") == "user").alias("is_user"))
+    scanned = scan_in_order(rows, "conv_id", ["turn"], carry=("is_user", "text", "prev_question"))
+    return scanned.filter(F.col("role") == "user").select(
         "conv_id",
         "turn",
         F.col("text").alias("question"),
-        F.when(F.col("prev").isNull(), F.col("text"))
-        .otherwise(F.concat(F.col("prev.t"), F.lit(" "), F.col("text")))
+        F.when(~F.col("prev_question_found"), F.col("text"))
+        .otherwise(F.concat(F.col("prev_question"), F.lit(" "), F.col("text")))
         .alias("standalone"),
     )
 
 
 def conversation_sessions(turns: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each conversation split at silences of ``gap_seconds`` or more."""
-    w = Window.partitionBy("conv_id").orderBy("sent_at", "turn")
-    gap = _seconds_between(F.lag("sent_at").over(w), F.col("sent_at"))
-    starts = distinct_turns(turns).withColumn(
-        "new", F.when(gap.isNull() | (gap >= gap_seconds), 1).otherwise(0)
+    order = ["sent_at", "turn"]
+    rows = distinct_turns(turns).select("conv_id", "turn", "role", "sent_at")
+    with_prev = scan_in_order(rows, "conv_id", order, lag=("sent_at",))
+    gap = _seconds_between(F.col("prev_sent_at"), F.col("sent_at"))
+    starts = with_prev.select(
+        "conv_id", "turn", "role", "sent_at", (F.col("prev_sent_at").isNull() | (gap >= gap_seconds)).alias("is_start")
     )
-    sessions = starts.withColumn("session", F.sum("new").over(w))
-    return sessions.groupBy("conv_id", "session").agg(
-        F.min("sent_at").alias("session_start"),
+    # Each turn belongs to the session opened by the latest start at or before it.
+    opened = scan_in_order(starts, "conv_id", order, carry=("is_start", "sent_at", "open_start"))
+    session_start = F.when(F.col("is_start"), F.col("sent_at")).otherwise(F.col("open_start"))
+    return opened.groupBy("conv_id", session_start.alias("session_start")).agg(
         F.max("sent_at").alias("session_end"),
         F.count(F.lit(1)).alias("turns"),
         F.count(F.when(F.col("role") == "user", 1)).alias("user_turns"),
         F.min("turn").alias("first_turn"),
-    ).drop("session")
+    )
 
 
 def conversation_stats(turns: DataFrame, late_seconds: int = 60) -> DataFrame:

@@ -21,7 +21,7 @@ def work_dir(spark: SparkSession) -> str:
 
     When it is unset and Spark runs in local mode (one machine, so a local
     folder is shared by every task), a fresh folder is made and registered as
-    both the setting and the checkpoint folder. On a cluster an unset setting
+    the checkpoint folder (the setting itself is fixed at start-up). On a cluster an unset setting
     is an error, since a machine-local folder would not survive executor loss.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
@@ -30,9 +30,8 @@ def work_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="textlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
