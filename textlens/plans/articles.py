@@ -290,17 +290,21 @@ def build_reports(corpus: ArticleCorpus, sentiment_parts: DataFrame | None = Non
     )
 
 
+def _staged_corpus(spark: SparkSession, root: str, job: str) -> ArticleCorpus:
+    return ArticleCorpus(spark, root).staged(run_dir(spark, job))
+
+
 def assemble_reports(spark: SparkSession, root: str) -> DataFrame:
-    return build_reports(ArticleCorpus(spark, root))
+    return build_reports(_staged_corpus(spark, root, "assemble_reports"))
 
 
 def report_failures(spark: SparkSession, root: str) -> DataFrame:
-    validated = reports.validate_reports(build_reports(ArticleCorpus(spark, root)))
+    validated = reports.validate_reports(build_reports(_staged_corpus(spark, root, "report_failures")))
     return validated.select("article_id", "failures", "passed")
 
 
 def report_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    corpus = ArticleCorpus(spark, root)
+    corpus = _staged_corpus(spark, root, "report_quality_summary")
     validated = reports.validate_reports(build_reports(corpus))
     return reports.report_quality_summary(validated, corpus.calendar)
 
@@ -329,8 +333,9 @@ def gate_reports(spark: SparkSession, validated: DataFrame, out: str, strict: bo
 
 
 def quality_gate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    validated = reports.validate_reports(build_reports(ArticleCorpus(spark, root)))
-    return gate_reports(spark, validated, run_dir(spark, "quality_gate"), strict)
+    out = run_dir(spark, "quality_gate")
+    validated = reports.validate_reports(build_reports(ArticleCorpus(spark, root).staged(out)))
+    return gate_reports(spark, validated, out, strict)
 
 
 def article_report_run(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -342,11 +347,8 @@ def article_report_run(spark: SparkSession, root: str, strict: bool = False) ->
     the rest. Returns one outcome row per article, blank ones included.
     """
     out = run_dir(spark, "article_report_run")
-    corpus = ArticleCorpus(spark, root)
-    blank = spark.read.parquet(write_stage(corpus.blank, out, "blank_quarantine"))
-    write_stage(corpus.clean, out, "clean_articles")
-    staged = ArticleCorpus(spark, root)
-    staged.clean = read_stage(spark, out, "clean_articles", CLEAN_SCHEMA)
+    staged = ArticleCorpus(spark, root).staged(out)
+    blank = spark.read.parquet(write_stage(staged.blank, out, "blank_quarantine"))
     outcomes = gate_reports(spark, reports.validate_reports(build_reports(staged)), out, strict)
     return outcomes.unionByName(
         blank.select("article_id", F.lit("blank").alias("outcome"), F.lit(1).alias("n_failures"))

@@ -8,6 +8,13 @@ lazy; an analysis that needs only sentences never tokenizes words.
 The current-version step shuffles by ``article_id``; cleaning, sentence
 splitting and tokenizing are narrow, so every later per-article aggregation
 or window can reuse that one partitioning.
+
+A job that feeds many analyses from the same text (the reports) calls
+``staged``: the current articles, cleaned text, sentences and content words
+are each written once to the shared work folder and read back, instead of
+Spark re-running the regex cleaning and splitting in every branch of the
+plan. The written stages also cut the lineage, so a lost executor costs a
+re-read, not a recomputation from the raw deliveries.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ from pyspark.sql import functions as F
 from textlens.functions.text import utc_month, utc_week_monday
 from textlens.operators import cleaning, keywords, tokens
 from textlens.sources.articles import current_articles, split_blank
+from textlens.sources.stages import write_stage
 from textlens.sources.tables import read_table
 
 
@@ -76,6 +84,17 @@ class ArticleCorpus:
     def tf(self) -> DataFrame:
         return keywords.term_frequencies(self.content)
 
+    def staged(self, out: str) -> ArticleCorpus:
+        """A corpus over the same tables whose current articles, cleaned text,
+        sentences and content words are stages written once below ``out``."""
+        staged = ArticleCorpus(self.spark, self.root, self._articles)
+        read = self.spark.read.parquet
+        staged.current = read(write_stage(self.current, out, "current_articles"))
+        staged.clean = read(write_stage(cleaning.clean_articles(staged.with_text), out, "clean_articles"))
+        staged.sentences = read(write_stage(tokens.split_sentences(staged.clean), out, "sentences"))
+        staged.content = read(write_stage(tokens.content_words(tokens.tokenize_words(staged.sentences)), out, "content_words"))
+        return staged
+
     @cached_property
     def calendar(self) -> DataFrame:
         """``article_id, publisher, month, week`` of current articles (by writing time)."""
