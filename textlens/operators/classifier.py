@@ -19,9 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.bounded import collect_if_small
 from textlens.operators import sentiment
-from textlens.operators.tokens import token_array
 
 FEATURES = ("pos_rate", "neg_rate", "balance", "positive", "neutral", "negative")
 TONES = ("Positive", "Neutral", "Negative")
@@ -36,29 +34,22 @@ class TrainedTone:
 
 
 def tone_features(articles: DataFrame, sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``article_id`` plus the feature columns, one row per row of ``articles``."""
-    terms = collect_if_small(lexicon.select("term", "polarity"))
-    if terms is None:
-        raise ValueError("lexicon too large to inline")
-    pos = [r.term for r in terms if r.polarity == "positive"]
-    neg = [r.term for r in terms if r.polarity == "negative"]
-    tokens = token_array(F.col("sentence"))
-    counts = (
-        sentences.select(
-            "article_id",
-            F.size(tokens).alias("w"),
-            F.size(F.filter(tokens, lambda t: t.isin(pos))).alias("p"),
-            F.size(F.filter(tokens, lambda t: t.isin(neg))).alias("n"),
-        )
-        .groupBy("article_id")
-        .agg(F.sum("w").alias("w"), F.sum("p").alias("p"), F.sum("n").alias("n"))
+    """``article_id`` plus the feature columns, one row per row of ``articles``.
+
+    Sentences are tokenized once, and one aggregation of the per-sentence
+    counts gives both the polarity-word rates and the lexicon tone means.
+    """
+    counts = sentiment.lexicon_sentence_counts(sentences, lexicon)
+    rows = sentiment.tones_from_counts(counts, keep=("w", "p", "n"))
+    per_article = rows.groupBy("article_id").agg(
+        F.sum("w").alias("w"),
+        F.sum("p").alias("p"),
+        F.sum("n").alias("n"),
+        *[sentiment.label_mean(label) for label in sentiment.LABELS],
     )
-    tones = sentiment.lexicon_sentence_tones(sentences, lexicon)
-    means = sentiment.lexicon_document_sentiment(articles, tones, sentences).select("article_id", *sentiment.LABELS)
     return (
         articles.select("article_id")
-        .join(counts, "article_id", "left")
-        .join(means, "article_id", "left")
+        .join(per_article, "article_id", "left")
         .fillna(0)
         .select(
             "article_id",
@@ -77,11 +68,15 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 
 def train_tone(features: DataFrame, labels: DataFrame, holdout_mod: int = 5) -> TrainedTone:
-    """Fit on labelled articles whose id is not 0 modulo ``holdout_mod``; score the rest."""
+    """Fit on labelled articles whose id is not 0 modulo ``holdout_mod``; report
+    accuracy and the majority baseline on the rest. A held-out tone the
+    training part never saw counts as a miss."""
     labelled = features.join(training_labels(labels), "article_id")
     is_holdout = (F.col("article_id") % holdout_mod) == 0
     train, holdout = labelled.filter(~is_holdout), labelled.filter(is_holdout)
-    indexer = StringIndexer(inputCol="tone", outputCol="label").setStringOrderType("alphabetAsc")
+    indexer = (
+        StringIndexer(inputCol="tone", outputCol="label").setStringOrderType("alphabetAsc").setHandleInvalid("keep")
+    )
     pipeline = Pipeline(
         stages=[
             indexer,

@@ -29,7 +29,8 @@ LABELS = ("positive", "neutral", "negative")
 _EXACT = "decimal(30,12)"
 
 
-def _mean4(label: str) -> Column:
+def label_mean(label: str) -> Column:
+    """Mean score of the rows labelled ``label``, rounded to 4 places, 0.0 when none."""
     picked = F.when(F.col("label") == label, F.col("score").cast(_EXACT))
     return F.coalesce(F.round(F.avg(picked), 4), F.lit(0)).cast("double").alias(label)
 
@@ -49,7 +50,7 @@ def sentiment_averages(predictions: DataFrame) -> DataFrame:
         "score",
     )
     return counted.groupBy("article_id").agg(
-        *[_mean4(label) for label in LABELS],
+        *[label_mean(label) for label in LABELS],
         F.countDistinct("sent_pos").alias("sentence_count"),
     )
 
@@ -73,50 +74,69 @@ def document_sentiment(averages: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_sentence_tones(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Stand-in sentence tone model from a polarity word list.
+def lexicon_sentence_counts(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``article_id, sent_pos, w, p, n``: word tokens, and those equal to a
+    positive or a negative term, per sentence row.
 
-    p and n count the sentence's word tokens equal to a positive or negative
-    term; label by the sign of p - n, score = 0.5 + 0.5 * |p - n| / (p + n + 1).
-    A lexicon of checked small size is inlined into the expression, so no
-    word-level rows are made; a larger one is joined on the word instead.
+    Each sentence is tokenized once. A lexicon of checked small size is
+    inlined into the expression, so no word-level rows are made; a larger
+    one is joined on the word instead.
     """
+    tokens = token_array(F.col("sentence"))
     terms = collect_if_small(lexicon.select("term", "polarity"))
     if terms is not None:
         positive = [r.term for r in terms if r.polarity == "positive"]
         negative = [r.term for r in terms if r.polarity == "negative"]
-        tokens = token_array(F.col("sentence"))
-        counts = sentences.select(
+        tokenized = sentences.select("article_id", "sent_pos", tokens.alias("tokens"))
+        return tokenized.select(
             "article_id",
             "sent_pos",
-            F.size(F.filter(tokens, lambda t: t.isin(positive))).alias("p"),
-            F.size(F.filter(tokens, lambda t: t.isin(negative))).alias("n"),
-        )
-    else:
-        words = sentences.select(
-            "article_id", "sent_pos", F.explode(token_array(F.col("sentence"))).alias("term")
+            F.size("tokens").alias("w"),
+            F.size(F.filter("tokens", lambda t: t.isin(positive))).alias("p"),
+            F.size(F.filter("tokens", lambda t: t.isin(negative))).alias("n"),
         )
-        hits = words.join(lexicon.select("term", "polarity"), "term").groupBy("article_id", "sent_pos").agg(
+    words = sentences.select("article_id", "sent_pos", F.explode(tokens).alias("term"))
+    per_sentence = (
+        words.join(lexicon.select("term", "polarity"), "term", "left")
+        .groupBy("article_id", "sent_pos")
+        .agg(
+            F.count(F.lit(1)).alias("w"),
             F.count(F.when(F.col("polarity") == "positive", 1)).alias("p"),
             F.count(F.when(F.col("polarity") == "negative", 1)).alias("n"),
         )
-        counts = (
-            sentences.select("article_id", "sent_pos")
-            .join(hits, ["article_id", "sent_pos"], "left")
-            .fillna(0, ["p", "n"])
-        )
+    )
+    return (
+        sentences.select("article_id", "sent_pos")
+        .join(per_sentence, ["article_id", "sent_pos"], "left")
+        .fillna(0, ["w", "p", "n"])
+    )
+
+
+def tones_from_counts(counts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label by the sign of p - n; score = 0.5 + 0.5 * |p - n| / (p + n + 1).
+    Columns named in ``keep`` are carried along."""
     p, n = F.col("p"), F.col("n")
     return counts.select(
         "article_id",
         "sent_pos",
+        *keep,
         F.when(p > n, "positive").when(n > p, "negative").otherwise("neutral").alias("label"),
         (F.lit(0.5) + F.lit(0.5) * F.abs(p - n) / (p + n + F.lit(1))).alias("score"),
     )
 
 
+def lexicon_sentence_tones(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Stand-in sentence tone model from a polarity word list.
+
+    p and n count the sentence's word tokens equal to a positive or negative
+    term; label by the sign of p - n, score = 0.5 + 0.5 * |p - n| / (p + n + 1).
+    """
+    return tones_from_counts(lexicon_sentence_counts(sentences, lexicon))
+
+
 def lexicon_document_sentiment(articles: DataFrame, tones: DataFrame, sentences: DataFrame) -> DataFrame:
     """Document sentiment from lexicon tones; one row per row of ``articles``."""
-    averages = tones.groupBy("article_id").agg(*[_mean4(label) for label in LABELS])
+    averages = tones.groupBy("article_id").agg(*[label_mean(label) for label in LABELS])
     counts = sentences.groupBy("article_id").agg(F.count(F.lit(1)).alias("sentence_count"))
     joined = (
         articles.select("article_id")
