@@ -121,3 +121,47 @@ SELECT h.tone AS human_tone, d.tone AS model_tone, count(*) AS articles
 FROM human h JOIN doc d USING (article_id)
 GROUP BY ALL
 """
+
+LEXICON_SENTENCE_TONES_SQL = CORPUS + r""",
+hits AS (
+    SELECT w.article_id, w.sent_pos,
+        count(*) FILTER (WHERE l.polarity = 'positive') AS p,
+        count(*) FILTER (WHERE l.polarity = 'negative') AS n
+    FROM words w JOIN sentiment_lexicon l ON l.term = w.word
+    GROUP BY ALL
+),
+counted AS (
+    SELECT s.article_id, s.sent_pos, coalesce(h.p, 0) AS p, coalesce(h.n, 0) AS n
+    FROM sentences s LEFT JOIN hits h USING (article_id, sent_pos)
+)
+SELECT article_id, sent_pos::INT AS sent_pos,
+    CASE WHEN p > n THEN 'positive' WHEN n > p THEN 'negative' ELSE 'neutral' END AS label,
+    0.5 + 0.5 * abs(p - n) / (p + n + 1) AS score
+FROM counted
+"""
+
+LEXICON_DOCUMENT_SENTIMENT_SQL = (
+    LEXICON_SENTENCE_TONES_SQL.replace("\nSELECT article_id, sent_pos::INT AS sent_pos,", ",\ntones AS (\nSELECT article_id, sent_pos::INT AS sent_pos,", 1)
+    + r"""),
+means AS (
+    SELECT article_id,
+        round(coalesce(avg(score::DECIMAL(30, 12)) FILTER (WHERE label = 'positive'), 0), 4)::DOUBLE AS positive,
+        round(coalesce(avg(score::DECIMAL(30, 12)) FILTER (WHERE label = 'neutral'), 0), 4)::DOUBLE AS neutral,
+        round(coalesce(avg(score::DECIMAL(30, 12)) FILTER (WHERE label = 'negative'), 0), 4)::DOUBLE AS negative,
+        count(*) AS sentence_count
+    FROM tones GROUP BY article_id
+),
+filled AS (
+    SELECT c.article_id, coalesce(positive, 0.0) AS positive, coalesce(neutral, 0.0) AS neutral,
+        coalesce(negative, 0.0) AS negative, coalesce(sentence_count, 0) AS sentence_count
+    FROM clean c LEFT JOIN means m USING (article_id)
+)
+SELECT article_id,
+    CASE WHEN positive >= neutral AND positive >= negative THEN 'Positive'
+         WHEN neutral >= negative THEN 'Neutral'
+         ELSE 'Negative' END AS tone,
+    round(positive - negative, 4) AS polarity,
+    positive, neutral, negative, sentence_count
+FROM filled
+"""
+)
