@@ -109,7 +109,8 @@ sentences AS (
 )""".replace("WSCLASS", _WS).replace("STRIPX", _strip("x"))
 
 
-def _tokens(x: str) -> str:
+def tokens_sql(x: str) -> str:
+    """DuckDB list of the word tokens of text expression ``x``."""
     s = f"lower({x})"
     s = f"replace({s}, 'cannot', 'can not')"
     s = rf"""regexp_replace({s}, '\.["'')\]]*$', '')"""
@@ -120,7 +121,7 @@ def _tokens(x: str) -> str:
 
 WORDS_CTE = rf"""
 toks AS (
-    SELECT article_id, sent_pos, {_tokens('sentence')} AS tk FROM sentences
+    SELECT article_id, sent_pos, {tokens_sql('sentence')} AS tk FROM sentences
 ),
 words AS (
     SELECT article_id, sent_pos, generate_subscripts(tk, 1) - 1 AS word_pos, unnest(tk) AS word FROM toks

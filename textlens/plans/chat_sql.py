@@ -5,6 +5,9 @@ can check the Spark plans against an independent formulation.
 
 from __future__ import annotations
 
+from textlens.functions.stopwords import stop_words_sql_list
+from textlens.plans.article_sql import tokens_sql
+
 # One row per (conv_id, turn): redelivered copies are equal in every column.
 TURNS_CTE = r"""
 turns AS (SELECT DISTINCT * FROM chat_turns),
@@ -89,3 +92,43 @@ SELECT conv_id, min(sent_at) AS session_start, max(sent_at) AS session_end, coun
     count(*) FILTER (WHERE role = 'user') AS user_turns, min(turn) AS first_turn
 FROM numbered GROUP BY conv_id, session
 """
+
+TURN_DEDUP_STREAM_SQL = r"""
+SELECT conv_id, turn, any_value(role) AS role, any_value(text) AS text, any_value(sent_at) AS sent_at,
+    any_value(received_at) AS received_at, count(*) AS deliveries
+FROM chat_turns GROUP BY conv_id, turn
+"""
+
+HOURLY_TURN_COUNTS_SQL = r"""
+WITH t AS (
+    SELECT DISTINCT conv_id, turn, role, text,
+        date_trunc('hour', sent_at AT TIME ZONE 'UTC') AS window_start,
+        received_at AT TIME ZONE 'UTC' AS received
+    FROM chat_turns
+),
+flagged AS (SELECT *, received > window_start + INTERVAL 2 HOUR AS is_late FROM t)
+SELECT window_start, role,
+    count(*) FILTER (WHERE NOT is_late) AS messages,
+    count(*) FILTER (WHERE is_late) AS late,
+    coalesce(sum(length(text)) FILTER (WHERE NOT is_late), 0)::BIGINT AS chars
+FROM flagged GROUP BY window_start, role
+"""
+
+QUESTION_WORD_TRENDS_SQL = rf"""
+WITH t AS (SELECT DISTINCT * FROM chat_turns),
+q AS (
+    SELECT conv_id, turn, (sent_at AT TIME ZONE 'UTC')::DATE AS day, {tokens_sql('text')} AS tk
+    FROM t WHERE role = 'user' AND text IS NOT NULL
+),
+w AS (SELECT conv_id, turn, day, unnest(tk) AS word FROM q),
+c AS (SELECT * FROM w WHERE NOT list_contains({stop_words_sql_list()}, word)),
+per_word AS (
+    SELECT day, word, count(*) AS uses, count(DISTINCT (conv_id, turn)) AS questions FROM c GROUP BY day, word
+)
+SELECT day, rank::INT AS rank, word, uses, questions FROM (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY uses DESC, word) AS rank FROM per_word)
+WHERE rank <= 10
+"""
+
+# The final state of the chat memory stream is the batch history of every turn.
+CHAT_MEMORY_STREAM_SQL = CHAT_HISTORY_SQL

@@ -82,3 +82,11 @@ LEFT JOIN resume_files f ON f.file_id = c.file_id
 GROUP BY c.file_id
 """
 )
+
+SCAN_RESUME_FILES_SQL = r"""
+WITH matched AS (
+    SELECT file_id, path, octet_length(content) AS bytes FROM resume_files
+    WHERE regexp_full_match(regexp_extract(path, '[^/]*$'), '.*\.pdf')
+)
+SELECT file_id, path, bytes, path = (SELECT min(path) FROM matched) AS is_first FROM matched
+"""

@@ -67,7 +67,7 @@ current AS (
         FROM articles) WHERE rn = 1
 ),
 counts AS (
-    SELECT c.publisher, date_trunc('month', c.written_at)::DATE AS month, k.label, k.mention,
+    SELECT c.publisher, date_trunc('month', (c.written_at AT TIME ZONE 'UTC')::DATE)::DATE AS month, k.label, k.mention,
         count(DISTINCT k.article_id) AS articles
     FROM kept k JOIN current c USING (article_id)
     GROUP BY ALL
@@ -96,7 +96,7 @@ FROM clean c LEFT JOIN maps m USING (article_id)
 
 PUBLISHER_TONE_MONTHLY_SQL = CORPUS + r""",
 doc AS (""" + DOCUMENT_SENTIMENT_SQL + r""")
-SELECT c.publisher, date_trunc('month', c.written_at)::DATE AS month,
+SELECT c.publisher, date_trunc('month', (c.written_at AT TIME ZONE 'UTC')::DATE)::DATE AS month,
     count(*) FILTER (WHERE d.tone = 'Positive') AS positive,
     count(*) FILTER (WHERE d.tone = 'Neutral') AS neutral,
     count(*) FILTER (WHERE d.tone = 'Negative') AS negative,
