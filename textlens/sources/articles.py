@@ -32,11 +32,15 @@ def _fingerprint(body: Column) -> Column:
     return F.coalesce(F.sha2(body, 256), F.lit("null"))
 
 
-def summarize_deliveries(rows: DataFrame) -> DataFrame:
-    """One row per article: its current delivery, copy count and version keys.
+def summarize_deliveries(rows: DataFrame, keep_keys: bool = True) -> DataFrame:
+    """One row per article: its current delivery, copy and version counts.
 
     Output columns: ``article_id``, ``cur`` (struct of ``arrived_at`` and
-    ``row``), ``copies`` and ``version_keys`` (distinct arrival/body keys).
+    ``row``), ``copies``, ``versions`` and, with ``keep_keys``,
+    ``version_keys`` (the distinct arrival/body keys, which an incremental
+    merge needs to recognise versions it has already counted). Each
+    first-level group is one distinct version, so ``versions`` is a count,
+    not the size of a collected list.
     """
     per_version = rows.groupBy(
         "article_id", "arrived_at", _fingerprint(F.col("body")).alias("fp")
@@ -53,12 +57,16 @@ def summarize_deliveries(rows: DataFrame) -> DataFrame:
             )
         ).alias("row"),
     )
+    keys = (
+        [F.collect_list(F.concat(F.unix_micros("arrived_at").cast("string"), F.lit(":"), F.col("fp"))).alias("version_keys")]
+        if keep_keys
+        else []
+    )
     return per_version.groupBy("article_id").agg(
         F.max(F.struct("arrived_at", "row")).alias("cur"),
         F.sum("copies").alias("copies"),
-        F.collect_list(
-            F.concat(F.unix_micros("arrived_at").cast("string"), F.lit(":"), F.col("fp"))
-        ).alias("version_keys"),
+        F.count(F.lit(1)).alias("versions"),
+        *keys,
     )
 
 
@@ -71,7 +79,7 @@ def _flatten(summary: DataFrame, keep_keys: bool) -> DataFrame:
         F.col("cur.row.lang").alias("lang"),
         F.col("cur.row.written_at").alias("written_at"),
         F.col("cur.arrived_at").alias("arrived_at"),
-        F.size("version_keys").cast("bigint").alias("versions"),
+        F.col("versions").cast("bigint").alias("versions"),
         F.col("copies").cast("bigint").alias("copies"),
     ]
     if keep_keys:
@@ -85,7 +93,7 @@ def current_articles(articles: DataFrame, keep_version_keys: bool = False) -> Da
     ``versions`` counts distinct (body, arrived_at) pairs; ``copies`` counts
     input rows. Null, empty and blank bodies are kept as they are.
     """
-    return _flatten(summarize_deliveries(articles), keep_version_keys)
+    return _flatten(summarize_deliveries(articles, keep_version_keys), keep_version_keys)
 
 
 def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -111,13 +119,14 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         "version_keys",
     )
     merged = (
-        previous.unionByName(summarize_deliveries(deliveries))
+        previous.unionByName(summarize_deliveries(deliveries).drop("versions"))
         .groupBy("article_id")
         .agg(
             F.max("cur").alias("cur"),
             F.sum("copies").alias("copies"),
             F.array_distinct(F.flatten(F.collect_list("version_keys"))).alias("version_keys"),
         )
+        .withColumn("versions", F.size("version_keys"))
     )
     return _flatten(merged, keep_keys=True)
 
