@@ -7,10 +7,8 @@ turn number, never by arrival.
 Order-dependent steps (next turn, previous user question, session starts)
 use ``scan_in_order``, which range-partitions on (conversation, order), so a
 conversation holding a large share of all turns is spread over many tasks
-instead of forming one window partition. The history of each turn is the
-exception: it is a window per conversation, because every output row of a
-conversation repeats that conversation's earlier texts, so its output is
-quadratic in the conversation's length whichever way it is cut.
+instead of forming one window partition. Histories join each turn with its
+conversation's memory array (see ``histories``) instead of a growing window.
 """
 
 from __future__ import annotations
@@ -35,16 +33,43 @@ def _by_turn() -> Window:
     return Window.partitionBy("conv_id").orderBy("turn")
 
 
+def histories(turns: DataFrame) -> DataFrame:
+    """The rows (one per conv_id and turn; ``text`` dropped) plus ``history``.
+
+    Each conversation's memory (user and assistant texts by turn) is built
+    once, as one sorted array, and joined back to the conversation's turns;
+    each turn keeps the entries before it. Building the array is linear in
+    the conversation. The quadratic part, each row repeating the earlier
+    texts, is produced row by row after the join. With adaptive execution's
+    skew handling, a conversation holding a large share of the turns is
+    split over several join tasks.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("turn", F.struct(F.col("text").alias("t")).alias("m"))))
+    memory = (
+        turns.filter(F.col("role").isin(*MEMORY_ROLES))
+        .groupBy("conv_id")
+        .agg(entries.alias("e"))
+        .select("conv_id", F.col("e")["turn"].alias("memory_turns"), F.col("e")["m"]["t"].alias("memory_texts"))
+    )
+    # Entries before a memory turn: its own position in the sorted turn array
+    # (a native scan); other turns, which are few, count the smaller turns.
+    own = F.array_position("memory_turns", F.col("turn")) - 1
+    smaller = F.size(F.filter("memory_turns", lambda x: x < F.col("turn")))
+    before = F.when(F.col("memory_turns").isNull(), F.lit(0)).when(
+        F.col("role").isin(*MEMORY_ROLES), own
+    ).otherwise(smaller)
+    rows = turns.drop("text")
+    history = F.coalesce(F.slice("memory_texts", 1, before.cast("int")), F.array().cast("array<string>"))
+    return rows.join(memory, "conv_id", "left").select(*rows.columns, history.alias("history"))
+
+
 def chat_history(turns: DataFrame) -> DataFrame:
     """``conv_id, turn, role, history``: earlier user and assistant texts in turn order.
 
     System turns get a row but never enter history; null texts enter as
     null (each text is wrapped in a struct so that ``collect_list`` keeps it).
     """
-    memory = F.when(F.col("role").isin(*MEMORY_ROLES), F.struct(F.col("text").alias("t")))
-    frame = _by_turn().rowsBetween(Window.unboundedPreceding, -1)
-    history = F.transform(F.collect_list(memory).over(frame), lambda x: x["t"])
-    return distinct_turns(turns).select("conv_id", "turn", "role", history.alias("history"))
+    return histories(distinct_turns(turns)).select("conv_id", "turn", "role", "history")
 
 
 def with_next_turn(turns: DataFrame) -> DataFrame:
