@@ -97,3 +97,20 @@ def test_scan_and_extract(spark):
         pass
     else:
         raise AssertionError("an empty scan must fail")
+
+
+def test_probe_calibration_follows_structure(spark):
+    rng = np.random.default_rng(9)
+    centers = rng.normal(size=(12, 8)) * 10
+    chunk_vecs = (centers[rng.integers(0, 12, 600)] + rng.normal(size=(600, 8)) * 0.1).astype(np.float32)
+    q_vecs = (centers[rng.integers(0, 12, 60)] + rng.normal(size=(60, 8)) * 0.1).astype(np.float32)
+    index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(chunk_vecs)], "chunk_id long, embedding array<float>")
+    questions = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q_vecs)], "question_id long, embedding array<float>")
+    sample = np.array([r.embedding for r in index.limit(24).collect()])
+    probes = vectors.calibrate_probes(index, questions, sample, dim=8)
+    # Clustered vectors: the neighbours sit in the nearest few lists.
+    assert probes <= 12
+    approx = vectors.approx_nearest_chunks(index, questions, dim=8).collect()
+    d = ((q_vecs[:, None, :].astype(np.float64) - chunk_vecs[None, :, :]) ** 2).sum(axis=2)
+    hits = sum(1 for r in approx if d[r.question_id][r.chunk_id] <= np.sort(d[r.question_id])[3] + 1e-9)
+    assert len(approx) == 240 and hits / len(approx) >= 0.9

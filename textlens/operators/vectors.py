@@ -39,6 +39,10 @@ CELL_CHUNKS = 262_144
 SLICE_CHUNKS = 2_048
 # Upper bound on inverted lists, which keeps the shipped centroids small.
 MAX_LISTS = 4_096
+# Questions whose exact neighbours tune the number of probed lists, and the
+# share of those neighbours the chosen probes must reach.
+CALIBRATION_QUESTIONS = 256
+TARGET_RECALL = 0.95
 
 
 def vector_status(embedding, dim: int = INDEX_DIM):
@@ -263,6 +267,52 @@ def _nearest_lists(centroids: np.ndarray, key: str, probes: int, slice_rows: int
     return run
 
 
+def calibrate_probes(
+    index: DataFrame,
+    questions: DataFrame,
+    centroids: np.ndarray,
+    k: int = TOP_K,
+    dim: int = INDEX_DIM,
+    seed: int = 7,
+    target_recall: float = TARGET_RECALL,
+    sample_size: int = CALIBRATION_QUESTIONS,
+) -> int:
+    """The fewest probed lists at which the exact ``k`` nearest chunks of a
+    seeded sample of questions lie in the probed lists for ``target_recall``
+    of them.
+
+    Only the parameter comes from the sample: every question is searched
+    afterwards. The sample (at most ``sample_size`` questions) and its exact
+    neighbours (at most ``k`` each) are the only vectors collected.
+    """
+    picked = questions.withColumn("r", F.xxhash64("question_id", F.lit(seed))).orderBy("r", "question_id")
+    rows = collect_if_small(picked.limit(sample_size).select("question_id", "embedding"), sample_size)
+    if not rows:
+        return 1
+    sample = index.sparkSession.createDataFrame(rows, "question_id bigint, embedding array<float>")
+    hits = nearest_chunks(index, sample, k, dim).join(index.select("chunk_id", "embedding"), "chunk_id")
+    found = collect_if_small(hits.select("question_id", "embedding"), sample_size * k)
+    if not found:
+        return 1
+    c64 = centroids.astype(np.float64)
+    c_sq = (c64 * c64).sum(axis=1)
+
+    def nearest_order(vecs: np.ndarray) -> np.ndarray:
+        d = (vecs * vecs).sum(axis=1)[:, None] + c_sq[None, :] - 2.0 * vecs @ c64.T
+        return np.argsort(d, axis=1, kind="stable")
+
+    q_ids = [r.question_id for r in rows]
+    q_order = nearest_order(np.array([r.embedding for r in rows], dtype=np.float64))
+    where = {qid: i for i, qid in enumerate(q_ids)}
+    chunk_lists = nearest_order(np.array([r.embedding for r in found], dtype=np.float64))[:, 0]
+    # Position of each true neighbour's list in its question's probe order.
+    positions = np.array(
+        [int(np.nonzero(q_order[where[r.question_id]] == lst)[0][0]) for r, lst in zip(found, chunk_lists)]
+    )
+    needed = int(np.ceil(np.quantile(positions, target_recall, method="higher"))) + 1
+    return max(1, min(len(centroids), needed))
+
+
 def approx_nearest_chunks(
     index: DataFrame,
     questions: DataFrame,
@@ -271,6 +321,7 @@ def approx_nearest_chunks(
     lists: int | None = None,
     probes: int | None = None,
     seed: int = 7,
+    target_recall: float = TARGET_RECALL,
 ) -> DataFrame:
     """Approximate ``k`` nearest chunks through an inverted-file index.
 
@@ -278,7 +329,10 @@ def approx_nearest_chunks(
     root of its size, at most ``MAX_LISTS``, size-checked); each chunk is
     stored under its nearest centroid and each question probes its
     ``probes`` nearest centroids, so only the chunks of those lists are
-    scored. Returned distances are exact. Questions whose probed lists hold
+    scored. Unless ``probes`` is given, it is calibrated on the index (see
+    ``calibrate_probes``), so clustered vectors need few probes and
+    structureless ones get as many as the target recall requires. Returned
+    distances are exact. Questions whose probed lists hold
     fewer than ``k`` chunks fall back to the exact search, so each question
     gets ``k`` rows whenever the index has ``k`` chunks.
     """
@@ -290,12 +344,14 @@ def approx_nearest_chunks(
     if n == 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
     lists = min(MAX_LISTS, lists or max(1, int(round(n**0.5))))
-    probes = min(lists, probes or max(1, (lists + 2) // 3))
     sample = collect_if_small(
         chunks.withColumn("r", F.xxhash64("chunk_id", F.lit(seed))).orderBy("r", "chunk_id").limit(lists).select("embedding"),
         MAX_LISTS,
     )
     centroids = np.array([r.embedding for r in sample], dtype=np.float64)
+    if probes is None:
+        probes = calibrate_probes(index, qs, centroids, k, dim, seed, target_recall)
+    probes = max(1, min(lists, probes))
     assigned = chunks.mapInPandas(
         _nearest_lists(centroids, "chunk_id", 1), "chunk_id bigint, list_id int, embedding array<float>"
     )
