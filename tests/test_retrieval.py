@@ -1,7 +1,7 @@
 import numpy as np
 
 from textlens import models
-from textlens.operators import chunking, embeddings, vectors
+from textlens.operators import answers, chunking, embeddings, vectors
 from textlens.operators.chunking import split_text
 from textlens.sources import resumes
 
@@ -114,3 +114,22 @@ def test_probe_calibration_follows_structure(spark):
     d = ((q_vecs[:, None, :].astype(np.float64) - chunk_vecs[None, :, :]) ** 2).sum(axis=2)
     hits = sum(1 for r in approx if d[r.question_id][r.chunk_id] <= np.sort(d[r.question_id])[3] + 1e-9)
     assert len(approx) == 240 and hits / len(approx) >= 0.9
+
+
+def test_answers_from_hits_pick_best_sentence_per_chunk(spark):
+    chunks = spark.createDataFrame(
+        [(1, "Ana builds data pipelines. She enjoys hiking."), (2, "Ana knows Spark and Python well. Pipelines run daily.")],
+        "chunk_id long, text string",
+    )
+    questions = spark.createDataFrame(
+        [(10, "Which data pipelines does Ana build?"), (11, "What is the weather?"), (12, "")],
+        "question_id long, question string",
+    )
+    hits = spark.createDataFrame(
+        [(10, 1, 1), (10, 2, 2), (11, 1, 2), (12, 1, 1)], "question_id long, rank int, chunk_id long"
+    )
+    got = {r.question_id: r.answer for r in answers.answers_from_hits(questions, hits, chunks).collect()}
+    assert got == {10: "Ana builds data pipelines.", 11: answers.NO_ANSWER, 12: answers.NO_ANSWER}
+    # With sentences that end inside their chunk, the prompt-based answerer agrees.
+    prompts = answers.build_prompts(questions, hits, chunks)
+    assert {r.question_id: r.answer for r in answers.offline_answers(prompts).collect()} == got

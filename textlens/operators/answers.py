@@ -46,21 +46,70 @@ def _content(text):
 
 
 def offline_answers(prompts: DataFrame) -> DataFrame:
-    """Prompts plus ``answer``: the best-overlapping context sentence, in Spark expressions."""
-    q_words = _content(F.col("question"))
+    """Prompts plus ``answer``: the best-overlapping context sentence, in Spark expressions.
+
+    The question's content words and the best sentence are columns of their
+    own, each computed once per row. The question words are referenced
+    twice (also in the empty-question guard), which keeps the optimizer
+    from inlining them into the per-sentence lambda, where they would be
+    re-tokenized for every sentence.
+    """
+    with_q = prompts.withColumn("_q", _content(F.col("question")))
     scored = F.transform(
         sentence_array(F.regexp_replace("context", "\n\n", " ")),
         lambda s, i: F.struct(
-            (-F.size(F.array_intersect(_content(s), q_words))).alias("neg_overlap"),
+            (-F.size(F.array_intersect(_content(s), F.col("_q")))).alias("neg_overlap"),
             i.alias("pos"),
             s.alias("sentence"),
         ),
     )
-    best = F.array_min(scored)
-    return prompts.withColumn(
-        "answer",
-        F.when(best.isNotNull() & (best["neg_overlap"] < 0), best["sentence"]).otherwise(F.lit(NO_ANSWER)),
+    # Without question words no sentence can overlap, so nothing is scored.
+    with_best = with_q.withColumn("_best", F.when(F.size("_q") > 0, F.array_min(scored)))
+    best = F.col("_best")
+    answer = F.when(best.isNotNull() & (best["neg_overlap"] < 0), best["sentence"]).otherwise(F.lit(NO_ANSWER))
+    return with_best.withColumn("answer", answer).drop("_q", "_best")
+
+
+def chunk_sentences(chunks: DataFrame) -> DataFrame:
+    """``chunk_id, sents``: each chunk's sentences with their distinct content
+    words, split and tokenized once per chunk however many questions
+    retrieve it."""
+    return chunks.select(
+        "chunk_id",
+        F.transform(
+            sentence_array(F.col("text")), lambda s: F.struct(s.alias("sentence"), _content(s).alias("words"))
+        ).alias("sents"),
+    )
+
+
+def answers_from_hits(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The offline answerer over retrieved chunks: ``question_id, answer``.
+
+    ``questions``: ``question_id, question``; ``hits``: ``question_id, rank,
+    chunk_id``; ``chunks``: ``chunk_id, text``. The answer is the sentence of
+    the retrieved chunks sharing most distinct content words with the
+    question, the earliest (by rank, then position in its chunk) on ties, or
+    the no-answer reply. Sentences are taken per chunk, so none spans two
+    chunks.
+    """
+    q = questions.select("question_id", _content(F.col("question")).alias("_q"))
+    per_hit = hits.select("question_id", "rank", "chunk_id").join(chunk_sentences(chunks), "chunk_id").join(q, "question_id")
+    scored = F.transform(
+        "sents",
+        lambda x, i: F.struct(
+            (-F.size(F.array_intersect(x["words"], F.col("_q")))).alias("neg_overlap"),
+            F.col("rank").alias("rank"),
+            i.alias("pos"),
+            x["sentence"].alias("sentence"),
+        ),
     )
+    # The guard also references the question words a second time, which
+    # keeps them a column of their own instead of inlined into the lambda.
+    best = per_hit.select("question_id", F.when(F.size("_q") > 0, F.array_min(scored)).alias("b"))
+    per_question = best.groupBy("question_id").agg(F.min("b").alias("b"))
+    b = F.col("b")
+    answer = F.when(b.isNotNull() & (b["neg_overlap"] < 0), b["sentence"]).otherwise(F.lit(NO_ANSWER))
+    return questions.select("question_id").join(per_question, "question_id", "left").select("question_id", answer.alias("answer"))
 
 
 def generate_answers(prompts: DataFrame, factory: Callable[[], Callable[[list[str]], list[str]]]) -> DataFrame:

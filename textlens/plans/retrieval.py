@@ -170,31 +170,35 @@ def resume_index_build(spark: SparkSession, root: str) -> DataFrame:
     return vectors.build_index(spark, embedded, f"{out}/index", dim=embeddings.HASH_DIM)
 
 
-def resume_question_answering(spark: SparkSession, root: str) -> DataFrame:
+def resume_question_answering(spark: SparkSession, root: str, factory=None) -> DataFrame:
     """Answer every pending question against the resume index and append the answers.
 
     Pending questions are condensed with their history, embedded with the
-    same hashed embedding as the index, matched to their four nearest
-    chunks, turned into prompts and answered offline. Each answer becomes
-    an assistant turn after the last turn of its conversation.
+    same hashed embedding as the index and matched to their four nearest
+    chunks. With a supplied chat model (``factory``) the hits become prompts
+    and the model answers them; by default the offline answerer picks the
+    best sentence of the retrieved chunks, splitting each chunk once. Each
+    answer becomes an assistant turn after the last turn of its conversation.
     """
     index = resume_index_build(spark, root)
     turns = read_table(spark, root, "chat_turns")
     pending = chat.unanswered_questions(turns).select("conv_id", "turn")
     condensed = chat.condense_questions(turns).join(pending, ["conv_id", "turn"], "left_semi")
     questions = condensed.select(
-        F.xxhash64("conv_id", "turn").alias("question_id"), "conv_id", "turn", "question", "standalone"
+        F.xxhash64("conv_id", "turn").alias("question_id"), "conv_id", "turn",
+        F.coalesce("standalone", "question").alias("question"),
     )
-    qvec = embeddings.with_hashed_embedding(
-        questions.select("question_id", F.coalesce("standalone", "question").alias("text"))
-    ).select("question_id", "embedding")
-    hits = vectors.nearest_chunks(index, qvec, dim=embeddings.HASH_DIM)
-    prompts = answers.build_prompts(
-        questions.select("question_id", F.coalesce("standalone", "question").alias("question")),
-        hits,
-        index.select("chunk_id", "text"),
+    qvec = embeddings.with_hashed_embedding(questions.select("question_id", F.col("question").alias("text"))).select(
+        "question_id", "embedding"
     )
-    answered = answers.offline_answers(prompts).join(questions.select("question_id", "conv_id", "turn"), "question_id")
+    hits = vectors.nearest_chunks(index, qvec, dim=embeddings.HASH_DIM)
+    asked = questions.select("question_id", "question")
+    if factory is not None:
+        prompts = answers.build_prompts(asked, hits, index.select("chunk_id", "text"))
+        replies = answers.generate_answers(prompts, factory).select("question_id", "answer")
+    else:
+        replies = answers.answers_from_hits(asked, hits, index.select("chunk_id", "text"))
+    answered = replies.join(questions.select("question_id", "conv_id", "turn"), "question_id")
     last = chat.distinct_turns(turns).groupBy("conv_id").agg(F.max("turn").alias("last_turn"))
     order = Window.partitionBy("conv_id").orderBy("turn")
     return (
