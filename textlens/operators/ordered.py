@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from textlens.session import ship_package
+from textlens.session import ship_package, work_dir
 
 ROW, FIRST, LAST = 0, 1, 2
 
@@ -168,6 +168,7 @@ def scan_in_order(
     """``rows`` plus the requested neighbour columns (see the module text)."""
     spark = rows.sparkSession
     ship_package(spark)
+    work_dir(spark)  # the checkpoint below needs the shared folder registered
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = rows.columns
     schema = _out_schema(rows.schema, lead, lag, carry)
