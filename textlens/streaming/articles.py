@@ -75,9 +75,10 @@ def incremental_reports(spark: SparkSession, source: str, root: str, out: str) -
     def analyse(batch: DataFrame, batch_id: int) -> None:
         from textlens.plans.articles import build_reports
 
-        corpus = ArticleCorpus(spark, root, articles=batch)
-        validated = reports.validate_reports(build_reports(corpus))
         base = f"{out}/batches/batch={batch_id}"
+        # The batch's corpus stages are written once, under the batch's folder.
+        corpus = ArticleCorpus(spark, root, articles=batch).staged(f"{out}/stages/batch={batch_id}")
+        validated = reports.validate_reports(build_reports(corpus))
         validated.write.mode("overwrite").parquet(f"{base}/validated")
         stored = spark.read.parquet(f"{base}/validated")
         write_json(stored.filter("passed").select("article_id", *reports.REPORT_FIELDS), f"{base}/reports")
