@@ -141,12 +141,12 @@ def frequent_words_approx(spark: SparkSession, root: str, k: int = 100) -> DataF
 
 def score_sentences(spark: SparkSession, root: str) -> DataFrame:
     corpus = ArticleCorpus(spark, root)
-    return summary.score_sentences(corpus.sentences, corpus.content, corpus.tf)
+    return summary.score_sentences(corpus.sentences, corpus.content)
 
 
 def article_summary(spark: SparkSession, root: str) -> DataFrame:
     corpus = ArticleCorpus(spark, root)
-    scored = summary.score_sentences(corpus.sentences, corpus.content, corpus.tf)
+    scored = summary.score_sentences(corpus.sentences, corpus.content)
     return summary.article_summary(corpus.clean, scored)
 
 
