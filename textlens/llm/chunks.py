@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterable
 
 # Distinct chunks remembered by one Python worker before it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 700_000
 
 # The letters by which byte-level vocabularies write bytes: visible Latin-1
 # characters stand for themselves, the others follow in order from U+0100 on.
@@ -46,6 +46,10 @@ class ChunkEncoder:
             encoded.append(b"".join(ids))
         return encoded
 
+    def recall(self, chunk: str) -> bytes | None:
+        """The ids of a chunk that starts with a space, when it has been met before."""
+        return self._known.get(chunk[1:])
+
     @staticmethod
     def _keys(parts: list[str]) -> list:
         """Chunks as dictionary keys; the first one, which no space precedes, as a tuple."""

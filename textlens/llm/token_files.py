@@ -165,17 +165,20 @@ def _library_encoder(tokenizer_json: str) -> ChunkEncoder:
     tokenizer.no_padding()
     merge = tokenizer.model.tokenize
     plain = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+    ends = {mark: array("I", [token.id for token in merge(mark)]).tobytes() for mark in (".", ",", "")}
 
     def encode(chunks: list[str]) -> list[bytes]:
         encoded: list[bytes | None] = []
         other = []
         for chunk in chunks:
             if word := plain(chunk):
-                letters = word[1].encode().decode("latin-1").translate(BYTE_LETTERS)
-                ids = [token.id for token in merge(letters)]
-                if word[2]:
-                    ids += [token.id for token in merge(word[2])]
-                encoded.append(array("I", ids).tobytes())
+                body, mark = word.groups()
+                # A word before a full stop or comma has often been met without it.
+                ids = encoder.recall(body) if mark and body[0] == " " else None
+                if ids is None:
+                    letters = body.encode().decode("latin-1").translate(BYTE_LETTERS)
+                    ids = array("I", [token.id for token in merge(letters)]).tobytes()
+                encoded.append(ids + ends[mark])
             else:
                 other.append(len(encoded))
                 encoded.append(None)
@@ -184,7 +187,8 @@ def _library_encoder(tokenizer_json: str) -> ChunkEncoder:
             encoded[i] = array("I", one.ids).tobytes()
         return encoded
 
-    return ChunkEncoder(encode)
+    encoder = ChunkEncoder(encode)
+    return encoder
 
 
 def write_token_files(
