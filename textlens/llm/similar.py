@@ -37,15 +37,16 @@ def leader_links(
 
     ``items`` holds (id, vector), the vector as the bytes of ``dtype`` values.
     The members of a bucket stream past its leaders. One that is ``join``-like to no
-    leader becomes a leader itself. Every member is linked to all leaders that
-    it is ``link``-like to. When ``link`` is the least likeness that two items
+    leader becomes a leader itself. Every member is connected with all leaders that
+    it is ``link``-like to, by one link for those that are connected already. When ``link`` is the least likeness that two items
     can have to the same leader if one is ``join``-like to it and the two
     are as similar as the join asks, similar members end up connected. A bucket
     takes memory for its leaders only.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, leaders = None, np.zeros(0, np.int64), None
+        current, count = None, 0
+        ids = groups = leaders = np.zeros(0)
         for batch in batches:
             found: set[tuple[int, int]] = set()
             if not batch.num_rows:
@@ -54,13 +55,20 @@ def leader_links(
             for bucket, item, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), vectors):
                 if bucket != current:
                     current, count = bucket, 0
-                    ids, leaders = np.zeros(4, np.int64), np.zeros((4, len(vector)), vectors.dtype)
+                    # Connected leaders share a group number.
+                    ids, groups = np.zeros(4, np.int64), np.zeros(4, np.int64)
+                    leaders = np.zeros((4, len(vector)), vectors.dtype)
                 alike = likeness(vector, leaders[:count]) if count else np.zeros(0)
-                found.update((item, other) for other in ids[:count][alike >= link].tolist() if other != item)
+                near = np.flatnonzero(alike >= link)
+                met, first = np.unique(groups[near], return_index=True)
+                found.update((item, other) for other in ids[near[first]].tolist() if other != item)
+                if len(met) > 1:
+                    groups[:count][np.isin(groups[:count], met)] = met[0]
                 if not (alike >= join).any():
                     if count == len(ids):
-                        ids, leaders = np.tile(ids, 2), np.tile(leaders, (2, 1))
+                        ids, groups, leaders = np.tile(ids, 2), np.tile(groups, 2), np.tile(leaders, (2, 1))
                     ids[count], leaders[count] = item, vector
+                    groups[count] = met[0] if len(met) else count
                     count += 1
             pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
