@@ -25,8 +25,8 @@ from textlens.session import ship_package
 
 # The word pattern of the byte-level vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Distinct words remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Distinct words, and as many chunks, remembered by one Python worker before it starts afresh.
+REMEMBERED_WORDS = 250_000
 _NEVER = 1 << 30
 _NO_MERGE = (_NEVER, 0)
 
@@ -76,7 +76,7 @@ class SpeculativeBpe:
             else None
         )
         self._words: dict[str, tuple[int, ...]] = {}
-        self._chunks = ChunkEncoder(self._encode_chunks)
+        self._chunks = ChunkEncoder(self._encode_chunks, REMEMBERED_WORDS)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word by exact merging, lowest rank first, leftmost on ties."""

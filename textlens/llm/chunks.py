@@ -29,12 +29,14 @@ class ChunkEncoder:
     The ids of a text come back as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_chunks = encode_chunks
+    def __init__(
+        self, encode_chunks: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED_CHUNKS
+    ):
+        self._encode_chunks, self._remembered = encode_chunks, remembered
         self._known: dict[str | tuple[str], bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_CHUNKS:
+        if len(self._known) > self._remembered:
             self._known.clear()
         split = [self._keys(text.split(" ")) for text in texts]
         self._learn({key for keys in split for key in keys}.difference(self._known))
