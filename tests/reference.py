@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = (
-    "articles", "chat_turns", "resume_files", "chunk_vectors", "question_vectors",
+    "articles", "chat_turns", "resume_files", "chunk_vectors", "chunk_texts", "question_vectors",
     "sentence_predictions", "entity_spans", "tone_labels", "sentiment_lexicon", "known_entities",
 )
 

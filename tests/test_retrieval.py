@@ -133,3 +133,31 @@ def test_answers_from_hits_pick_best_sentence_per_chunk(spark):
     # With sentences that end inside their chunk, the prompt-based answerer agrees.
     prompts = answers.build_prompts(questions, hits, chunks)
     assert {r.question_id: r.answer for r in answers.offline_answers(prompts).collect()} == got
+
+
+def test_nearest_chunks_with_a_large_shared_component(spark):
+    """A component of 1e6 in all vectors must not hide which chunks are nearest."""
+    rng = np.random.default_rng(4)
+    chunk_vecs = np.hstack([np.full((300, 1), 1e6), rng.normal(size=(300, 7))]).astype(np.float32)
+    q_vecs = np.hstack([np.full((20, 1), 1e6), rng.normal(size=(20, 7))]).astype(np.float32)
+    index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(chunk_vecs)], "chunk_id long, embedding array<float>")
+    questions = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q_vecs)], "question_id long, embedding array<float>")
+    d = ((q_vecs[:, None, :].astype(np.float64) - chunk_vecs[None, :, :]) ** 2).sum(axis=2)
+    got = {(r.question_id, r.rank): r.chunk_id for r in vectors.nearest_chunks(index, questions, dim=8).collect()}
+    assert got == {(q, rank + 1): int(c) for q in range(20) for rank, c in enumerate(np.argsort(d[q])[:4])}
+
+
+def test_prompts_hold_the_text_of_retrieved_chunks(spark, data_dir):
+    """Every question with a retrieved chunk that has text gets that text as context."""
+    from textlens.plans import retrieval
+    from textlens.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    texts = {r.chunk_id: r.text for r in read_table(spark, root, "chunk_texts").collect()}
+    hits = {}
+    for r in sorted(retrieval.nearest_chunks(spark, root).collect(), key=lambda r: r["rank"]):
+        if texts.get(r.chunk_id) is not None:
+            hits.setdefault(r.question_id, []).append(texts[r.chunk_id])
+    prompts = {r.question_id: r.context for r in retrieval.build_prompts(spark, root).collect()}
+    assert prompts and all(context == "\n\n".join(hits.get(q, [])) for q, context in prompts.items())
+    assert sum(context != "" for context in prompts.values()) > len(prompts) / 2

@@ -77,3 +77,21 @@ def test_cooccurrence_matches_brute_force(spark):
         for x, y in itertools.combinations(sorted(ents), 2):
             counts[x + y] = counts.get(x + y, 0) + 1
     assert got == {k: v for k, v in counts.items() if v >= 2}
+
+
+def test_gazetteer_finds_names_inside_and_across_others(spark):
+    text = "Port Valdoria Rail & Co. (Valdoria) --- Valdoria Railway, Port Valdoria"
+    names = ["Port Valdoria", "Valdoria", "Valdoria Rail", "Rail & Co.", "(Valdoria)", "&", "Port Valdoria Rail"]
+    filler = [f"Name{i} Unused" for i in range(60_000)]
+    gazetteer = spark.createDataFrame([(name, "ORG") for name in names + filler], "entity_name string, label string")
+    articles = spark.createDataFrame([(1, text), (2, None), (3, "")], "article_id long, clean_text string")
+    found = {r.entity_name: (r.occurrences, r.first_char) for r in entities.gazetteer_mentions(articles, gazetteer).collect()}
+    assert found == {
+        "Port Valdoria": (2, 0),
+        "Valdoria": (4, 5),
+        "Valdoria Rail": (1, 5),
+        "Rail & Co.": (1, 14),
+        "(Valdoria)": (1, 25),
+        "&": (1, 19),
+        "Port Valdoria Rail": (1, 0),
+    }

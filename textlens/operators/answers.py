@@ -37,7 +37,7 @@ def build_prompts(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> D
         "question_id",
         "question",
         F.coalesce("context", F.lit("")).alias("context"),
-        F.format_string("Context:\n%s\nQuestion: %s\nAnswer:", F.coalesce("context", F.lit("")), F.col("question")).alias("prompt"),
+        F.format_string("Context:\n%s\nQuestion: %s\nAnswer:", F.coalesce("context", F.lit("")), F.coalesce("question", F.lit(""))).alias("prompt"),
     )
 
 

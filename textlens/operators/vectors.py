@@ -152,10 +152,12 @@ def _cell_top_k(k: int, slice_rows: int = SLICE_CHUNKS):
         best_d = np.empty(0, dtype=np.float64)
         for lo in range(0, len(all_ids), slice_rows):
             c, ids = all_c[lo : lo + slice_rows], all_ids[lo : lo + slice_rows]
-            approx = (c * c).sum(axis=1)[None, :] + q_sq[:, None] - 2.0 * (q @ c.T)
+            c_sq = (c * c).sum(axis=1)
+            approx = c_sq[None, :] + q_sq[:, None] - 2.0 * (q @ c.T)
             take = min(k, len(ids))
             kth = np.partition(approx, take - 1, axis=1)[:, take - 1]
-            margin = 1e-9 * np.maximum(1.0, np.abs(kth))
+            # Rounding errors of the expanded form grow with the squared lengths.
+            margin = 8 * (c.shape[1] + 2) * np.finfo(np.float64).eps * (q_sq + c_sq.max())
             r, col = np.nonzero(approx <= (kth + margin)[:, None])
             diff = c[col] - q[r]
             exact = (diff * diff).sum(axis=1)

@@ -329,3 +329,18 @@ PUBLISHER_READABILITY_MONTHLY_SQL = (
     + CURRENT_CTE
     + " SELECT * FROM current) c USING (article_id) GROUP BY ALL"
 )
+
+ARTICLE_LANGUAGE_MIX_SQL = f"""
+WITH current_rows AS ({CURRENT_ARTICLES_SQL}),
+all_words AS (SELECT article_id, count(*) AS n FROM ({TOKENIZE_WORDS_SQL}) GROUP BY article_id),
+kept_words AS (SELECT article_id, count(*) AS n FROM ({CONTENT_WORDS_SQL}) GROUP BY article_id),
+grouped AS (
+  SELECT publisher, CAST(date_trunc('month', written_at) AS DATE) AS month, lang, count(*) AS articles,
+         (sum(w.n) - sum(coalesce(k.n, 0)) FILTER (w.n IS NOT NULL)) / sum(w.n) AS stop_word_share
+  FROM current_rows LEFT JOIN all_words w USING (article_id) LEFT JOIN kept_words k USING (article_id)
+  GROUP BY ALL
+)
+SELECT publisher, month, lang, articles,
+       articles / sum(articles) OVER (PARTITION BY publisher, month) AS share, stop_word_share
+FROM grouped
+"""

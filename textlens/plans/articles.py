@@ -8,9 +8,10 @@ session (see ``textlens.session.work_dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.text import utc_month
 from textlens.operators import (
     audits,
     cleaning,
@@ -22,6 +23,7 @@ from textlens.operators import (
     summary,
     tokens,
 )
+from textlens.operators.tokens import is_stop_word
 from textlens.plans.corpus import ArticleCorpus
 from textlens.session import run_dir
 from textlens.sources.articles import CURRENT_COLUMNS, upsert_current_articles
@@ -229,6 +231,32 @@ def tone_label_agreement(spark: SparkSession, root: str) -> DataFrame:
     return audits.tone_label_agreement(corpus.table("tone_labels"), doc)
 
 
+def article_language_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Current articles per publisher, month and declared language, null kept apart.
+
+    ``stop_word_share`` is the share of English stop words among a group's
+    words. It shows feeds whose texts drift from the language they declare.
+    """
+    corpus = ArticleCorpus(spark, root)
+    groups = corpus.current.select(
+        "article_id", "publisher", utc_month(F.col("written_at")).alias("month"), "lang"
+    )
+    per_article = corpus.words.groupBy("article_id").agg(
+        F.count("*").alias("words"), F.count_if(is_stop_word(F.col("word"))).alias("stop_words")
+    )
+    month = Window.partitionBy("publisher", "month")
+    return (
+        groups.join(per_article, "article_id", "left")
+        .groupBy("publisher", "month", "lang")
+        .agg(
+            F.count("*").alias("articles"),
+            (F.sum("stop_words") / F.sum("words")).alias("stop_word_share"),
+        )
+        .withColumn("share", F.col("articles") / F.sum("articles").over(month))
+        .select("publisher", "month", "lang", "articles", "share", "stop_word_share")
+    )
+
+
 # --- Entities -------------------------------------------------------------
 
 

@@ -29,9 +29,10 @@ def scan_resume_files(spark: SparkSession, root: str, pattern: str = "*.pdf") ->
 
 
 def _matched_files(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root)
-    matched = resumes.scan_resume_files(files).select("file_id")
-    return files.join(matched, "file_id", "left_semi")
+    matched = resumes.matching_files(_files(spark, root))
+    if matched.select("file_id").isEmpty():
+        raise resumes.NoMatchingFiles("no resume file matches")
+    return matched
 
 
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +122,20 @@ def retrieved_file_popularity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stale_resume_index(spark: SparkSession, root: str) -> DataFrame:
+    """Files changed after their newest usable stored vector was made, which need embedding again."""
+    newest = (
+        _stored_index(spark, root)
+        .join(read_table(spark, root, "chunk_texts").select("chunk_id", "embedded_at"), "chunk_id")
+        .groupBy("file_id")
+        .agg(F.max("embedded_at").alias("newest_vector_at"), F.count("*").alias("vectors"))
+    )
+    files = _files(spark, root).select("file_id", "path", "modified_at")
+    return files.join(newest, "file_id").where("modified_at > newest_vector_at").select(
+        "file_id", "path", "modified_at", "newest_vector_at", "vectors"
+    )
+
+
 def question_retrieval_batch(spark: SparkSession, root: str) -> DataFrame:
     """Top chunks of every pending question that has a stored vector."""
     pending = chat.unanswered_questions(read_table(spark, root, "chat_turns")).select("conv_id", "turn")
@@ -138,9 +153,7 @@ def _prompts(spark: SparkSession, root: str) -> DataFrame:
         "question_id", "conv_id", "turn", F.col("text").alias("question")
     )
     hits = vectors.nearest_chunks(_stored_index(spark, root), qv)
-    texts = read_table(spark, root, "chunk_vectors").select("chunk_id", "file_id", "page", "chunk_pos").join(
-        _chunks(spark, root), ["file_id", "page", "chunk_pos"]
-    )
+    texts = read_table(spark, root, "chunk_texts").where("text is not null").select("chunk_id", "text")
     prompts = answers.build_prompts(questions.select("question_id", "question"), hits, texts)
     return prompts.join(questions.select("question_id", "conv_id", "turn"), "question_id")
 

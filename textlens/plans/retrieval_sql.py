@@ -90,3 +90,15 @@ WITH matched AS (
 )
 SELECT file_id, path, bytes, path = (SELECT min(path) FROM matched) AS is_first FROM matched
 """
+
+STALE_RESUME_INDEX_SQL = """
+WITH newest AS (
+  SELECT v.file_id, max(t.embedded_at) AS newest_vector_at, count(*) AS vectors
+  FROM chunk_vectors v JOIN chunk_texts t USING (chunk_id)
+  WHERE v.embedding IS NOT NULL AND len(v.embedding) = 32
+  GROUP BY v.file_id
+)
+SELECT f.file_id, f.path, f.modified_at, n.newest_vector_at, n.vectors
+FROM resume_files f JOIN newest n USING (file_id)
+WHERE f.modified_at > n.newest_vector_at
+"""

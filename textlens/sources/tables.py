@@ -21,6 +21,7 @@ SCHEMAS: dict[str, str] = {
     "chunk_vectors": (
         "chunk_id bigint, file_id bigint, page int, chunk_pos int, embedding array<float>"
     ),
+    "chunk_texts": "chunk_id bigint, text string, embedded_at timestamp",
     "question_vectors": "question_id bigint, conv_id bigint, turn bigint, embedding array<float>",
     "sentence_predictions": (
         "article_id bigint, sent_pos int, label string, score double, model string"

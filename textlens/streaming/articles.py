@@ -25,22 +25,16 @@ def article_arrivals(spark: SparkSession, source: str, out: str, allowed_days: i
 
     A delivery is late when it arrives more than ``allowed_days`` after the
     end of its writing day; late deliveries are counted as dropped only.
-    Exact duplicate deliveries count once: the stream is de-duplicated on
-    the whole row (the body by its SHA-256), with state kept for a day past
-    each arrival time, which exact copies share.
+    Exact duplicate deliveries count once. They are dropped when the sink is
+    read, by the whole row (the body by its SHA-256), so the stream keeps no
+    state and a file that arrives long after newer ones still counts.
     """
-    rows = (
-        stream_table(spark, source, "articles")
-        .withColumn("fp", F.sha2("body", 256))
-        .withWatermark("arrived_at", "1 day")
-        .dropDuplicates(ROW_KEY)
-    )
+    rows = stream_table(spark, source, "articles").withColumn("fp", F.sha2("body", 256))
     day = utc_date(F.col("written_at"))
     day_end = F.timestamp_micros((F.unix_date(day) + 1).cast("bigint") * F.lit(86_400_000_000))
     tagged = rows.select(
-        "publisher",
+        *ROW_KEY,
         day.alias("day"),
-        "article_id",
         (F.col("arrived_at") > day_end + F.expr(f"INTERVAL {allowed_days} DAYS")).alias("late"),
     )
     q = (
@@ -53,6 +47,7 @@ def article_arrivals(spark: SparkSession, source: str, out: str, allowed_days: i
     run_to_end(q)
     return (
         spark.read.parquet(f"{out}/deliveries")
+        .dropDuplicates(ROW_KEY)
         .groupBy("publisher", "day")
         .agg(
             F.count(F.when(~F.col("late"), 1)).alias("files"),
