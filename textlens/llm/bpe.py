@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +26,8 @@ from textlens.session import ship_package
 
 # The word pattern of the byte-level vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Distinct words, and as many chunks, remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 250_000
+# Distinct words that no space precedes, remembered by one Python worker before it starts afresh.
+REMEMBERED_MARKS = 50_000
 _NEVER = 1 << 30
 _NO_MERGE = (_NEVER, 0)
 
@@ -65,18 +66,18 @@ class SpeculativeBpe:
         self._entries = {
             piece: i for i, piece in enumerate(self.pieces) if piece and i not in special and self.merge(piece) == [i]
         }
-        # The longest entry for each start of three bytes; shorter entries need no table.
-        self._longest: dict[bytes, int] = {}
+        # For each start of three bytes, the lengths of its entries, longest first.
+        lengths: dict[bytes, set[int]] = {}
         for piece in self._entries:
-            if len(piece) > 2:
-                self._longest[piece[:3]] = max(len(piece), self._longest.get(piece[:3], 0))
+            lengths.setdefault(piece[:3], {2, 1}).add(len(piece))
+        self._lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         self._split_special = (
             regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
             if self.special
             else None
         )
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._chunks = ChunkEncoder(self._encode_chunks, REMEMBERED_WORDS)
+        self._marks: dict[str, bytes] = {}
+        self._chunks = ChunkEncoder(self._encode_chunks)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word by exact merging, lowest rank first, leftmost on ties."""
@@ -95,13 +96,13 @@ class SpeculativeBpe:
 
     def propose(self, word: bytes) -> list[int]:
         """The ids of one word by taking the longest entry each time."""
-        find, longest, at, size, ids = self._entries.get, self._longest, 0, len(word), []
+        find, lengths, at, size, ids = self._entries.get, self._lengths, 0, len(word), []
         while at < size:
-            end = min(size, at + longest.get(word[at : at + 3], 2))
-            while (found := find(word[at:end])) is None:
-                end -= 1
+            for length in lengths.get(word[at : at + 3], (2, 1)):
+                if at + length <= size and (found := find(word[at : at + length])) is not None:
+                    break
             ids.append(found)
-            at = end
+            at += length
         return ids
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -146,13 +147,20 @@ class SpeculativeBpe:
         return proposed
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        known = self._words
+        if len(self._marks) > REMEMBERED_MARKS:
+            self._marks.clear()
         split = [self._split(chunk) for chunk in chunks]
-        new = list({word for words in split for word in words}.difference(known))
-        known.update(zip(new, map(tuple, self.encode_words(new))))
-        return [np.array([i for word in words for i in known[word]], "<u4").tobytes() for words in split]
+        recall, marks = self._chunks.recall, self._marks
+        # A word behind a space may be known as a chunk of its own.
+        known = {
+            word: recall(word) if word[0] == " " else marks.get(word) for word in {word for words in split for word in words}
+        }
+        new = [word for word, ids in known.items() if ids is None]
+        for word, ids in zip(new, self.encode_words(new)):
+            known[word] = array("I", ids).tobytes()
+            if word[0] != " ":
+                marks[word] = known[word]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _split(self, chunk: str) -> list[str]:
         if self._split_special is None or not self._split_special.search(chunk):
@@ -160,7 +168,7 @@ class SpeculativeBpe:
         words = []
         for part in self._split_special.split(chunk):
             if part in self.special:
-                self._words[part] = (self.special[part],)
+                self._marks[part] = array("I", [self.special[part]]).tobytes()
                 words.append(part)
             else:
                 words += WORDS.findall(part)

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterable
 
 # Distinct chunks remembered by one Python worker before it starts afresh.
-REMEMBERED_CHUNKS = 700_000
+REMEMBERED_CHUNKS = 1_000_000
 
 # The letters by which byte-level vocabularies write bytes: visible Latin-1
 # characters stand for themselves, the others follow in order from U+0100 on.
@@ -29,14 +29,12 @@ class ChunkEncoder:
     The ids of a text come back as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(
-        self, encode_chunks: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED_CHUNKS
-    ):
-        self._encode_chunks, self._remembered = encode_chunks, remembered
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]):
+        self._encode_chunks = encode_chunks
         self._known: dict[str | tuple[str], bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > self._remembered:
+        if len(self._known) > REMEMBERED_CHUNKS:
             self._known.clear()
         split = [self._keys(text.split(" ")) for text in texts]
         self._learn({key for keys in split for key in keys}.difference(self._known))

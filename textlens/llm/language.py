@@ -35,7 +35,7 @@ UNDETERMINED = "und"
 FEATURES = 1 << 13
 LENGTHS = (1, 2, 3)
 # Training rows taken of each language.
-TRAINING_ROWS = 600
+TRAINING_ROWS = 400
 
 
 def _hashed(text: str) -> np.ndarray:
