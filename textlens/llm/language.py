@@ -87,6 +87,8 @@ class LanguageModel:
 
     def __init__(self, rows: np.ndarray, langs: list[str]):
         self.languages = sorted(set(langs))
+        if not self.languages:
+            return
         families: dict[str, list[str]] = {}
         for lang in self.languages:
             families.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
