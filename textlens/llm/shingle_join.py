@@ -29,6 +29,8 @@ LEAST_PERCENT = 75
 BANDS, BAND_HASHES = 48, 4
 # Shingles of a group that one cell holds twice at most; a document counts as 100 more.
 GROUP_SHINGLES = 300_000
+# Bits of the map that tells which texts are read again: 8 MB, however many documents there are.
+MAP_BITS = 1 << 26
 
 _draw = np.random.default_rng(5)
 _BYTE_VALUES = _draw.integers(1, 1 << 63, 256, np.uint64)
@@ -123,6 +125,20 @@ def compare_sets(queries: list[bytes], members: list[bytes]) -> np.ndarray:
     return linked
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and some others; a join then need not shuffle the rest.
+
+    Each wanted key sets one of MAP_BITS bits. The map is broadcast in pieces of 4 KB. More keys than
+    it has room for only let more of the other rows pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
+    piece, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    pieces = wanted.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(pieces), piece == F.col("piece")).where(is_set).select(rows.columns)
+
+
 def join_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Class of near-duplicate documents for every document.
 
@@ -159,13 +175,13 @@ def join_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         named.mapInArrow(sketch, "id long, n_shingles long, set long, vector binary, bands array<long>"), "sketches"
     )
     # Equal sets need comparing once: each is known by its digest and stands in one document.
-    sets = (
+    first = stored(
         sketched.where("n_shingles > 0 and id is not null")
         .groupBy("set")
-        .agg(F.min("id").alias("least_id"), F.first("n_shingles").alias("n_shingles"))
+        .agg(F.min("id").alias("id"), F.min_by(F.struct("n_shingles", "vector", "bands"), "id").alias("sketch"))
+        .select("set", "id", "sketch.*"),
+        "first_sketches",
     )
-    first = sketched.where("n_shingles > 0").join(sets.select("set", F.col("least_id").alias("id")), ["set", "id"])
-    first = stored(first.dropDuplicates(["set"]), "first_sketches")
     members = first.select(F.explode("bands").alias("bucket"), F.col("set").alias("id"))
     # A set that is half like a leader and a partner of 0.75 share a quarter with it at
     # least. The lower bounds leave room for what an estimate may be off.
@@ -186,16 +202,17 @@ def join_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             )
 
     items = (
-        named.join(chosen, "id")
+        likely_in(named, chosen, "id")
+        .join(chosen, "id")
         .select("set", "cluster", (F.col("n_shingles") + 100).alias("weight"), F.lit(1).cast("long"), "text")
         .mapInArrow(sets_of, "id long, cluster long, weight long, copies long, payload binary")
     )
     links = in_cells(items, GROUP_SHINGLES, compare_sets).select(F.col("id").alias("a"), F.col("root").alias("b"))
     classes = connected(links).withColumnsRenamed({"id": "set", "component": "class"})
     least = (
-        sets.join(classes, "set", "left")
+        first.select("set", F.col("id").alias("least_id"))
+        .join(classes, "set", "left")
         .withColumn("class", F.coalesce("class", "set"))
-        .select("set", "class", "least_id")
     )
     named_classes = least.groupBy("class").agg(F.min("least_id").alias("component_id"))
     by_set = least.join(named_classes, "class").select("set", "component_id")
