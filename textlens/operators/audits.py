@@ -15,18 +15,13 @@ from textlens.functions.text import utc_date
 ARTICLE_ROW = ("article_id", "file_path", "body", "publisher", "lang", "written_at", "arrived_at")
 
 
-def _body_key():
-    return F.coalesce(F.sha2(F.col("body"), 256), F.lit("null"))
-
-
-def edited_flags(articles: DataFrame) -> DataFrame:
+def edited_flags(keyed: DataFrame) -> DataFrame:
     """Each delivery with ``edited``: an earlier delivery of the article had another body.
 
-    Per article and body only the first arrival matters, so the check uses
-    the two earliest (first arrival, body) pairs of each article: a row is an
+    ``fp`` identifies the body. Per article and body only the first arrival matters, so
+    the check uses the two earliest (first arrival, body) pairs of each article: a row is an
     edit when a body other than its own first arrived before it.
     """
-    keyed = articles.withColumn("fp", _body_key())
     firsts = keyed.groupBy("article_id", "fp").agg(F.min("arrived_at").alias("t"))
     earliest = firsts.groupBy("article_id").agg(F.min(F.struct("t", "fp")).alias("e1"))
     second = (
@@ -43,30 +38,21 @@ def edited_flags(articles: DataFrame) -> DataFrame:
 
 
 def delivery_audit(articles: DataFrame) -> DataFrame:
-    """Per publisher and UTC arrival day: files, articles, duplicate rows, late files, edits."""
-    flagged = edited_flags(articles).withColumn("day", utc_date(F.col("arrived_at")))
+    """Per publisher and UTC arrival day: files, articles, duplicate rows, late files, edits.
+
+    Bodies are hashed where they are read and exact copies become one row with their
+    number, so neither texts nor copies are shuffled.
+    """
+    body_key = F.coalesce(F.sha2("body", 256), F.lit("null")).alias("fp")
+    keyed = articles.select(*[name for name in ARTICLE_ROW if name != "body"], body_key)
+    flagged = edited_flags(keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n")))
     late = F.col("arrived_at") > F.col("written_at") + F.expr("INTERVAL 24 HOURS")
-    # Exact copies share every column, arrival day included, so the surplus
-    # copies of a day are its rows minus its distinct rows.
-    distinct_rows = (
-        flagged.groupBy(*ARTICLE_ROW, "day").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("publisher", "day")
-        .agg(F.sum(F.col("n") - 1).alias("duplicate_rows"))
-    )
-    per_day = flagged.groupBy("publisher", "day").agg(
-        F.count(F.lit(1)).alias("files"),
+    return flagged.groupBy("publisher", utc_date(F.col("arrived_at")).alias("day")).agg(
+        F.sum("n").alias("files"),
         F.countDistinct("article_id").alias("articles"),
-        F.count(F.when(late, 1)).alias("late_files"),
-        F.count(F.when(F.col("edited"), 1)).alias("edited"),
-    )
-    return per_day.join(distinct_rows, ["publisher", "day"]).select(
-        "publisher",
-        "day",
-        "files",
-        "articles",
-        F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
-        "late_files",
-        "edited",
+        F.sum(F.col("n") - 1).alias("duplicate_rows"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_files"),
+        F.sum(F.when(F.col("edited"), F.col("n")).otherwise(0)).alias("edited"),
     )
 
 

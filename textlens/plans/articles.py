@@ -25,9 +25,9 @@ from textlens.operators import (
 )
 from textlens.operators.tokens import is_stop_word
 from textlens.plans.corpus import ArticleCorpus
-from textlens.session import run_dir
+from textlens.session import remove_run_dir, run_dir
 from textlens.sources.articles import CURRENT_COLUMNS, upsert_current_articles
-from textlens.sources.stages import read_stage, write_json, write_stage
+from textlens.sources.stages import read_stage, versions, write_json, write_stage
 
 CLEAN_SCHEMA = "article_id bigint, clean_text string, raw_chars int, clean_chars int"
 
@@ -35,10 +35,14 @@ CLEAN_SCHEMA = "article_id bigint, clean_text string, raw_chars int, clean_chars
 # --- Loading and cleaning -------------------------------------------------
 
 
-def current_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the deliveries into the current-articles table and return it."""
+def current_articles(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Upsert the deliveries into the current-articles table and return it.
+
+    With ``table_path``, the deliveries of ``root`` are merged into the table kept there; each call must
+    bring new ones. Without it, a new table is made.
+    """
     corpus = ArticleCorpus(spark, root)
-    table = upsert_current_articles(spark, corpus.deliveries, run_dir(spark, "current_articles"))
+    table = upsert_current_articles(spark, corpus.deliveries, table_path or run_dir(spark, "current_articles"))
     return table.select(*CURRENT_COLUMNS)
 
 
@@ -337,50 +341,74 @@ def report_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_quality_summary(validated, corpus.calendar)
 
 
-def gate_reports(spark: SparkSession, validated: DataFrame, out: str, strict: bool = False) -> DataFrame:
-    """Write passing reports as JSON and failing ones to a quarantine.
+GATE_DONE = "outcomes/_SUCCESS"
+
 
-    The validated reports are stored first, so the two writes read the same
-    rows even if upstream work is retried. In strict mode any failure aborts
-    before anything is written. Returns ``article_id, outcome, n_failures``.
+def write_outcomes(spark: SparkSession, validated: DataFrame, target: str, blank: DataFrame | None = None) -> DataFrame:
+    """Write passing reports as JSON and failing ones to a quarantine, both below ``target``.
+
+    ``validated`` must be a written table. Articles without text (``blank``) go to a
+    quarantine of their own. Returns ``article_id, outcome, n_failures``, which is written last.
     """
-    stored = write_stage(validated, out, "validated")
-    validated = spark.read.parquet(stored)
-    if strict and not validated.filter(~F.col("passed")).isEmpty():
-        raise RuntimeError("reports failed validation; nothing written (strict mode)")
-    write_json(
-        validated.filter("passed").select("article_id", *reports.REPORT_FIELDS),
-        f"{out}/reports",
-    )
-    write_stage(validated.filter(~F.col("passed")), out, "quarantine")
-    return validated.select(
+    write_json(validated.filter("passed").select("article_id", *reports.REPORT_FIELDS), f"{target}/reports")
+    write_stage(validated.filter(~F.col("passed")), target, "quarantine")
+    outcomes = validated.select(
         "article_id",
         F.when(F.col("passed"), "written").otherwise("quarantined").alias("outcome"),
         F.size("failures").cast("int").alias("n_failures"),
     )
+    if blank is not None:
+        blank = spark.read.parquet(write_stage(blank, target, "blank_quarantine"))
+        outcomes = outcomes.unionByName(
+            blank.select("article_id", F.lit("blank").alias("outcome"), F.lit(1).alias("n_failures"))
+        )
+    return spark.read.parquet(write_stage(outcomes, target, "outcomes"))
 
 
-def quality_gate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    out = run_dir(spark, "quality_gate")
-    validated = reports.validate_reports(build_reports(ArticleCorpus(spark, root).staged(out)))
-    return gate_reports(spark, validated, out, strict)
-
+def gate_reports(
+    spark: SparkSession, validated: DataFrame, out: str, strict: bool = False, blank: DataFrame | None = None
+) -> DataFrame:
+    """Write reports (see ``write_outcomes``) as a new version below ``out``.
 
-def article_report_run(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    The latest version that holds ``GATE_DONE`` is in force, so a rerun replaces earlier output. In
+    strict mode any failure aborts before anything is written below ``out``.
+    """
+    scratch = run_dir(spark, "validated_reports")
+    try:
+        stored = spark.read.parquet(write_stage(validated, scratch, "validated"))
+        if strict and not stored.filter(~F.col("passed")).isEmpty():
+            raise RuntimeError("reports failed validation; nothing written (strict mode)")
+        return write_outcomes(spark, stored, versions(spark, out, GATE_DONE)[1], blank)
+    finally:
+        remove_run_dir(spark, scratch)
+
+
+def quality_gate(spark: SparkSession, root: str, strict: bool = False, out: str | None = None) -> DataFrame:
+    """Validate the report of every article and write it below ``out``, by default a new folder."""
+    scratch = run_dir(spark, "report_stages")
+    try:
+        validated = reports.validate_reports(build_reports(ArticleCorpus(spark, root).staged(scratch)))
+        return gate_reports(spark, validated, out or run_dir(spark, "quality_gate"), strict)
+    finally:
+        remove_run_dir(spark, scratch)
+
+
+def article_report_run(spark: SparkSession, root: str, strict: bool = False, out: str | None = None) -> DataFrame:
     """The whole daily job over the delivered articles.
 
     Keeps the current version of each article, quarantines those without
     text, stores the cleaned stage, runs the six analyses from it, merges
     and validates the reports, writes passing ones as JSON and quarantines
-    the rest. Returns one outcome row per article, blank ones included.
+    the rest, all below ``out`` (by default a new folder). Returns one outcome
+    row per article, blank ones included.
     """
-    out = run_dir(spark, "article_report_run")
-    staged = ArticleCorpus(spark, root).staged(out)
-    blank = spark.read.parquet(write_stage(staged.blank, out, "blank_quarantine"))
-    outcomes = gate_reports(spark, reports.validate_reports(build_reports(staged)), out, strict)
-    return outcomes.unionByName(
-        blank.select("article_id", F.lit("blank").alias("outcome"), F.lit(1).alias("n_failures"))
-    )
+    scratch = run_dir(spark, "report_stages")
+    try:
+        staged = ArticleCorpus(spark, root).staged(scratch)
+        validated = reports.validate_reports(build_reports(staged))
+        return gate_reports(spark, validated, out or run_dir(spark, "article_report_run"), strict, staged.blank)
+    finally:
+        remove_run_dir(spark, scratch)
 
 
 def rerun_from_stage(spark: SparkSession, stage_root: str, analysis: str = "readability") -> DataFrame:

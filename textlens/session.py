@@ -34,9 +34,23 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+_RUN_DIRS: set[str] = set()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder below ``work_dir`` for one run of one job."""
-    return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate tables that ``run_dir`` named in this process."""
+    if path not in _RUN_DIRS:
+        raise ValueError(f"not a folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _RUN_DIRS.remove(path)
 
 
 def local_session(cores: int | None = None, app: str = "textlens") -> SparkSession:

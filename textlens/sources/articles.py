@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.text import is_blank
+from textlens.sources.stages import versions
 
 ARTICLE_COLUMNS = ("article_id", "file_path", "body", "publisher", "lang", "written_at", "arrived_at")
 
@@ -131,46 +132,33 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return _flatten(merged, keep_keys=True)
 
 
-def _latest_snapshot(spark: SparkSession, table_path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = [
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not names:
-        return None
-    return f"{table_path}/{max(names, key=lambda n: int(n[2:]))}"
+def changed_articles(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``after`` whose current version is not the one in ``before``."""
+    arrival = F.coalesce(F.unix_micros("arrived_at").cast("string"), F.lit("null"))
+    version = F.concat_ws(":", arrival, _fingerprint(F.col("body"))).alias("version")
+    known = before.select("article_id", version)
+    return after.select("*", version).join(known, ["article_id", "version"], "left_anti").drop("version")
 
 
 def upsert_current_articles(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
     """Merge deliveries into the current-articles table at ``table_path``.
 
-    Each run writes a complete new snapshot folder ``v=N`` (N one above the
-    latest finished one) and readers take the latest finished snapshot, so a
-    run that dies half-way leaves the previous table intact. Returns the new
-    table as read back from storage.
+    Each run writes a complete new version of the table and readers take the
+    latest finished one, so a run that dies half-way leaves the previous table
+    intact. Returns the new table as read back from storage.
     """
-    latest = _latest_snapshot(spark, table_path)
+    latest, target = versions(spark, table_path)
     if latest is None:
         table = current_articles(deliveries, keep_version_keys=True)
-        target = f"{table_path}/v=0"
     else:
-        stored = spark.read.parquet(latest)
-        table = merge_deliveries(stored, deliveries)
-        target = f"{table_path}/v={int(latest.rsplit('=', 1)[1]) + 1}"
+        table = merge_deliveries(spark.read.parquet(latest), deliveries)
     table.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest finished snapshot written by ``upsert_current_articles``."""
-    latest = _latest_snapshot(spark, table_path)
+    """The latest finished version written by ``upsert_current_articles``."""
+    latest, _ = versions(spark, table_path)
     if latest is None:
         raise FileNotFoundError(f"no current-articles table at {table_path}")
     return spark.read.parquet(latest)

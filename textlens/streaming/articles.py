@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from textlens.functions.text import utc_date
 from textlens.operators import reports
 from textlens.plans.corpus import ArticleCorpus
-from textlens.sources.stages import write_json
+from textlens.session import remove_run_dir, run_dir
+from textlens.sources.articles import ARTICLE_COLUMNS, changed_articles, current_articles, merge_deliveries
+from textlens.sources.stages import read_stage, write_stage
 from textlens.streaming.sources import run_to_end, stream_table
 
 ROW_KEY = ["article_id", "file_path", "fp", "publisher", "lang", "written_at", "arrived_at"]
@@ -58,26 +60,34 @@ def article_arrivals(spark: SparkSession, source: str, out: str, allowed_days: i
 
 
 def incremental_reports(spark: SparkSession, source: str, root: str, out: str) -> DataFrame:
-    """Report only the articles delivered since the last run.
+    """Report only the articles whose current version changed since the last run.
 
-    Each micro-batch of deliveries is analysed as its own corpus (current
-    version per article within the batch, cleaning, the six analyses,
-    validation) against the stored model outputs under ``root``; passing
-    reports are written as JSON and failing ones quarantined, in folders
-    named by batch id. Returns the outcome of every report written so far.
+    Each micro-batch of deliveries is merged into a table of current articles. Those that it
+    changed are cleaned, analysed and validated against the stored model outputs under
+    ``root``. Passing reports are written as JSON, failing ones and articles without text
+    are quarantined, in folders named by batch id. A delivery older than the current version
+    changes nothing. Returns the latest outcome of every article and the batch it comes from.
     """
 
     def analyse(batch: DataFrame, batch_id: int) -> None:
-        from textlens.plans.articles import build_reports
+        from textlens.plans.articles import build_reports, write_outcomes
 
-        base = f"{out}/batches/batch={batch_id}"
-        # The batch's corpus stages are written once, under the batch's folder.
-        corpus = ArticleCorpus(spark, root, articles=batch).staged(f"{out}/stages/batch={batch_id}")
-        validated = reports.validate_reports(build_reports(corpus))
-        validated.write.mode("overwrite").parquet(f"{base}/validated")
-        stored = spark.read.parquet(f"{base}/validated")
-        write_json(stored.filter("passed").select("article_id", *reports.REPORT_FIELDS), f"{base}/reports")
-        stored.filter(~F.col("passed")).write.mode("overwrite").parquet(f"{base}/quarantine")
+        # A retried batch starts from the table before it, so it is never merged twice.
+        if batch_id == 0:
+            before = None
+            merged = current_articles(batch, keep_version_keys=True)
+        else:
+            before = read_stage(spark, f"{out}/current", f"batch={batch_id - 1}")
+            merged = merge_deliveries(before, batch)
+        current = spark.read.parquet(write_stage(merged, f"{out}/current", f"batch={batch_id}"))
+        changed = current if before is None else changed_articles(before, current)
+        scratch = run_dir(spark, "report_stages")
+        try:
+            corpus = ArticleCorpus(spark, root, articles=changed.select(*ARTICLE_COLUMNS)).staged(scratch)
+            validated = write_stage(reports.validate_reports(build_reports(corpus)), scratch, "validated")
+            write_outcomes(spark, spark.read.parquet(validated), f"{out}/batches/batch={batch_id}", corpus.blank)
+        finally:
+            remove_run_dir(spark, scratch)
 
     q = (
         stream_table(spark, source, "articles")
@@ -87,10 +97,10 @@ def incremental_reports(spark: SparkSession, source: str, root: str, out: str) -
         .start()
     )
     run_to_end(q)
-    validated = spark.read.option("basePath", f"{out}/batches").parquet(f"{out}/batches/*/validated")
-    return validated.select(
-        "article_id",
-        F.col("batch").cast("bigint").alias("batch"),
-        F.when(F.col("passed"), "written").otherwise("quarantined").alias("outcome"),
-        F.size("failures").cast("int").alias("n_failures"),
+    outcomes = spark.read.option("basePath", f"{out}/batches").parquet(f"{out}/batches/*/outcomes")
+    latest = F.max_by(F.struct("outcome", "n_failures"), "batch").alias("latest")
+    return (
+        outcomes.groupBy("article_id")
+        .agg(F.max("batch").cast("bigint").alias("batch"), latest)
+        .select("article_id", "batch", "latest.*")
     )
