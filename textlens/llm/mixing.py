@@ -137,5 +137,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     table gives the same mix on every run.
     """
     plan = plan_mix(measure(docs, key, source, text)).select("source", "whole", "last_place")
-    counted = count_copies(docs.withColumn("place", _order(key)[0]), plan, source)
-    return counted.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    # Rows travel as structs, so their columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), _order(key)[0])
+    counted = count_copies(rows, plan).where("copies > 0")
+    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
