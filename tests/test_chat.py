@@ -45,3 +45,16 @@ def test_sessions_and_stats(spark):
     stats = {r.conv_id: r for r in chat.conversation_stats(turns).collect()}
     assert (stats[1].turns, stats[1].redelivered, stats[1].late, stats[1].open) == (4, 1, 1, True)
     assert (stats[1].system_turns, stats[1].user_turns, stats[1].assistant_turns) == (1, 2, 1)
+
+
+def test_chat_model_sees_recent_messages(spark):
+    rows = [(1, t, "assistant" if t % 2 else "user", f"m{t}", t, 0) for t in range(5)]
+    turns = _turns(spark, [*rows, (2, 0, "system", "s", 0, 0), (2, 1, "user", "alone", 1, 0), (2, 2, "user", None, 2, 0)])
+
+    def echo():
+        return lambda prompts: ["|".join(prompt.splitlines()[1:-2]) for prompt in prompts]
+
+    got = chat.model_condensed_questions(turns, echo, messages=3).collect()
+    assert {(row.question, row.standalone) for row in got} == {
+        ("m0", "m0"), ("m2", "m0|m1"), ("m4", "m1|m2|m3"), ("alone", "alone"),
+    }

@@ -1,8 +1,12 @@
+import datetime as dt
+import os
+
 import numpy as np
 
 from textlens import models
 from textlens.operators import answers, chunking, embeddings, vectors
 from textlens.operators.chunking import split_text
+from textlens.plans import chat, retrieval
 from textlens.sources import resumes
 
 
@@ -161,3 +165,27 @@ def test_prompts_hold_the_text_of_retrieved_chunks(spark, data_dir):
     prompts = {r.question_id: r.context for r in retrieval.build_prompts(spark, root).collect()}
     assert prompts and all(context == "\n\n".join(hits.get(q, [])) for q, context in prompts.items())
     assert sum(context != "" for context in prompts.values()) > len(prompts) / 2
+
+
+def test_answers_found_in_retrieved_chunks(spark):
+    day = dt.datetime(2026, 3, 1, 12)
+    answers_given = ["One fact. Two\nfacts.", "One fact. Made up.", "Nothing of it.", None, "Not retrieved."]
+    pairs = spark.createDataFrame(
+        [(1, turn, answer, day) for turn, answer in enumerate(answers_given)],
+        "conv_id long, turn long, answer string, sent_at timestamp",
+    )
+    retrieved = spark.createDataFrame(
+        [(1, turn, chunk) for turn in range(4) for chunk in (7, 8, 8, 9)], "conv_id long, turn long, chunk_id long"
+    )
+    chunks = spark.createDataFrame([(7, "Here: One  fact."), (8, "Two facts."), (9, None)], "chunk_id long, text string")
+    (row,) = answers.answer_grounding(pairs, retrieved, chunks).collect()
+    assert (row.answered, row.grounded, row.partly, row.share) == (4, 1, 1, 0.25)
+
+
+def test_answers_join_the_conversations(spark, data_dir, tmp_path):
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "answers")
+    rewriter = models.joining_question_rewriter()
+    first = retrieval.resume_question_answering(spark, root, rewriter=rewriter, out=out).collect()
+    pending = chat.unanswered_questions(spark, root).select("conv_id", "turn").collect()
+    assert sorted((row.conv_id, row.answers_turn) for row in first) == sorted(map(tuple, pending))
+    assert retrieval.resume_question_answering(spark, root, out=out).count() == 0

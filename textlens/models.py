@@ -132,6 +132,25 @@ def unavailable_model() -> Callable[[], object]:
     return factory
 
 
+# Prompt that asks a chat model for a standalone question: earlier messages, then the question.
+REWRITE_PROMPT = "Earlier messages:\n%s\nRewrite this question so that it can be understood alone: %s\nStandalone question:"
+
+
+def joining_question_rewriter() -> Callable[[], Callable[[list[str]], list[str]]]:
+    """Factory of a deterministic rewriter: the last earlier message, then the question."""
+
+    def factory():
+        head, middle, tail = REWRITE_PROMPT.split("%s")
+
+        def rewrite(prompts: list[str]) -> list[str]:
+            parts = (prompt.removeprefix(head).removesuffix(tail).rpartition(middle) for prompt in prompts)
+            return [f"{earlier.splitlines()[-1]} {question}" for earlier, _, question in parts]
+
+        return rewrite
+
+    return factory
+
+
 def extractive_chat_model() -> Callable[[], Callable[[list[str]], list[str]]]:
     """Factory of a deterministic answerer over prompts built by ``build_prompts``.
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens import models
+from textlens.functions.text import WS, utc_date
 from textlens.operators.tokens import is_stop_word, sentence_array, token_array
 from textlens.session import ship_package
 
@@ -112,6 +113,44 @@ def answers_from_hits(questions: DataFrame, hits: DataFrame, chunks: DataFrame)
     return questions.select("question_id").join(per_question, "question_id", "left").select("question_id", answer.alias("answer"))
 
 
+def answer_grounding(pairs: DataFrame, retrieved: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per UTC day of the question: how many answers the retrieved chunks contain.
+
+    ``pairs``: ``conv_id, turn, answer, sent_at``; ``retrieved``: ``conv_id, turn,
+    chunk_id``, a few for each question; ``chunks``: ``chunk_id, text``. Questions without
+    retrieved chunks don't count. A sentence is grounded when a chunk contains it, any run
+    of white space counting as one space. ``grounded`` answers have sentences, all of them
+    grounded; ``partly`` grounded ones have some that are and some that aren't.
+    """
+
+    def squeezed(text: Column) -> Column:
+        return F.regexp_replace(text, WS + "+", " ")
+
+    texts = (
+        retrieved.select("conv_id", "turn", "chunk_id")
+        .distinct()
+        .join(chunks.select("chunk_id", squeezed(F.col("text")).alias("text")), "chunk_id", "left")
+        .groupBy("conv_id", "turn")
+        .agg(F.collect_list("text").alias("texts"))
+    )
+    sentences = sentence_array(squeezed(F.coalesce("answer", F.lit(""))))
+    found = F.filter("sentences", lambda sentence: F.exists("texts", lambda text: F.contains(text, sentence)))
+    judged = (
+        pairs.join(texts, ["conv_id", "turn"])
+        .select(utc_date(F.col("sent_at")).alias("day"), sentences.alias("sentences"), "texts")
+        .select("day", F.size("sentences").alias("all"), F.size(found).alias("found"))
+    )
+    return (
+        judged.groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("answered"),
+            F.count_if((F.col("all") > 0) & (F.col("found") == F.col("all"))).alias("grounded"),
+            F.count_if((F.col("found") > 0) & (F.col("found") < F.col("all"))).alias("partly"),
+        )
+        .withColumn("share", F.col("grounded") / F.col("answered"))
+    )
+
+
 def generate_answers(prompts: DataFrame, factory: Callable[[], Callable[[list[str]], list[str]]]) -> DataFrame:
     """Prompts plus ``answer`` from a supplied chat model (deterministic settings are the model's)."""
 

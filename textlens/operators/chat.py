@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.text import NON_WS, utc_date
+from textlens.models import REWRITE_PROMPT
+from textlens.operators.answers import generate_answers
 from textlens.operators.ordered import scan_in_order
 from textlens.operators.tokens import is_stop_word, token_array
 
@@ -126,6 +128,30 @@ def condense_questions(turns: DataFrame) -> DataFrame:
     )
 
 
+def model_condensed_questions(turns: DataFrame, factory, messages: int = 20) -> DataFrame:
+    """Questions rewritten by a supplied chat model so that they stand alone.
+
+    The prompt holds the question and up to ``messages`` user and assistant
+    messages before it, a length that chat models can read. Questions without
+    earlier messages stay as they are and never reach the model. Output:
+    ``conv_id, turn, question, standalone``; null and blank questions give no row.
+    """
+    rows = distinct_turns(turns)
+    asked = rows.filter((F.col("role") == "user") & F.col("text").rlike(NON_WS)).select(
+        "conv_id", "turn", F.col("text").alias("question")
+    )
+    count = F.least(F.size("history"), F.lit(messages))
+    recent = F.slice("history", F.size("history") - count + 1, count)
+    earlier = histories(rows).select("conv_id", "turn", F.array_join(recent, "\n").alias("earlier"))
+    joined = asked.join(earlier, ["conv_id", "turn"])
+    follow_up = F.coalesce(F.col("earlier").rlike(NON_WS), F.lit(False))
+    prompt = F.format_string(REWRITE_PROMPT, F.col("earlier"), F.col("question"))
+    rewritten = generate_answers(joined.where(follow_up).withColumn("prompt", prompt), factory)
+    return rewritten.select("conv_id", "turn", "question", F.col("answer").alias("standalone")).unionByName(
+        joined.where(~follow_up).select("conv_id", "turn", "question", F.col("question").alias("standalone"))
+    )
+
+
 def conversation_sessions(turns: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each conversation split at silences of ``gap_seconds`` or more."""
     order = ["sent_at", "turn"]

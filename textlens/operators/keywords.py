@@ -33,6 +33,22 @@ def top_keywords(tf: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     )
 
 
+def weighted_keywords(tf: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+    """The ``k`` words of each article with the largest ``count * ln(N / articles)``.
+
+    ``articles`` is how many of the ``N`` articles use the word, so a word that all
+    of them use weighs 0. Ties go to first appearance. ``tf`` is read three
+    times and should be a stored table.
+    """
+    total = tf.agg(F.count_distinct("article_id")).scalar()
+    used = tf.groupBy("word").agg(F.count(F.lit(1)).alias("articles"))
+    weighted = tf.join(used, "word").withColumn("weight", F.col("count") * F.ln(total / F.col("articles")))
+    order = [F.col("weight").desc(), F.col("first_pos").asc()]
+    return ranked_per_group(weighted, "article_id", order, k).select(
+        "article_id", "rank", "word", "count", "articles", "weight"
+    )
+
+
 def corpus_document_frequency(tf: DataFrame) -> DataFrame:
     """Per word: articles using it and total occurrences (partial aggregation first)."""
     return tf.groupBy("word").agg(

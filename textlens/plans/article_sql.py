@@ -228,6 +228,15 @@ WHERE rank <= 10"""
 
 CORPUS_DOCUMENT_FREQUENCY_SQL = CORPUS + "\nSELECT word, count(*) AS articles, sum(count)::BIGINT AS occurrences FROM tf GROUP BY word"
 
+KEYWORD_IDF_WEIGHTS_SQL = CORPUS + r""",
+used AS (SELECT word, count(*) AS articles FROM tf GROUP BY word),
+weighted AS (
+    SELECT *, count * ln((SELECT count(DISTINCT article_id) FROM tf) / articles) AS weight FROM tf JOIN used USING (word)
+)
+SELECT article_id, row_number() OVER (PARTITION BY article_id ORDER BY weight DESC, first_pos)::INT AS rank,
+    word, count, articles, weight
+FROM weighted QUALIFY rank <= 10"""
+
 SCORE_SENTENCES_SQL = CORPUS + r""",
 per_pos AS (
     SELECT c.article_id, c.sent_pos, sum(t.count) AS score

@@ -104,6 +104,12 @@ def top_keywords(spark: SparkSession, root: str) -> DataFrame:
     return keywords.top_keywords(ArticleCorpus(spark, root).tf)
 
 
+def keyword_idf_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Each article's keywords, words that most articles use weighing little."""
+    tf = write_stage(ArticleCorpus(spark, root).tf, run_dir(spark, "keyword_idf_weights"), "term_frequencies")
+    return keywords.weighted_keywords(spark.read.parquet(tf))
+
+
 def corpus_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     return keywords.corpus_document_frequency(ArticleCorpus(spark, root).tf)
 
@@ -278,6 +284,31 @@ def gazetteer_mentions(spark: SparkSession, root: str) -> DataFrame:
     return entities.gazetteer_mentions(corpus.clean, corpus.table("known_entities"))
 
 
+def entity_tone_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly tone of the sentences that name each known entity.
+
+    A sentence counts once for an entity, however often it names it.
+    """
+    corpus = ArticleCorpus(spark, root)
+    stage = write_stage(corpus.sentences, run_dir(spark, "entity_tone_monthly"), "sentences")
+    sentences = spark.read.parquet(stage)
+    # The search for names takes each sentence as a text of its own.
+    texts = sentences.select(F.struct("article_id", "sent_pos").alias("article_id"), "sentence")
+    named = entities.gazetteer_mentions(texts, corpus.table("known_entities"), "sentence").select(
+        "article_id.*", "entity_name", F.col("label").alias("entity_label")
+    )
+    tones = sentiment.lexicon_sentence_tones(sentences, corpus.table("sentiment_lexicon"))
+    counts = [F.count_if(F.col("label") == tone).alias(tone) for tone in sentiment.LABELS]
+    return (
+        named.join(tones, ["article_id", "sent_pos"])
+        .join(corpus.calendar.select("article_id", "month"), "article_id")
+        .groupBy("entity_name", "entity_label", "month")
+        .agg(F.count_distinct("article_id").alias("articles"), F.count(F.lit(1)).alias("sentences"), *counts)
+        .withColumn("net_tone", (F.col("positive") - F.col("negative")) / F.col("sentences"))
+        .withColumnRenamed("entity_label", "label")
+    )
+
+
 def entity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return entities.entity_cooccurrence(entities.filter_mentions(ArticleCorpus(spark, root).table("entity_spans")))
 

@@ -16,7 +16,7 @@ from textlens import models
 from textlens.operators import answers, chat, chunking, embeddings, vectors
 from textlens.session import run_dir
 from textlens.sources import resumes
-from textlens.sources.stages import write_stage
+from textlens.sources.stages import versions, write_stage
 from textlens.sources.tables import read_table
 
 
@@ -170,6 +170,16 @@ def generate_answers(spark: SparkSession, root: str, factory=None) -> DataFrame:
     return answers.generate_answers(_prompts(spark, root), factory or models.extractive_chat_model())
 
 
+def answer_grounding_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of answers whose sentences all occur in the chunks retrieved for their questions."""
+    questions = read_table(spark, root, "question_vectors").select("question_id", "conv_id", "turn")
+    return answers.answer_grounding(
+        chat.answered_pairs(read_table(spark, root, "chat_turns")),
+        nearest_chunks(spark, root).join(questions, "question_id"),
+        read_table(spark, root, "chunk_texts"),
+    )
+
+
 def resume_index_build(spark: SparkSession, root: str) -> DataFrame:
     """Scan, extract, chunk, embed and persist the resume index in one job."""
     out = run_dir(spark, "resume_index_build")
@@ -183,21 +193,30 @@ def resume_index_build(spark: SparkSession, root: str) -> DataFrame:
     return vectors.build_index(spark, embedded, f"{out}/index", dim=embeddings.HASH_DIM)
 
 
-def resume_question_answering(spark: SparkSession, root: str, factory=None) -> DataFrame:
-    """Answer every pending question against the resume index and append the answers.
+def resume_question_answering(spark: SparkSession, root: str, factory=None, rewriter=None, out: str | None = None) -> DataFrame:
+    """Answer every pending question against the resume index and append the answers to the conversations.
 
-    Pending questions are condensed with their history, embedded with the
-    same hashed embedding as the index and matched to their four nearest
-    chunks. With a supplied chat model (``factory``) the hits become prompts
-    and the model answers them; by default the offline answerer picks the
-    best sentence of the retrieved chunks, splitting each chunk once. Each
-    answer becomes an assistant turn after the last turn of its conversation.
+    Pending questions are condensed with their history (by the chat model
+    ``rewriter``, when given), embedded with the same hashed embedding as the
+    index and matched to their four nearest chunks. With a supplied chat model
+    (``factory``) the hits become prompts and the model answers them; by default
+    the offline answerer picks the best sentence of the retrieved chunks.
+
+    Each answer becomes an assistant turn after the last turn of its conversation, in a
+    table below ``out`` (by default a new folder). Turns appended by earlier runs count as
+    part of the conversations, and the questions they answer aren't answered again. Returns the turns of this run.
     """
+    out = out or run_dir(spark, "resume_question_answering")
+    finished, target = versions(spark, out)
     index = resume_index_build(spark, root)
     turns = read_table(spark, root, "chat_turns")
     pending = chat.unanswered_questions(turns).select("conv_id", "turn")
-    condensed = chat.condense_questions(turns).join(pending, ["conv_id", "turn"], "left_semi")
-    questions = condensed.select(
+    if finished:
+        appended = spark.read.parquet(out)
+        pending = pending.join(appended.select("conv_id", F.col("answers_turn").alias("turn")), ["conv_id", "turn"], "left_anti")
+        turns = turns.unionByName(appended.select(turns.columns))
+    condensed = chat.model_condensed_questions(turns, rewriter) if rewriter else chat.condense_questions(turns)
+    questions = condensed.join(pending, ["conv_id", "turn"], "left_semi").select(
         F.xxhash64("conv_id", "turn").alias("question_id"), "conv_id", "turn",
         F.coalesce("standalone", "question").alias("question"),
     )
@@ -212,15 +231,16 @@ def resume_question_answering(spark: SparkSession, root: str, factory=None) -> D
     else:
         replies = answers.answers_from_hits(asked, hits, index.select("chunk_id", "text"))
     answered = replies.join(questions.select("question_id", "conv_id", "turn"), "question_id")
-    last = chat.distinct_turns(turns).groupBy("conv_id").agg(F.max("turn").alias("last_turn"))
+    last = turns.groupBy("conv_id").agg(F.max("turn").alias("last_turn"))
     order = Window.partitionBy("conv_id").orderBy("turn")
-    return (
-        answered.join(last, "conv_id")
-        .select(
-            "conv_id",
-            (F.col("last_turn") + F.row_number().over(order)).alias("turn"),
-            F.lit("assistant").alias("role"),
-            F.col("answer").alias("text"),
-            F.col("turn").alias("answers_turn"),
-        )
+    new_turns = answered.join(last, "conv_id").select(
+        "conv_id",
+        (F.col("last_turn") + F.row_number().over(order)).alias("turn"),
+        F.lit("assistant").alias("role"),
+        F.col("answer").alias("text"),
+        F.current_timestamp().alias("sent_at"),
+        F.current_timestamp().alias("received_at"),
+        F.col("turn").alias("answers_turn"),
     )
+    new_turns.write.parquet(target)
+    return spark.read.parquet(target)

@@ -140,6 +140,23 @@ SELECT article_id, sent_pos::INT AS sent_pos,
 FROM counted
 """
 
+ENTITY_TONE_MONTHLY_SQL = LEXICON_SENTENCE_TONES_SQL.replace("\nSELECT article_id,", ",\ntones AS MATERIALIZED (\nSELECT article_id,", 1) + r"""),
+texts AS MATERIALIZED (SELECT * FROM sentences),
+near AS MATERIALIZED (
+    SELECT * FROM texts s JOIN known_entities k ON k.entity_name <> '' AND contains(s.sentence, k.entity_name)
+)
+SELECT k.entity_name, k.label, date_trunc('month', (c.written_at AT TIME ZONE 'UTC')::DATE)::DATE AS month,
+    count(DISTINCT article_id) AS articles, count(*) AS sentences,
+    count(*) FILTER (WHERE t.label = 'positive') AS positive,
+    count(*) FILTER (WHERE t.label = 'neutral') AS neutral,
+    count(*) FILTER (WHERE t.label = 'negative') AS negative,
+    (positive - negative) / sentences AS net_tone
+FROM near k
+JOIN tones t USING (article_id, sent_pos)
+JOIN current c USING (article_id)
+WHERE regexp_matches(k.sentence, '(^|[^\p{L}\p{Nd}])' || regexp_escape(k.entity_name) || '($|[^\p{L}\p{Nd}])')
+GROUP BY ALL"""
+
 LEXICON_DOCUMENT_SENTIMENT_SQL = (
     LEXICON_SENTENCE_TONES_SQL.replace("\nSELECT article_id, sent_pos::INT AS sent_pos,", ",\ntones AS (\nSELECT article_id, sent_pos::INT AS sent_pos,", 1)
     + r"""),
