@@ -143,7 +143,7 @@ FROM counted
 ENTITY_TONE_MONTHLY_SQL = LEXICON_SENTENCE_TONES_SQL.replace("\nSELECT article_id,", ",\ntones AS MATERIALIZED (\nSELECT article_id,", 1) + r"""),
 texts AS MATERIALIZED (SELECT * FROM sentences),
 near AS MATERIALIZED (
-    SELECT * FROM texts s JOIN known_entities k ON k.entity_name <> '' AND contains(s.sentence, k.entity_name)
+    SELECT * FROM texts s JOIN (SELECT DISTINCT entity_name, label FROM known_entities) k ON k.entity_name <> '' AND contains(s.sentence, k.entity_name)
 )
 SELECT k.entity_name, k.label, date_trunc('month', (c.written_at AT TIME ZONE 'UTC')::DATE)::DATE AS month,
     count(DISTINCT article_id) AS articles, count(*) AS sentences,
