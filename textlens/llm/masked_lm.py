@@ -6,18 +6,21 @@ softmax over word classes followed by one over the members of the class gives
 the probability. A text's score is the sum of the log probabilities of all its words.
 
 Frequent words have tokens of their own, and all others share hashed ones. The
-words are counted over the whole corpus. A fixed share of all documents trains the
-network, so training data grow with the corpus. The share is trained in
-parallel pieces from the same start, and the pieces' weights are averaged.
+words are counted over the whole corpus, and every document trains the network
+once. The documents are dealt into rounds. In each round parallel pieces start from
+the same weights, and the average of what they learn starts the next round. A larger
+corpus has more pieces and more rounds.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +34,11 @@ TOKENS = CLASSES * MEMBERS
 KNOWN_WORDS = 2047
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
-TRAINING_SHARE = 0.05
-# Training documents of one parallel piece, about.
-PIECE_DOCUMENTS = 500
-_BATCH = 4096
+# Words that one parallel piece learns from in a round, about.
+PIECE_WORDS = 1_000_000
+LEAST_ROUNDS = 3
+# Words of one learning step, and words scored at once.
+_STEP, _BATCH = 8192, 16384
 _CHUNK = 1 << 14
 
 
@@ -56,6 +60,7 @@ class WindowNetwork:
             end = at + int(np.prod(shape))
             setattr(self, name, self.weights[at:end].reshape(shape))
             at = end
+        self._squares = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
 
     @classmethod
     def started(cls, counts: np.ndarray, seed: int = 2) -> WindowNetwork:
@@ -69,10 +74,18 @@ class WindowNetwork:
         network.member_bias[:] = np.log(shares / shares.sum(axis=1, keepdims=True))
         return network
 
+    def _step(self, name: str, at, slope: np.ndarray, rate: float) -> None:
+        """Move weights against their slope, each by less the steeper its slopes have been so far."""
+        squares = self._squares[name]
+        squares[at] += slope * slope
+        getattr(self, name)[at] -= rate * slope / np.sqrt(squares[at] + 1e-12)
+
     @staticmethod
     def _softmax(scores: np.ndarray) -> np.ndarray:
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return scores / scores.sum(axis=1, keepdims=True)
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
 
     def _pass(self, ids: np.ndarray, places: np.ndarray, rate: float) -> np.ndarray:
         """Log probabilities of the tokens at ``places``; with a ``rate``, also learn from them."""
@@ -86,8 +99,8 @@ class WindowNetwork:
         if rate:
             chances[rows, target] -= 1
             slope += chances @ self.classes.T
-            self.classes -= rate * (hidden.T @ chances) / len(places)
-            self.class_bias -= rate * chances.mean(axis=0)
+            self._step("classes", ..., hidden.T @ chances / len(places), rate)
+            self._step("class_bias", ..., chances.mean(axis=0), rate)
         order = np.argsort(target, kind="stable")
         bounds = np.searchsorted(target[order], np.arange(CLASSES + 1))
         for one in np.flatnonzero(np.diff(bounds)):
@@ -98,24 +111,23 @@ class WindowNetwork:
             if rate:
                 chances[mine, member[own]] -= 1
                 slope[own] += chances @ self.members[one].T
-                self.members[one] -= rate * (hidden[own].T @ chances) / len(own)
-                self.member_bias[one] -= rate * chances.mean(axis=0)
+                self._step("members", one, hidden[own].T @ chances / len(places), rate)
+                self._step("member_bias", one, chances.sum(axis=0) / len(places), rate)
         if rate:
             for i, tokens in enumerate(around):
-                # A token's vector takes the mean step of its places, so frequent ones stay steady.
-                count = np.bincount(tokens, minlength=TOKENS)
-                steps = np.stack([np.bincount(tokens, slope[:, j], TOKENS) for j in range(WIDTH)], axis=1)
-                self.context[i] -= rate * steps / np.sqrt(np.maximum(count, 1))[:, None]
+                met = np.flatnonzero(np.bincount(tokens, minlength=TOKENS))
+                steps = np.stack([np.bincount(tokens, slope[:, j], TOKENS)[met] for j in range(WIDTH)], axis=1)
+                self._step("context", (i, met), steps / len(places), rate)
         return logs
 
     def score(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         parts = [self._pass(ids, places[at : at + _BATCH], 0) for at in range(0, len(places), _BATCH)]
         return np.concatenate([*parts, np.zeros(0, np.float32)])
 
-    def learn(self, ids: np.ndarray, places: np.ndarray, rate: float = 0.2, seed: int = 4) -> None:
+    def learn(self, ids: np.ndarray, places: np.ndarray, rate: float = 0.1, seed: int = 4) -> None:
         places = np.random.default_rng(seed).permutation(places)
-        for at in range(0, len(places), _BATCH):
-            self._pass(ids, places[at : at + _BATCH], rate)
+        for at in range(0, len(places), _STEP):
+            self._pass(ids, places[at : at + _STEP], rate)
 
 
 class Vocabulary:
@@ -124,24 +136,20 @@ class Vocabulary:
     def __init__(self, known: list[str]):
         self._known = {word: i + 1 for i, word in enumerate(known)}
 
-    def token(self, word: str) -> int:
-        found = self._known.get(word)
-        if found is None:
-            found = KNOWN_WORDS + 1 + zlib.crc32(word.encode()) % (TOKENS - KNOWN_WORDS - 1)
-        return found
-
     def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All tokens with padding between texts, the places of real ones, and each text's length."""
         margin = max(OFFSETS)
-        known, ids, lengths = self._known.get, [0] * margin, []
-        for text in texts:
-            listed = (text or "").split()
-            tokens = [known(word) or self.token(word) for word in listed]
-            lengths.append(len(tokens))
-            ids += tokens
-            ids += [0] * margin
-        ids = np.array(ids, np.int64)
-        return ids, np.flatnonzero(ids), np.array(lengths)
+        split = [(text or "").split() for text in texts]
+        lengths = np.array([len(listed) for listed in split], np.int64)
+        flat = list(chain.from_iterable(split))
+        tokens = np.fromiter(map(self._known.get, flat, repeat(0)), np.int64, len(flat))
+        hashed = np.flatnonzero(tokens == 0)
+        tokens[hashed] = [zlib.crc32(flat[i].encode()) for i in hashed.tolist()]
+        tokens[hashed] = KNOWN_WORDS + 1 + tokens[hashed] % (TOKENS - KNOWN_WORDS - 1)
+        places = np.arange(len(flat)) + margin * (1 + np.repeat(np.arange(len(texts)), lengths))
+        ids = np.zeros(len(flat) + margin * (1 + len(texts)), np.int64)
+        ids[places] = tokens
+        return ids, places, lengths
 
 
 def _slices(batch: pa.RecordBatch, column: int, rows: int = 200) -> Iterator[tuple[pa.RecordBatch, list]]:
@@ -150,8 +158,8 @@ def _slices(batch: pa.RecordBatch, column: int, rows: int = 200) -> Iterator[tup
         yield part, part.column(column).to_pylist()
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[Vocabulary, np.ndarray]:
-    """Count the corpus's words and train the network on ``TRAINING_SHARE`` of its documents."""
+def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray]:
+    """Count the corpus's words and train the network on all of its documents."""
     spark = docs.sparkSession
     ship_package(spark)
     counted = stored(docs.select(F.explode(words(F.col(text))).alias("word")).groupBy("word").count(), "word_counts")
@@ -167,22 +175,36 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[Voc
         counts[KNOWN_WORDS + 1 + row.slot] = row.total
     start = WindowNetwork.started(counts).weights
 
-    place = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(9)), F.lit(1_000_000)) / 1_000_000
-    sample = docs.where(F.col(text).isNotNull() & (place < TRAINING_SHARE)).select(F.col(text).alias("text"))
-    sample = stored(sample, "training_texts")
-    pieces = -(-sample.count() // PIECE_DOCUMENTS)
-    if not pieces:
+    pieces = counts.sum() / PIECE_WORDS
+    rounds = LEAST_ROUNDS + int(np.log2(1 + pieces))
+    per_round = int(np.ceil(pieces / rounds))
+    if not per_round:
         return vocabulary, start
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(start.copy()), 0
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()
         for batch in batches:
             for _, texts in _slices(batch, 0):
-                ids, places, _ = vocabulary.texts(texts)
+                ids, _, _ = vocabulary.texts(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ids.astype(np.uint16).tobytes()], pa.binary()), pa.array([turn % rounds], pa.int32())],
+                    ["tokens", "round"],
+                )
+                turn += 1
+
+    numbered = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
+    numbered = stored(numbered.mapInArrow(number, "tokens binary, round int"), "training_tokens", "round")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, seen = WindowNetwork(shared.value.copy()), 0
+        for batch in batches:
+            for tokens in batch.column(0):
+                ids = np.frombuffer(tokens.as_py(), np.uint16).astype(np.int64)
+                places = np.flatnonzero(ids)
                 network.learn(ids, places)
                 seen += len(places)
         if seen:
-            parts = [network.weights[at : at + _CHUNK] for at in range(0, len(start), _CHUNK)]
+            parts = [network.weights[at : at + _CHUNK] for at in range(0, len(network.weights), _CHUNK)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(range(len(parts)), pa.int32()),
@@ -209,11 +231,16 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[Voc
         )
 
     columns = "part int, seen double, weights binary"
-    # The pieces' weights stream past a running mean, so their number needs no memory.
-    trained = sample.repartition(pieces).mapInArrow(learn, columns)
-    averaged = trained.repartition("part").mapInArrow(average, columns).collect()  # one set of weights
-    flat = b"".join(bytes(row.weights) for row in sorted(averaged, key=lambda row: row.part))
-    return vocabulary, np.frombuffer(flat, np.float32)
+    weights = start
+    for turn in range(rounds):
+        shared = spark.sparkContext.broadcast(weights)
+        # The pieces' weights stream past a running mean, so their number needs no memory.
+        trained = numbered.where(F.col("round") == turn).select("tokens").repartition(per_round).mapInArrow(learn, columns)
+        averaged = trained.repartition("part").mapInArrow(average, columns).collect()  # one set of weights
+        if averaged:
+            flat = b"".join(bytes(row.weights) for row in sorted(averaged, key=lambda row: row.part))
+            weights = np.frombuffer(flat, np.float32)
+    return vocabulary, weights
 
 
 def score_texts(

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from textlens.session import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet below the shared folder and read back."""
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder, in parts by the columns ``parts``, and read back."""
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
