@@ -5,8 +5,9 @@ it: each position has its own word vectors, their sum is the context, and a
 softmax over word classes followed by one over the members of the class gives
 the probability. A text's score is the sum of the log probabilities of all its words.
 
-Frequent words have tokens of their own, and all others share hashed ones. The
-words are counted over the whole corpus, and every document trains the network
+Frequent words have tokens of their own, and all others share hashed ones. A
+word's probability is that of its token times the word's own share of the token, so
+rare words and misspellings score as rare as they are. The words are counted over the whole corpus, and every document trains the network
 once. The documents are dealt into rounds. In each round parallel pieces start from
 the same weights, and the average of what they learn starts the next round. A larger
 corpus has more pieces and more rounds.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ CLASSES, MEMBERS = 64, 64
 TOKENS = CLASSES * MEMBERS
 # Words with a token of their own. The other tokens are hashed, and the first one pads texts.
 KNOWN_WORDS = 2047
+# Words whose counts every task holds. The counts of all others are joined.
+LISTED_WORDS = 50_000
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 # Words that one parallel piece learns from in a round, about.
@@ -131,25 +135,51 @@ class WindowNetwork:
 
 
 class Vocabulary:
-    """Token numbers of words."""
+    """Token numbers of words, and the words' shares of the tokens that they have in common.
 
-    def __init__(self, known: list[str]):
-        self._known = {word: i + 1 for i, word in enumerate(known)}
+    ``listed`` holds the most frequent words and their counts, ``counts`` those of all tokens.
+    """
 
-    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All tokens with padding between texts, the places of real ones, and each text's length."""
+    def __init__(self, listed: list[tuple[str, int]], counts: np.ndarray):
+        self._listed = {word: i for i, (word, _) in enumerate(listed)}
+        tokens = [i + 1 if i < KNOWN_WORDS else hashed_token(word) for i, (word, _) in enumerate(listed)]
+        self._tokens = np.array([*tokens, 0], np.int64)
+        logs = np.log([*(count for _, count in listed), 1])
+        logs[:KNOWN_WORDS] = 0
+        self._log_counts = logs
+        # One more than the token's count leaves a share to words that were never counted.
+        self._log_totals = np.where(np.arange(TOKENS) > KNOWN_WORDS, np.log(counts + 1), 0)
+
+    def texts(self, texts: list[str | None]) -> Encoded:
         margin = max(OFFSETS)
         split = [(text or "").split() for text in texts]
         lengths = np.array([len(listed) for listed in split], np.int64)
         flat = list(chain.from_iterable(split))
-        tokens = np.fromiter(map(self._known.get, flat, repeat(0)), np.int64, len(flat))
-        hashed = np.flatnonzero(tokens == 0)
-        tokens[hashed] = [zlib.crc32(flat[i].encode()) for i in hashed.tolist()]
-        tokens[hashed] = KNOWN_WORDS + 1 + tokens[hashed] % (TOKENS - KNOWN_WORDS - 1)
+        found = np.fromiter(map(self._listed.get, flat, repeat(-1)), np.int64, len(flat))
+        tokens = self._tokens[found]
+        rare = np.flatnonzero(found < 0)
+        words = [flat[i] for i in rare.tolist()]
+        tokens[rare] = [hashed_token(word) for word in words]
         places = np.arange(len(flat)) + margin * (1 + np.repeat(np.arange(len(texts)), lengths))
         ids = np.zeros(len(flat) + margin * (1 + len(texts)), np.int64)
         ids[places] = tokens
-        return ids, places, lengths
+        known = np.where(found < 0, 0, self._log_counts[found])
+        return Encoded(ids, places, lengths, known - self._log_totals[tokens], words, rare)
+
+
+class Encoded(NamedTuple):
+    """Texts as tokens."""
+
+    ids: np.ndarray  # all tokens, with padding between texts
+    places: np.ndarray  # where the words are in ``ids``
+    lengths: np.ndarray  # words of each text
+    log_shares: np.ndarray  # each word's share of its token, without the counts of the words in ``rare``
+    rare: list[str]  # the words that aren't listed
+    rare_at: np.ndarray  # their positions among all words
+
+
+def hashed_token(word: str) -> int:
+    return KNOWN_WORDS + 1 + zlib.crc32(word.encode()) % (TOKENS - KNOWN_WORDS - 1)
 
 
 def _slices(batch: pa.RecordBatch, column: int, rows: int = 200) -> Iterator[tuple[pa.RecordBatch, list]]:
@@ -158,34 +188,37 @@ def _slices(batch: pa.RecordBatch, column: int, rows: int = 200) -> Iterator[tup
         yield part, part.column(column).to_pylist()
 
 
-def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray]:
-    """Count the corpus's words and train the network on all of its documents."""
+def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray, DataFrame]:
+    """Count the corpus's words and train the network on all of its documents.
+
+    Returns the vocabulary, the network's weights and the counts of the words that the vocabulary doesn't list.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     counted = stored(docs.select(F.explode(words(F.col(text))).alias("word")).groupBy("word").count(), "word_counts")
-    top = counted.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS)
-    known = [row.word for row in top.collect()]
-    vocabulary = Vocabulary(known)
-    hashed = counted.join(F.broadcast(top.select("word")), "word", "left_anti").groupBy(
-        (F.crc32("word") % (TOKENS - KNOWN_WORDS - 1)).alias("slot")
-    )
+    top = stored(counted.orderBy(F.desc("count"), "word").limit(LISTED_WORDS), "listed_words")
+    listed = sorted(((row.word, row["count"]) for row in top.collect()), key=lambda pair: (-pair[1], pair[0]))
     counts = np.zeros(TOKENS)
-    counts[1 : len(known) + 1] = [row["count"] for row in top.collect()]
-    for row in hashed.agg(F.sum("count").alias("total")).collect():  # one row for each shared token
-        counts[KNOWN_WORDS + 1 + row.slot] = row.total
+    for i, (word, count) in enumerate(listed):
+        counts[i + 1 if i < KNOWN_WORDS else hashed_token(word)] += count
+    others = counted.join(F.broadcast(top.select("word")), "word", "left_anti")
+    slots = others.groupBy((F.crc32("word") % (TOKENS - KNOWN_WORDS - 1)).alias("slot"))
+    for row in slots.agg(F.sum("count").alias("total")).collect():  # one row for each shared token
+        counts[KNOWN_WORDS + 1 + row.slot] += row.total
+    vocabulary = Vocabulary(listed, counts)
     start = WindowNetwork.started(counts).weights
 
     pieces = counts.sum() / PIECE_WORDS
     rounds = LEAST_ROUNDS + int(np.log2(1 + pieces))
     per_round = int(np.ceil(pieces / rounds))
     if not per_round:
-        return vocabulary, start
+        return vocabulary, start, others
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
         for batch in batches:
             for _, texts in _slices(batch, 0):
-                ids, _, _ = vocabulary.texts(texts)
+                ids = vocabulary.texts(texts).ids
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids.astype(np.uint16).tobytes()], pa.binary()), pa.array([turn % rounds], pa.int32())],
                     ["tokens", "round"],
@@ -240,11 +273,11 @@ def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray]:
         if averaged:
             flat = b"".join(bytes(row.weights) for row in sorted(averaged, key=lambda row: row.part))
             weights = np.frombuffer(flat, np.float32)
-    return vocabulary, weights
+    return vocabulary, weights, others
 
 
 def score_texts(
-    docs: DataFrame, model: tuple[Vocabulary, np.ndarray], key: str = "doc_id", text: str = "text"
+    docs: DataFrame, model: tuple[Vocabulary, np.ndarray, DataFrame], key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Score every whole text.
 
@@ -252,7 +285,8 @@ def score_texts(
     mean_log_prob, which is null for texts without words and null texts.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    *held, counted = model
+    shared = docs.sparkSession.sparkContext.broadcast(held)
     kind = docs.schema[key].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,17 +294,36 @@ def score_texts(
         network = WindowNetwork(weights)
         for batch in batches:
             for part, texts in _slices(batch, 1):
-                ids, places, lengths = vocabulary.texts(texts)
-                sums = np.concatenate([[0], np.cumsum(network.score(ids, places), dtype=np.float64)])
-                ends = np.cumsum(lengths)
-                totals = sums[ends] - sums[ends - lengths]
+                found = vocabulary.texts(texts)
+                logs = network.score(found.ids, found.places) + found.log_shares
+                sums = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
+                ends = np.cumsum(found.lengths)
+                totals = sums[ends] - sums[ends - found.lengths]
+                rare = np.searchsorted(found.rare_at, [0, *ends])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(lengths), pa.array(totals)], ["key", "n_tokens", "log_prob"]
+                    [
+                        part.column(0),
+                        pa.array(found.lengths),
+                        pa.array(totals),
+                        pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(found.rare, pa.string())),
+                    ],
+                    ["key", "n_tokens", "log_prob", "rare"],
                 )
 
     scored = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        score, f"key {kind}, n_tokens long, log_prob double"
+        score, f"key {kind}, n_tokens long, log_prob double, rare array<string>"
+    )
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored_texts")
+    # A count of one adds nothing, as for words that were never counted.
+    added = (
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(counted.where("count > 1"), "word")
+        .groupBy("row")
+        .agg(F.sum(F.log("count")).alias("added"))
+    )
+    return (
+        scored.join(added, "row", "left")
+        .select("key", "n_tokens", (F.col("log_prob") + F.coalesce("added", F.lit(0.0))).alias("log_prob"))
+        .withColumn("mean_log_prob", F.when(F.col("n_tokens") > 0, F.col("log_prob") / F.col("n_tokens")))
+        .withColumnRenamed("key", key)
     )
-    return scored.withColumn(
-        "mean_log_prob", F.when(F.col("n_tokens") > 0, F.col("log_prob") / F.col("n_tokens"))
-    ).withColumnRenamed("key", key)
