@@ -1,7 +1,7 @@
 """Quality rules: counts every text must pass, then a comparison with trusted texts.
 
-The comparison is a log-likelihood ratio. Hashed n-grams (the last three
-characters of every word, which show its ending and whatever clings to it) are
+The comparison is a log-likelihood ratio. Hashed n-grams (every three characters in a
+row, within words and across them) are
 counted once over trusted documents and once over the whole corpus. A document's score
 is the mean log ratio of the two shares over its n-grams, so its length doesn't
 count, and a fixed threshold decides on every document.
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from textlens.llm.words import SPACES, words
 
-BUCKETS = 1 << 12
+BUCKETS = 1 << 14
 # Documents below this mean log ratio read unlike the trusted ones.
-LEAST_RATIO = -0.5
+LEAST_RATIO = -0.25
 # Labelled documents that stand for the trusted target, chosen by a hash of the key.
 TRUSTED_ROWS = 20_000
 LEAST_WORDS = 50
@@ -27,9 +27,12 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SMOOTHING = 0.5
 
 
+def _grams(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), F.lit(1))
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(BUCKETS)).cast("int")
+
+def _bucket(gram: Column) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int")
 
 
 def _repeat_words(windows: Column) -> Column:
@@ -69,7 +72,7 @@ def _judgement(text: Column, ratios: list[float]) -> Column:
     One expression binds each intermediate list once, so a filter on the
     verdict that moves towards the scan doesn't repeat the work inside it.
     """
-    table = F.expr("array(" + ",".join(f"{ratio:.3f}D" for ratio in ratios) + ")")
+    table = F.split(F.lit(",".join(f"{ratio:.3f}" for ratio in ratios)), ",").cast("array<double>")
     content = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
 
@@ -79,8 +82,11 @@ def _judgement(text: Column, ratios: list[float]) -> Column:
         )
         return _with(F.slice(triples, 1, F.greatest(F.size(text_words) - 2, F.lit(0))), _repeat_words)
 
+    def mean_ratio(grams: Column) -> Column:
+        total = F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get(table, _bucket(gram)))
+        return total / F.greatest(F.size(grams), F.lit(1))
+
     def counts(text_words: Column) -> Column:
-        total = F.aggregate(text_words, F.lit(0.0), lambda total, word: total + F.get(table, _bucket(word)))
         return F.struct(
             F.size(text_words).cast("long").alias("n_words"),
             F.char_length(F.array_join(text_words, "")).cast("long").alias("word_chars"),
@@ -89,7 +95,7 @@ def _judgement(text: Column, ratios: list[float]) -> Column:
             .alias("n_symbols"),
             _with(lines, lambda one: F.size(one) - F.size(F.array_distinct(one))).cast("long").alias("n_dup_lines"),
             repeated(text_words).cast("long").alias("n_repeat_words"),
-            (total / F.greatest(F.size(text_words), F.lit(1))).alias("log_ratio"),
+            _with(_grams(content), mean_ratio).alias("log_ratio"),
         )
 
     def verdict(counted: Column) -> Column:
@@ -123,8 +129,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
         F.broadcast(chosen), F.col("_key") == F.col("_trusted"), "left"
     )
     counted = (
-        flagged.select(F.explode(words(F.col("_text"))).alias("word"), F.col("_trusted").isNotNull().alias("good"))
-        .groupBy(_bucket(F.col("word")).alias("bucket"))
+        flagged.select(F.explode(_grams(F.col("_text"))).alias("gram"), F.col("_trusted").isNotNull().alias("good"))
+        .groupBy(_bucket(F.col("gram")).alias("bucket"))
         .agg(F.count("*").alias("corpus"), F.count_if("good").alias("target"))
         .collect()  # one row for each bucket
     )
