@@ -35,6 +35,8 @@ UNREAD = set(
     "script style head title noscript template iframe object svg math canvas audio video "
     "button select option textarea datalist".split()
 )
+# Elements that can stand in a head. Any other, and text, ends a head whose end tag is left out.
+_IN_HEAD = set("base head link meta noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks that a new one of the same group ends, up to the enclosing list, table or section.
 _ENDS = {
@@ -47,6 +49,8 @@ _ENDS = {
     "tr": {"tr", "td", "th"},
 }
 _FENCES = {"ul", "ol", "dl", "table", "body", "html", "div", "article", "section", "main", "aside", "nav", "form"}
+# Elements whose end tag also ends the blocks left open inside them.
+_ENDS_ALL = BLOCKS | UNREAD
 _WORD = re.compile(r"[A-Za-z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -93,7 +97,13 @@ class PageTree(HTMLParser):
             self._links -= tag == "a"
         del self._open[at:]
 
+    def _end_head(self) -> None:
+        if self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in ("html", "body") and any(tag == opened for opened, _ in self._open):
             self.main[0] |= ("data-main", None) in attrs
             return
@@ -132,10 +142,12 @@ class PageTree(HTMLParser):
             if self._open[at][0] == tag:
                 self._close(at)
                 break
-            if tag not in BLOCKS and self._open[at][0] in BLOCKS:
+            if tag not in _ENDS_ALL and self._open[at][0] in BLOCKS:
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if not self._unread:
             self._pieces.append(data)
             if self._links:
