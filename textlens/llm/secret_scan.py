@@ -39,10 +39,8 @@ _KEY_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _HEX_MARKS = bytes(ord("h") if chr(byte) in "0123456789abcdef" else ord(" ") for byte in range(256))
 RANDOM_KIND = "random"
 KINDS = [*(shape[0] for shape in SHAPES), RANDOM_KIND]
-# Runs that the models judge: long, with letters and digits both.
-CANDIDATE = re.compile(
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
-)
+# Runs that the models judge.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 # Natural-log units for each character by which the random model must win.
 MARGIN = 0.35
 
@@ -50,6 +48,26 @@ _CLASSES = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _INDEX = np.zeros(128, np.int64)
 _INDEX[[ord(c) for c in _CLASSES]] = np.arange(1, len(_CLASSES) + 1)
 
+_LONG_WORDS = """
+acknowledgement administration characteristics communication comprehensive congratulations consideration
+correspondence counterproductive demonstration disproportionately environmental establishment experimentation
+extraordinary familiarization identification incomprehensible infrastructure institutionalized internationally
+misunderstanding nevertheless notwithstanding organizational photosynthesis rehabilitation representatives
+responsibilities straightforward telecommunications thoroughbreds transformation underwhelming whatsoever
+arbeitslosigkeit aufmerksamkeit auseinandersetzung berichterstattung beschwerdeverfahren betriebswirtschaft
+bundesverfassungsgericht durchschnittlich einverstanden entscheidungen freundschaftlich geschwindigkeit
+gesellschaftlich gesundheitswesen haftpflichtversicherung krankenversicherung landwirtschaftlich lebensmittel
+menschenrechte nachhaltigkeit rechtsanwalt selbstverständlich sicherheitsvorschrift staatsangehörigkeit
+unterscheidung verantwortlichkeit veröffentlichung wahrscheinlichkeit wissenschaftlich zusammenarbeit
+approvisionnement bouleversement chaleureusement constitutionnel développement enseignement extraordinairement
+fonctionnement gouvernementale heureusement immédiatement malheureusement malheureux merveilleux nombreux
+particulièrement professionnelle travaux
+quotidiennement renouvellement simultanément travailleuse vraisemblablement
+acontecimiento agradecimiento aproximadamente comportamiento constitucionalidad desafortunadamente
+descubrimiento electrodoméstico establecimiento funcionamiento independientemente investigaciones
+mantenimiento otorrinolaringólogo procedimientos quinceañera responsabilidades trabajadores
+""".split()
+
 
 class RandomStringModel:
     """Log-likelihood ratio per character of a random-string and an identifier Markov model."""
@@ -73,13 +91,15 @@ class RandomStringModel:
 
 
 def labelled_samples(count: int = 4000, seed: int = 11) -> tuple[list[str], list[str]]:
-    """Made-up training strings: keys drawn at random, and identifiers joined from words.
+    """Made-up training strings: keys drawn at random, and ordinary strings.
 
-    The identifiers cover the usual spellings (snake, kebab, camel and path
-    forms) with the numbers, versions and dates that identifiers carry.
+    Two thirds of the ordinary strings are identifiers joined from words, in the usual spellings (snake,
+    kebab, camel and path forms) with the numbers, versions and dates that identifiers
+    carry. The others are long words, long numbers and ruled lines.
     """
     draw = random.Random(seed)
     alphabets = [_CLASSES[:62], _CLASSES[:64], "0123456789abcdef", _CLASSES[26:62], _CLASSES[:26] + "0123456789"]
+    alphabets += [_CLASSES[:52], _CLASSES[:26], _CLASSES[26:52]]
     keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(16, 64))) for _ in range(count)]
     words = (
         "access account action article batch block build cache client code column config content count data date "
@@ -110,7 +130,13 @@ def labelled_samples(count: int = 4000, seed: int = 11) -> tuple[list[str], list
         parts = draw.choices(words, k=draw.randint(2, 6))
         parts.insert(draw.randint(1, len(parts)), draw.choice(numbers)())
         identifiers.append(draw.choice(spellings)(parts))
-    return keys, identifiers
+    long_words = [word for listed in _LONG_WORDS for word in re.findall("[a-z]{3,}", listed)]
+    others = [
+        *[lambda: draw.choice([str.lower, str.capitalize, str.upper])("".join(draw.choices(long_words, k=2)))] * 8,
+        lambda: "".join(draw.choices("0123456789", k=draw.randint(16, 24))),
+        lambda: draw.choice("+/_=-") * draw.randint(16, 80),
+    ]
+    return keys, identifiers + [draw.choice(others)() for _ in range(count // 2)]
 
 
 def find_spans(text: str, model: RandomStringModel) -> list[tuple[str, int, int]]:
