@@ -84,6 +84,16 @@ def test_vectors_link_as_by_brute_force(spark, monkeypatch):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_near_vectors_of_two_dimensions(spark):
+    draw, rows = np.random.default_rng(12), []
+    for i in range(0, 40, 2):
+        one = draw.standard_normal(16 if i % 4 else 24)
+        rows += [(i, one.tolist(), 1), (i + 1, (one + 0.01 * draw.standard_normal(len(one))).tolist(), 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = near_vectors.link_vectors(vectors).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in found] == [(1, i - i % 2) for i in range(40)]
+
+
 def test_lattice_points_are_nearest():
     """The chosen points belong to E8, and no neighbour of theirs is nearer."""
     points = np.random.default_rng(2).uniform(-3, 3, (200, 8))

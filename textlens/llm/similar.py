@@ -51,13 +51,14 @@ def leader_links(
             found: set[tuple[int, int]] = set()
             if not batch.num_rows:
                 continue
-            vectors = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype).reshape(batch.num_rows, -1)
+            # Vectors are of one length within a bucket, but not within a batch.
+            vectors = [np.frombuffer(value, dtype) for value in batch.column(2).to_pylist()]
             for bucket, item, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), vectors):
                 if bucket != current:
                     current, count = bucket, 0
                     # Connected leaders share a group number.
                     ids, groups = np.zeros(4, np.int64), np.zeros(4, np.int64)
-                    leaders = np.zeros((4, len(vector)), vectors.dtype)
+                    leaders = np.zeros((4, len(vector)), vector.dtype)
                 alike = likeness(vector, leaders[:count]) if count else np.zeros(0)
                 near = np.flatnonzero(alike >= link)
                 met, first = np.unique(groups[near], return_index=True)
