@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from textlens.llm import (
     bpe,
+    collocations,
     language,
+    license_scan,
     masked_lm,
     mixing,
     near_vectors,
@@ -21,6 +23,7 @@ from textlens.llm import (
     quality,
     secret_scan,
     shingle_join,
+    target_resampling,
     token_files,
 )
 
@@ -99,3 +102,29 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of near duplicates of each document."""
     return shingle_join.join_documents(read(spark, root, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The quarter of the documents that resembles the benchmark texts, drawn by importance."""
+    return target_resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def strong_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.mine_phrases(read(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document names or quotes, and how much of their wording it holds."""
+    found = license_scan.scan_licenses(read(spark, root, "documents"))
+    names = F.filter("passages", lambda passage: passage["named"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start"]).alias("first_word"),
+        F.array_max(names["start"]).alias("last_word"),
+        license_scan.labels_of(names).alias("base_labels"),
+        license_scan.labels_of(F.col("passages")).alias("labels"),
+        F.coalesce(F.array_max("passages.share"), F.lit(0.0)).alias("score"),
+    )
