@@ -16,6 +16,7 @@ corpus has more pieces and more rounds.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, repeat
 from typing import NamedTuple
@@ -27,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.stored import stored
-from textlens.llm.words import words
 from textlens.session import ship_package
 
 CLASSES, MEMBERS = 64, 64
@@ -41,6 +41,10 @@ OFFSETS = (-2, -1, 1, 2)
 # Words that one parallel piece learns from in a round, about.
 PIECE_WORDS = 1_000_000
 LEAST_ROUNDS = 3
+# Pieces whose weights one task averages, about.
+AVERAGED = 64
+# Distinct words that one task counts before it passes their counts on.
+COUNTED_WORDS = 2_000_000
 # Words of one learning step, and words scored at once.
 _STEP, _BATCH = 8192, 16384
 _CHUNK = 1 << 14
@@ -52,10 +56,9 @@ class WindowNetwork:
     def __init__(self, weights: np.ndarray | None = None):
         shapes = {
             "context": (len(OFFSETS), TOKENS, WIDTH),
-            "classes": (WIDTH, CLASSES),
-            "members": (CLASSES, WIDTH, MEMBERS),
-            "class_bias": (CLASSES,),
-            "member_bias": (CLASSES, MEMBERS),
+            # The last row adds to a choice whatever the context is.
+            "classes": (WIDTH + 1, CLASSES),
+            "members": (CLASSES, WIDTH + 1, MEMBERS),
         }
         size = sum(int(np.prod(shape)) for shape in shapes.values())
         self.weights = np.zeros(size, np.float32) if weights is None else weights.astype(np.float32)
@@ -74,8 +77,8 @@ class WindowNetwork:
         for part in (network.context, network.classes, network.members):
             part[:] = draw.standard_normal(part.shape) * 0.1
         shares = (counts + 1.0).reshape(CLASSES, MEMBERS)
-        network.class_bias[:] = np.log(shares.sum(axis=1) / shares.sum())
-        network.member_bias[:] = np.log(shares / shares.sum(axis=1, keepdims=True))
+        network.classes[-1] = np.log(shares.sum(axis=1) / shares.sum())
+        network.members[:, -1] = np.log(shares / shares.sum(axis=1, keepdims=True))
         return network
 
     def _step(self, name: str, at, slope: np.ndarray, rate: float) -> None:
@@ -85,43 +88,49 @@ class WindowNetwork:
         getattr(self, name)[at] -= rate * slope / np.sqrt(squares[at] + 1e-12)
 
     @staticmethod
-    def _softmax(scores: np.ndarray) -> np.ndarray:
-        scores -= scores.max(axis=1, keepdims=True)
+    def _against(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(how much likelier each column is than the chosen one, the sum of that) for each row; in place."""
+        scores -= scores[np.arange(len(chosen)), chosen][:, None]
+        np.minimum(scores, 80, out=scores)  # the greatest power that 32 bits hold, with room for the sum
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return scores
+        return scores, scores @ np.ones(scores.shape[1], np.float32)
 
     def _pass(self, ids: np.ndarray, places: np.ndarray, rate: float) -> np.ndarray:
         """Log probabilities of the tokens at ``places``; with a ``rate``, also learn from them."""
         around = [ids[places + offset] for offset in OFFSETS]
-        hidden = sum(self.context[i][tokens] for i, tokens in enumerate(around))
-        target, member = np.divmod(ids[places], MEMBERS)
-        chances = self._softmax(hidden @ self.classes + self.class_bias)
-        rows = np.arange(len(places))
-        logs = np.log(chances[rows, target] + 1e-30)
+        hidden = np.ones((len(places), WIDTH + 1), np.float32)
+        hidden[:, :-1] = sum(self.context[i].take(tokens, axis=0) for i, tokens in enumerate(around))
+        target = ids[places] // MEMBERS
+        member = ids[places] - target * MEMBERS
+        chances, total = self._against(hidden @ self.classes, target)
+        logs = -np.log(total)
         slope = np.zeros_like(hidden)
         if rate:
-            chances[rows, target] -= 1
+            chances /= total[:, None]
+            chances[np.arange(len(places)), target] -= 1
             slope += chances @ self.classes.T
             self._step("classes", ..., hidden.T @ chances / len(places), rate)
-            self._step("class_bias", ..., chances.mean(axis=0), rate)
-        order = np.argsort(target, kind="stable")
+        order = np.argsort(target.astype(np.uint16), kind="stable")
         bounds = np.searchsorted(target[order], np.arange(CLASSES + 1))
+        hidden, member = hidden.take(order, axis=0), member[order]
+        inner, slopes = np.zeros_like(logs), np.zeros_like(hidden)
         for one in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[one] : bounds[one + 1]]
-            chances = self._softmax(hidden[own] @ self.members[one] + self.member_bias[one])
-            mine = np.arange(len(own))
-            logs[own] += np.log(chances[mine, member[own]] + 1e-30)
+            own = slice(bounds[one], bounds[one + 1])
+            chances, total = self._against(hidden[own] @ self.members[one], member[own])
+            inner[own] = np.log(total)
             if rate:
-                chances[mine, member[own]] -= 1
-                slope[own] += chances @ self.members[one].T
+                chances /= total[:, None]
+                chances[np.arange(len(total)), member[own]] -= 1
+                slopes[own] = chances @ self.members[one].T
                 self._step("members", one, hidden[own].T @ chances / len(places), rate)
-                self._step("member_bias", one, chances.sum(axis=0) / len(places), rate)
+        logs[order] -= inner
         if rate:
+            slope[order] += slopes
+            columns = slope.T[:-1].astype(np.float64)
             for i, tokens in enumerate(around):
                 met = np.flatnonzero(np.bincount(tokens, minlength=TOKENS))
-                steps = np.stack([np.bincount(tokens, slope[:, j], TOKENS)[met] for j in range(WIDTH)], axis=1)
-                self._step("context", (i, met), steps / len(places), rate)
+                steps = np.stack([np.bincount(tokens, column, TOKENS)[met] for column in columns], axis=1)
+                self._step("context", (i, met), (steps / len(places)).astype(np.float32), rate)
         return logs
 
     def score(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -148,6 +157,9 @@ class Vocabulary:
         logs[:KNOWN_WORDS] = 0
         self._log_counts = logs
         # One more than the token's count leaves a share to words that were never counted.
+        self.counts = counts
+        # Rounds of training. A larger corpus has more of them.
+        self.rounds = LEAST_ROUNDS + int(np.log2(1 + counts.sum() / PIECE_WORDS))
         self._log_totals = np.where(np.arange(TOKENS) > KNOWN_WORDS, np.log(counts + 1), 0)
 
     def texts(self, texts: list[str | None]) -> Encoded:
@@ -182,60 +194,94 @@ def hashed_token(word: str) -> int:
     return KNOWN_WORDS + 1 + zlib.crc32(word.encode()) % (TOKENS - KNOWN_WORDS - 1)
 
 
-def _slices(batch: pa.RecordBatch, column: int, rows: int = 200) -> Iterator[tuple[pa.RecordBatch, list]]:
-    for at in range(0, batch.num_rows, rows):
-        part = batch.slice(at, rows)
-        yield part, part.column(column).to_pylist()
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
-def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray, DataFrame]:
-    """Count the corpus's words and train the network on all of its documents.
+def count_words(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of all texts, and the counts of the words that it doesn't list."""
+    ship_package(docs.sparkSession)
 
-    Returns the vocabulary, the network's weights and the counts of the words that the vocabulary doesn't list.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    counted = stored(docs.select(F.explode(words(F.col(text))).alias("word")).groupBy("word").count(), "word_counts")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for part in _slices(batches):
+            for words in part.column(0):
+                counts.update(words.as_py().split())
+            if len(counts) > COUNTED_WORDS:
+                yield from written(counts)
+                counts.clear()
+        yield from written(counts)
+
+    def written(counts: Counter[str]) -> Iterator[pa.RecordBatch]:
+        words, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+        for at in range(0, len(words), 1 << 16):
+            yield pa.RecordBatch.from_arrays([words.slice(at, 1 << 16), numbers.slice(at, 1 << 16)], ["word", "count"])
+
+    texts = docs.where(F.col(text).isNotNull()).select(text)
+    counted = texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counted = stored(counted, "word_counts")
     top = stored(counted.orderBy(F.desc("count"), "word").limit(LISTED_WORDS), "listed_words")
     listed = sorted(((row.word, row["count"]) for row in top.collect()), key=lambda pair: (-pair[1], pair[0]))
     counts = np.zeros(TOKENS)
-    for i, (word, count) in enumerate(listed):
-        counts[i + 1 if i < KNOWN_WORDS else hashed_token(word)] += count
+    for i, (word, number) in enumerate(listed):
+        counts[i + 1 if i < KNOWN_WORDS else hashed_token(word)] += number
     others = counted.join(F.broadcast(top.select("word")), "word", "left_anti")
     slots = others.groupBy((F.crc32("word") % (TOKENS - KNOWN_WORDS - 1)).alias("slot"))
     for row in slots.agg(F.sum("count").alias("total")).collect():  # one row for each shared token
         counts[KNOWN_WORDS + 1 + row.slot] += row.total
-    vocabulary = Vocabulary(listed, counts)
-    start = WindowNetwork.started(counts).weights
+    return Vocabulary(listed, counts), others
 
-    pieces = counts.sum() / PIECE_WORDS
-    rounds = LEAST_ROUNDS + int(np.log2(1 + pieces))
-    per_round = int(np.ceil(pieces / rounds))
-    if not per_round:
-        return vocabulary, start, others
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = TaskContext.get().partitionId()
-        for batch in batches:
-            for _, texts in _slices(batch, 0):
-                ids = vocabulary.texts(texts).ids
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids.astype(np.uint16).tobytes()], pa.binary()), pa.array([turn % rounds], pa.int32())],
-                    ["tokens", "round"],
-                )
-                turn += 1
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every text as tokens, dealt into the rounds of training, for ``fit`` and ``score``."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kind, rounds = docs.schema[key].dataType.simpleString(), vocabulary.rounds
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, part in enumerate(_slices(batches), TaskContext.get().partitionId()):
+            found = shared.value.texts(part.column(1).to_pylist())
+            ends = np.cumsum(found.lengths)
+            sums = np.concatenate([[0], np.cumsum(found.log_shares)])
+            # Each text keeps the padding behind it.
+            padded = np.cumsum(found.lengths + max(OFFSETS))[:-1]
+            tokens = [one.tobytes() for one in np.split(found.ids[max(OFFSETS) :].astype(np.uint16), padded)]
+            rare = pa.array(np.searchsorted(found.rare_at, [0, *ends]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column(0),
+                    pa.array(found.lengths),
+                    pa.array(sums[ends] - sums[ends - found.lengths]),
+                    pa.ListArray.from_arrays(rare, pa.array(found.rare, pa.string())),
+                    pa.array(tokens, pa.binary()),
+                    pa.array(np.full(part.num_rows, turn % rounds, np.int32)),
+                ],
+                ["key", "n_tokens", "log_share", "rare", "tokens", "round"],
+            )
+
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    columns = f"key {kind}, n_tokens long, log_share double, rare array<string>, tokens binary, round int"
+    return stored(named.mapInArrow(encode, columns), "encoded_texts", "round")
+
+
+def _joined(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Encoded texts as one array with padding between them, and the places of their words."""
+    ids = np.frombuffer(bytes(2 * max(OFFSETS)) + b"".join(tokens.to_pylist()), np.uint16).astype(np.int64)
+    return ids, np.flatnonzero(ids)
 
-    numbered = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
-    numbered = stored(numbered.mapInArrow(number, "tokens binary, round int"), "training_tokens", "round")
+
+def fit(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The weights of a network trained once on every encoded text."""
+    spark = encoded.sparkSession
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = WindowNetwork(shared.value.copy()), 0
-        for batch in batches:
-            for tokens in batch.column(0):
-                ids = np.frombuffer(tokens.as_py(), np.uint16).astype(np.int64)
-                places = np.flatnonzero(ids)
-                network.learn(ids, places)
-                seen += len(places)
+        for part in _slices(batches):
+            ids, places = _joined(part.column(0))
+            network.learn(ids, places)
+            seen += len(places)
         if seen:
             parts = [network.weights[at : at + _CHUNK] for at in range(0, len(network.weights), _CHUNK)]
             yield pa.RecordBatch.from_arrays(
@@ -250,7 +296,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray,
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list] = {}
         for batch in batches:
-            for part, seen, weights in zip(*(column.to_pylist() for column in batch.columns)):
+            for part, seen, weights in zip(*(batch.column(name).to_pylist() for name in ("part", "seen", "weights"))):
                 total = sums.setdefault(part, [0.0, 0.0])
                 total[0] += seen
                 total[1] = total[1] + seen * np.frombuffer(weights, np.float32).astype(np.float64)
@@ -264,60 +310,49 @@ def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray,
         )
 
     columns = "part int, seen double, weights binary"
-    weights = start
-    for turn in range(rounds):
+    weights = WindowNetwork.started(vocabulary.counts).weights
+    for turn in range(vocabulary.rounds):
         shared = spark.sparkContext.broadcast(weights)
-        # The pieces' weights stream past a running mean, so their number needs no memory.
-        trained = numbered.where(F.col("round") == turn).select("tokens").repartition(per_round).mapInArrow(learn, columns)
+        pieces = int(np.ceil(vocabulary.counts.sum() / PIECE_WORDS / vocabulary.rounds)) or 1
+        trained = encoded.where(F.col("round") == turn).select("tokens").repartition(pieces).mapInArrow(learn, columns)
+        # Pieces are averaged in a tree, so no task reads the weights of more than a few of them.
+        while pieces > AVERAGED:
+            pieces = -(-pieces // AVERAGED)
+            grouped = trained.withColumn("group", F.spark_partition_id() % pieces)
+            trained = grouped.repartition("part", "group").mapInArrow(average, columns)
         averaged = trained.repartition("part").mapInArrow(average, columns).collect()  # one set of weights
         if averaged:
             flat = b"".join(bytes(row.weights) for row in sorted(averaged, key=lambda row: row.part))
             weights = np.frombuffer(flat, np.float32)
-    return vocabulary, weights, others
+    return weights
 
 
-def score_texts(
-    docs: DataFrame, model: tuple[Vocabulary, np.ndarray, DataFrame], key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Score every whole text.
+def score(encoded: DataFrame, weights: np.ndarray, others: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Score every encoded text.
 
     Columns: key, n_tokens, log_prob (summed over the words, natural log) and
     mean_log_prob, which is null for texts without words and null texts.
     """
-    ship_package(docs.sparkSession)
-    *held, counted = model
-    shared = docs.sparkSession.sparkContext.broadcast(held)
-    kind = docs.schema[key].dataType.simpleString()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights = shared.value
-        network = WindowNetwork(weights)
-        for batch in batches:
-            for part, texts in _slices(batch, 1):
-                found = vocabulary.texts(texts)
-                logs = network.score(found.ids, found.places) + found.log_shares
-                sums = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
-                ends = np.cumsum(found.lengths)
-                totals = sums[ends] - sums[ends - found.lengths]
-                rare = np.searchsorted(found.rare_at, [0, *ends])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array(found.lengths),
-                        pa.array(totals),
-                        pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(found.rare, pa.string())),
-                    ],
-                    ["key", "n_tokens", "log_prob", "rare"],
-                )
-
-    scored = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        score, f"key {kind}, n_tokens long, log_prob double, rare array<string>"
-    )
+    kind = encoded.schema["key"].dataType.simpleString()
+    shared = encoded.sparkSession.sparkContext.broadcast(weights)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = WindowNetwork(shared.value)
+        for part in _slices(batches):
+            ids, places = _joined(part.column("tokens"))
+            lengths = part.column("n_tokens").to_numpy()
+            sums = np.concatenate([[0], np.cumsum(network.score(ids, places), dtype=np.float64)])
+            ends = np.cumsum(lengths)
+            totals = sums[ends] - sums[ends - lengths] + part.column("log_share").to_numpy()
+            columns = [part.column("key"), part.column("n_tokens"), pa.array(totals), part.column("rare")]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n_tokens", "log_prob", "rare"])
+
+    scored = encoded.drop("round").mapInArrow(predict, f"key {kind}, n_tokens long, log_prob double, rare array<string>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored_texts")
     # A count of one adds nothing, as for words that were never counted.
     added = (
         scored.select("row", F.explode("rare").alias("word"))
-        .join(counted.where("count > 1"), "word")
+        .join(others.where("count > 1"), "word")
         .groupBy("row")
         .agg(F.sum(F.log("count")).alias("added"))
     )
@@ -327,3 +362,25 @@ def score_texts(
         .withColumn("mean_log_prob", F.when(F.col("n_tokens") > 0, F.col("log_prob") / F.col("n_tokens")))
         .withColumnRenamed("key", key)
     )
+
+
+def train(docs: DataFrame, text: str = "text") -> tuple[Vocabulary, np.ndarray, DataFrame]:
+    """A model of all texts for ``score_texts``: vocabulary, weights, and counts of the words not listed."""
+    vocabulary, others = count_words(docs, text)
+    encoded = encode_texts(docs.select(F.lit(0).alias("key"), F.col(text).alias("text")), vocabulary, "key")
+    return vocabulary, fit(encoded, vocabulary), others
+
+
+def score_texts(
+    docs: DataFrame, model: tuple[Vocabulary, np.ndarray, DataFrame], key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Score every whole text under a trained model; see ``score`` for the columns."""
+    vocabulary, weights, others = model
+    return score(encode_texts(docs, vocabulary, key, text), weights, others, key)
+
+
+def score_corpus(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Train a model on all texts and score them with it; see ``score`` for the columns. Texts are encoded once."""
+    vocabulary, others = count_words(docs, text)
+    encoded = encode_texts(docs, vocabulary, key, text)
+    return score(encoded, fit(encoded, vocabulary), others, key)

@@ -85,8 +85,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Pseudo-likelihood of each document under a network trained on the corpus."""
-    docs = read(spark, root, "documents")
-    return masked_lm.score_texts(docs, masked_lm.train(docs))
+    return masked_lm.score_corpus(read(spark, root, "documents"))
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
