@@ -35,6 +35,8 @@ UNREAD = set(
     "script style head title noscript template iframe object svg math canvas audio video "
     "button select option textarea datalist".split()
 )
+# Elements that a slash at the end of their start tag closes. On others it means nothing.
+_FOREIGN = {"svg", "math"}
 # Elements that can stand in a head. Any other, and text, ends a head whose end tag is left out.
 _IN_HEAD = set("base head link meta noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -136,6 +138,8 @@ class PageTree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in _FOREIGN:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self._open) - 1, 0, -1):
