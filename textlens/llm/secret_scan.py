@@ -40,7 +40,8 @@ _HEX_MARKS = bytes(ord("h") if chr(byte) in "0123456789abcdef" else ord(" ") for
 RANDOM_KIND = "random"
 KINDS = [*(shape[0] for shape in SHAPES), RANDOM_KIND]
 # Runs that the models judge.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+LEAST_RANDOM = 16
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % LEAST_RANDOM)
 # Natural-log units for each character by which the random model must win.
 MARGIN = 0.35
 
@@ -152,10 +153,19 @@ def find_spans(text: str, model: RandomStringModel) -> list[tuple[str, int, int]
         matches = pattern.finditer(text) if possible[kind] else ()
         spans += [(kind, *match.span()) for match in matches if match.end(group) - match.start(group) >= least]
     taken = sorted((start, end) for _, start, end in spans)
+    at = 0
     for match in CANDIDATE.finditer(text):
-        start, end = match.span()
-        if not any(a < end and start < b for a, b in taken) and model.score(match[0]) > MARGIN:
-            spans.append((RANDOM_KIND, start, end))
+        start, stop = match.span()
+        # Of a run that touches known shapes, the parts between them are judged.
+        while start < stop:
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            end, after = stop, stop
+            if at < len(taken) and taken[at][0] < stop:
+                end, after = max(taken[at][0], start), taken[at][1]
+            if end - start >= LEAST_RANDOM and model.score(text[start:end]) > MARGIN:
+                spans.append((RANDOM_KIND, start, end))
+            start = after
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
