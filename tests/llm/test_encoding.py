@@ -3,6 +3,8 @@
 import hashlib
 import io
 import os
+import random
+import time
 import zlib
 
 import numpy as np
@@ -39,9 +41,31 @@ def docs(spark):
 
 
 def test_speculative_ids_equal_the_library(docs, vocabulary, expected):
-    rows = {row.doc_id: row for row in bpe.encode_texts(docs, vocabulary).collect()}
-    assert [list(rows[i].ids) for i in range(len(TEXTS))] == expected
-    assert [rows[i].decoded for i in range(len(TEXTS))] == [text or "" for text in TEXTS]
+    encoded = bpe.encode_texts(docs, vocabulary)
+    ids = {row.doc_id: list(row.ids) for row in encoded.collect()}
+    assert [ids[i] for i in range(len(TEXTS))] == expected
+    decoded = {row.doc_id: row.text for row in bpe.decode_ids(encoded, vocabulary).collect()}
+    assert [decoded[i] for i in range(len(TEXTS))] == [text or "" for text in TEXTS]
+
+
+def test_long_words(vocabulary):
+    """Words of random letters, made up for this test, as the library encodes them and in about linear time."""
+    encoder, library, draw = bpe.SpeculativeBpe(vocabulary), Tokenizer.from_str(vocabulary), random.Random(1)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "的一是在人"):
+        for size in (99, 101, 150, 5000):
+            word = "".join(draw.choices(letters, k=size))
+            assert encoder.merge(word.encode()) == library.encode(word, add_special_tokens=False).ids
+    started = time.process_time()
+    encoder.encode(["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))])
+    assert time.process_time() - started < 60
+
+
+def test_long_chunks_are_not_remembered(vocabulary):
+    encoder, draw = bpe.SpeculativeBpe(vocabulary), random.Random(2)
+    texts = ["".join(draw.choices("的一是在人有我他这中", k=3000)) for _ in range(20)]
+    first = [ids.tolist() for ids in encoder.encode(texts)]
+    assert not any(len(key) > 50 for key in [*encoder._marks, *(key[0] for key in encoder._chunks._known if key)])
+    assert [ids.tolist() for ids in encoder.encode(texts)] == first
 
 
 def test_digests(docs, vocabulary, expected):

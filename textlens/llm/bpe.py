@@ -14,6 +14,7 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.chunks import BYTE_LETTERS, ChunkEncoder
+from textlens.llm.chunks import BYTE_LETTERS, LONG_CHUNK, ChunkEncoder
 from textlens.session import ship_package
 
 # The word pattern of the byte-level vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct words that no space precedes, remembered by one Python worker before it starts afresh.
 REMEMBERED_MARKS = 50_000
+# Words of up to so many bytes are merged by looking at all pairs for each merge.
+SCANNED_BYTES = 100
+_GONE = -1
 _NEVER = 1 << 30
 _NO_MERGE = (_NEVER, 0)
 
@@ -82,6 +86,8 @@ class SpeculativeBpe:
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word by exact merging, lowest rank first, leftmost on ties."""
         ids = [self._byte_ids[byte] for byte in word]
+        if len(ids) > SCANNED_BYTES:
+            return self._merge_long(ids)
         find = self._merges.get
         ranks = [find(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) is not _NO_MERGE:
@@ -94,6 +100,26 @@ class SpeculativeBpe:
                 ranks[i] = find((ids[i], ids[i + 1]), _NO_MERGE)
         return ids
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same for a long word: a heap finds the next merge, and merged neighbours are linked."""
+        find, end = self._merges.get, len(ids)
+        left, right = list(range(-1, end - 1)), list(range(1, end + 1))
+        heap = [(*found, i, ids[i], ids[i + 1]) for i in range(end - 1) if (found := find((ids[i], ids[i + 1])))]
+        heapify(heap)
+        while heap:
+            _, merged, i, one, other = heappop(heap)
+            j = right[i]
+            # Either token may have been merged since the pair was noted.
+            if ids[i] != one or j == end or ids[j] != other:
+                continue
+            ids[i], ids[j], right[i] = merged, _GONE, right[j]
+            if right[i] < end:
+                left[right[i]] = i
+            for a, b in ((left[i], i), (i, right[i])):
+                if a >= 0 and b < end and (found := find((ids[a], ids[b]))):
+                    heappush(heap, (*found, a, ids[a], ids[b]))
+        return [i for i in ids if i != _GONE]
+
     def propose(self, word: bytes) -> list[int]:
         """The ids of one word by taking the longest entry each time."""
         find, lengths, at, size, ids = self._entries.get, self._lengths, 0, len(word), []
@@ -158,7 +184,7 @@ class SpeculativeBpe:
         new = [word for word, ids in known.items() if ids is None]
         for word, ids in zip(new, self.encode_words(new)):
             known[word] = array("I", ids).tobytes()
-            if word[0] != " ":
+            if word[0] != " " and len(word) <= LONG_CHUNK:
                 marks[word] = known[word]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
@@ -190,20 +216,35 @@ def _encoder(tokenizer_json: str) -> SpeculativeBpe:
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode and decode every whole text.
+    """Encode every whole text.
 
-    Columns: key, ids (array of int), decoded (string). Null texts count as
-    empty and give no ids. Repeated rows give repeated results.
+    Columns: key, ids (array of int). Null texts count as empty and give no ids.
+    Repeated rows give repeated results.
     """
-    return _over_texts(
-        docs,
-        tokenizer_json,
-        key,
-        text,
-        "ids array<int>, decoded string",
-        lambda ids, decoded: (ids.astype(np.int32), decoded),
-        [pa.list_(pa.int32()), pa.string()],
-    )
+
+    def listed(bpe: SpeculativeBpe, ids: np.ndarray) -> tuple[np.ndarray]:
+        return (ids.astype(np.int32),)
+
+    return _over_texts(docs, tokenizer_json, key, text, "ids array<int>", listed, [pa.list_(pa.int32())])
+
+
+def decode_ids(encoded: DataFrame, tokenizer_json: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """The texts of encoded documents; null ids give a null text. Columns: key, text."""
+    spark = encoded.sparkSession
+    ship_package(spark)
+    vocabulary = spark.sparkContext.broadcast(tokenizer_json)
+    kind = encoded.schema[key].dataType.simpleString()
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _encoder(vocabulary.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = [None if row is None else bpe.decode(row) for row in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["key", "text"])
+
+    named = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
+    return named.mapInArrow(decode, f"key {kind}, text string").withColumnRenamed("key", key)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,9 +254,10 @@ def round_trip_digests(docs: DataFrame, tokenizer_json: str, key: str = "doc_id"
     decoded_sha256 (of the decoded text). Null texts count as empty.
     """
 
-    def digest(ids: np.ndarray, decoded: str) -> tuple[int, str, str]:
-        listed = ",".join(map(str, ids.tolist())).encode()
-        return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+    def digest(bpe: SpeculativeBpe, ids: np.ndarray) -> tuple[int, str, str]:
+        ids = ids.tolist()
+        listed, decoded = ",".join(map(str, ids)), bpe.decode(ids)
+        return len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
     return _over_texts(
         docs,
@@ -239,7 +281,7 @@ def _over_texts(docs, tokenizer_json, key, text, columns, result, types) -> Data
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 encoded = bpe.encode([value or "" for value in part.column(1).to_pylist()])
-                rows = [result(ids, bpe.decode(ids.tolist())) for ids in encoded]
+                rows = [result(bpe, ids) for ids in encoded]
                 made = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *made], ["key", *(c.split(" ")[0] for c in columns.split(", "))]

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable
 
 # Distinct chunks remembered by one Python worker before it starts afresh.
 REMEMBERED_CHUNKS = 1_000_000
+# Longer chunks, such as whole texts in scripts without spaces, are forgotten after their batch.
+LONG_CHUNK = 50
 
 # The letters by which byte-level vocabularies write bytes: visible Latin-1
 # characters stand for themselves, the others follow in order from U+0100 on.
@@ -32,6 +34,7 @@ class ChunkEncoder:
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]):
         self._encode_chunks = encode_chunks
         self._known: dict[str | tuple[str], bytes | None] = {}
+        self._long: list[str | tuple[str]] = []
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > REMEMBERED_CHUNKS:
@@ -44,6 +47,9 @@ class ChunkEncoder:
             if None in ids:
                 ids = self._encode_uneven(text)
             encoded.append(b"".join(ids))
+        for key in self._long:
+            del self._known[key]
+        self._long.clear()
         return encoded
 
     def recall(self, chunk: str) -> bytes | None:
@@ -65,6 +71,8 @@ class ChunkEncoder:
         even = []
         for key in keys:
             chunk = key[0] if isinstance(key, tuple) else key
+            if len(chunk) > LONG_CHUNK:
+                self._long.append(key)
             if key == ("",) or chunk and not chunk[0].isspace() and not chunk[-1].isspace():
                 even.append(key)
             else:
