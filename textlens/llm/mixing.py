@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.bounded import is_small
 from textlens.llm.stored import stored
 from textlens.llm.words import words
 
@@ -22,6 +23,8 @@ MOST_EPOCHS = 2
 SEED = 17
 # Slices of the seeded order that are summed before any document is compared.
 SLICES = 4096
+# Tasks that share one source when there are too many sources for a broadcast.
+SOURCE_SLICES = 64
 
 
 def fill_targets(
@@ -121,13 +124,21 @@ def plan_mix(
 
 
 def count_copies(docs: DataFrame, plan: DataFrame, source: str = "source") -> DataFrame:
-    """Add the columns of the plan and ``copies``, how often the mix takes a document."""
+    """Add the columns of the plan and ``copies``, how often the mix takes a document.
+
+    ``docs`` needs the column ``place``. A plan of usual size goes to every task, so no
+    document moves. Documents of more sources than that meet their plan by source and
+    slice, so none of the sources gathers in one task.
+    """
+    plan = stored(plan.withColumnRenamed("source", "_source"), "mix_plan")
+    same = F.col(source).eqNullSafe(F.col("_source"))
+    if is_small(plan):
+        joined = docs.join(F.broadcast(plan), same)
+    else:
+        spread = plan.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_SLICES - 1))))
+        joined = docs.join(spread, same & (F.pmod("place", F.lit(SOURCE_SLICES)) == F.col("_slice"))).drop("_slice")
     extra = F.coalesce((F.col("place") <= F.col("last_place")).cast("long"), F.lit(0))
-    return (
-        docs.join(plan.withColumnRenamed("source", "_source"), F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("copies", F.col("whole") + extra)
-        .drop("_source")
-    )
+    return joined.withColumn("copies", F.col("whole") + extra).drop("_source")
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
