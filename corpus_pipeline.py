@@ -15,29 +15,46 @@ from textlens.llm.stored import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    judged = quality.judge_quality(docs, queries.trusted_documents(spark, sf_dir))
-    return judged.where("quality.kept").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    Null and empty texts don't pass. Repeated rows stand or fall together, and all columns stay as they are.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    judged = quality.judge_quality(rows, queries.trusted_documents(spark, sf_dir))
+    return judged.where("quality.kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id."""
-    repeated = shingle_join.join_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near duplicates, the one with the smallest id.
+
+    A row given twice comes out once. Ids are expected to be unique: documents that share
+    one stay or go together. Documents without words or id have no duplicates and stay.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    classes = stored(
+        shingle_join.join_documents(rows)
+        .where("doc_id is not null")
+        .groupBy("doc_id")
+        .agg(F.min("component_id").alias("kept_id"), F.count("*").alias("n")),
+        "corpus/classes",
+    )
+    single = rows.join(classes.where("kept_id <> doc_id or n > 1").select("doc_id"), "doc_id", "left_anti")
+    again = rows.join(classes.where("kept_id = doc_id and n > 1").select("doc_id"), "doc_id", "left_semi")
+    return single.unionByName(again.dropDuplicates(["doc_id", "text"])).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their secrets replaced by the secrets' kinds."""
+    """The documents with their secrets replaced by the secrets' kinds; null texts stay null."""
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the mix of sources takes them."""
+    """The documents as often as the mix of sources takes them; a null source counts as one of its own."""
     return mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, one row for each time the mix takes it; null and empty texts have none."""
     return bpe.encode_texts(docs, queries.read_vocabulary()).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
 
 
