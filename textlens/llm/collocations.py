@@ -26,7 +26,7 @@ from textlens.session import ship_package
 
 LONGEST = 3
 # Words of one shard, about; a longer text makes a longer shard.
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 21
 # Bits of the map of frequent phrases: 16 for each, but 64 MB in all at most. With more phrases
 # than that, the map lets more rare ones pass, which the sums then drop.
 PHRASE_BITS, MOST_BITS = 16, 1 << 29
@@ -233,6 +233,6 @@ def mine_phrases(
     weakest = weakest.join(held.groupBy("lang", "phrase").agg(F.max("longer").alias("longer")), ["lang", "phrase"], "left")
     strong = weakest.where(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True)))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = strong.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    ranked = strong.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
     total = counts.where("length = 1 and phrase = ''").select("lang", "n")
-    return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(total, "lang").select("lang", F.col("place").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
