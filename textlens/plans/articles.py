@@ -339,15 +339,22 @@ def _stored_sentiment(corpus: ArticleCorpus) -> DataFrame:
     return doc.join(models, "article_id")
 
 
-def build_reports(corpus: ArticleCorpus, sentiment_parts: DataFrame | None = None) -> DataFrame:
-    """The six analyses of every cleaned article, merged into one report row."""
+def build_reports(
+    corpus: ArticleCorpus, sentiment_parts: DataFrame | None = None, mentions: DataFrame | None = None
+) -> DataFrame:
+    """The six analyses of every cleaned article, merged into one report row.
+
+    Tone and kept entity mentions come from the stored model output unless they are given.
+    """
+    if mentions is None:
+        mentions = entities.filter_mentions(corpus.table("entity_spans"))
     scored = summary.score_sentences(corpus.sentences, corpus.content, corpus.tf)
     return reports.assemble_reports(
         corpus.clean,
         keywords.top_keywords(corpus.tf),
         summary.article_summary(corpus.clean, scored),
         sentiment_parts if sentiment_parts is not None else _stored_sentiment(corpus),
-        entities.group_entities(corpus.clean, entities.filter_mentions(corpus.table("entity_spans"))),
+        entities.group_entities(corpus.clean, mentions),
         readability.readability_scores(corpus.clean, corpus.sentences),
         summary.top_snippets(summary.snippet_candidates(corpus.sentences)),
     )
@@ -366,6 +373,12 @@ def report_failures(spark: SparkSession, root: str) -> DataFrame:
     return validated.select("article_id", "failures", "passed")
 
 
+def validation_failure_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every failed check of the reports with the value that failed."""
+    built = build_reports(_staged_corpus(spark, root, "validation_failure_log"))
+    return reports.failure_log(reports.validate_reports(built))
+
+
 def report_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     corpus = _staged_corpus(spark, root, "report_quality_summary")
     validated = reports.validate_reports(build_reports(corpus))
@@ -396,14 +409,39 @@ def write_outcomes(spark: SparkSession, validated: DataFrame, target: str, blank
     return spark.read.parquet(write_stage(outcomes, target, "outcomes"))
 
 
+def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """What the latest finished run of ``gate_reports`` left below ``out``, one row per article.
+
+    Columns: article_id, outcome, the report's fields and failures. Blank articles have nothing but their outcome.
+    """
+    latest, _ = versions(spark, out, GATE_DONE)
+    if latest is None:
+        raise FileNotFoundError(f"no finished reports at {out}")
+    outcomes = spark.read.parquet(f"{latest}/outcomes").select("article_id", "outcome")
+    fields = ["article_id", *reports.REPORT_FIELDS]
+    passed = spark.read.schema(reports.REPORT_SCHEMA).json(f"{latest}/reports").select(fields)
+    failed = spark.read.parquet(f"{latest}/quarantine").select(*fields, "failures")
+    none = F.array().cast(failed.schema["failures"].dataType)
+    found = passed.withColumn("failures", none).unionByName(failed)
+    return outcomes.join(found, "article_id", "left").select("article_id", "outcome", *fields[1:], "failures")
+
+
 def gate_reports(
-    spark: SparkSession, validated: DataFrame, out: str, strict: bool = False, blank: DataFrame | None = None
+    spark: SparkSession,
+    validated: DataFrame,
+    out: str,
+    strict: bool = False,
+    blank: DataFrame | None = None,
+    abort_on_blank: bool = False,
 ) -> DataFrame:
     """Write reports (see ``write_outcomes``) as a new version below ``out``.
 
     The latest version that holds ``GATE_DONE`` is in force, so a rerun replaces earlier output. In
-    strict mode any failure aborts before anything is written below ``out``.
+    strict mode any failure, and with ``abort_on_blank`` any article without text, aborts
+    before anything is written below ``out``.
     """
+    if abort_on_blank and blank is not None and not blank.isEmpty():
+        raise RuntimeError("articles without text; nothing written")
     scratch = run_dir(spark, "validated_reports")
     try:
         stored = spark.read.parquet(write_stage(validated, scratch, "validated"))
@@ -424,20 +462,23 @@ def quality_gate(spark: SparkSession, root: str, strict: bool = False, out: str
         remove_run_dir(spark, scratch)
 
 
-def article_report_run(spark: SparkSession, root: str, strict: bool = False, out: str | None = None) -> DataFrame:
+def article_report_run(
+    spark: SparkSession, root: str, strict: bool = False, out: str | None = None, abort_on_blank: bool = False
+) -> DataFrame:
     """The whole daily job over the delivered articles.
 
     Keeps the current version of each article, quarantines those without
     text, stores the cleaned stage, runs the six analyses from it, merges
     and validates the reports, writes passing ones as JSON and quarantines
     the rest, all below ``out`` (by default a new folder). Returns one outcome
-    row per article, blank ones included.
+    row per article, blank ones included. See ``gate_reports`` for ``strict`` and ``abort_on_blank``.
     """
     scratch = run_dir(spark, "report_stages")
     try:
         staged = ArticleCorpus(spark, root).staged(scratch)
         validated = reports.validate_reports(build_reports(staged))
-        return gate_reports(spark, validated, out or run_dir(spark, "article_report_run"), strict, staged.blank)
+        out = out or run_dir(spark, "article_report_run")
+        return gate_reports(spark, validated, out, strict, staged.blank, abort_on_blank)
     finally:
         remove_run_dir(spark, scratch)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens import models
-from textlens.operators import answers, chat, chunking, embeddings, vectors
+from textlens.operators import answers, chat, chunking, embeddings, index_refresh, skills, vectors
 from textlens.session import run_dir
 from textlens.sources import resumes
 from textlens.sources.stages import versions, write_stage
@@ -46,6 +46,11 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return resumes.extract_pages(_matched_files(spark, root))[0]
 
 
+def resume_top_skills(spark: SparkSession, root: str) -> DataFrame:
+    """The five listed skills that each resume mentions most."""
+    return skills.top_skills(_pages(spark, root))
+
+
 def _chunks(spark: SparkSession, root: str) -> DataFrame:
     return chunking.chunk_pages(_pages(spark, root))
 
@@ -193,6 +198,24 @@ def resume_index_build(spark: SparkSession, root: str) -> DataFrame:
     return vectors.build_index(spark, embedded, f"{out}/index", dim=embeddings.HASH_DIM)
 
 
+def refresh_resume_index(spark: SparkSession, root: str, factory=None, out: str | None = None) -> DataFrame:
+    """Bring the stored resume index up to date, embedding only new and changed files.
+
+    With ``out``, the index is the latest finished version there, and the refreshed one is written as the
+    next; without a version there (or without ``out``), it starts from the stored chunk vectors.
+    ``factory`` supplies the embedding model, by default the hashed word counts. Returns the chunks
+    of the refreshed index with the action that each of them saw, ``kept`` or ``rebuilt``.
+    """
+    out = out or run_dir(spark, "refresh_resume_index")
+    latest, target = versions(spark, out)
+    if latest:
+        index = spark.read.parquet(latest)
+    else:
+        index = _stored_index(spark, root).join(read_table(spark, root, "chunk_texts"), "chunk_id")
+    index_refresh.refresh_index(_matched_files(spark, root), index, factory).write.parquet(target)
+    return spark.read.parquet(target).select("file_id", "page", "chunk_pos", "text", "action")
+
+
 def resume_question_answering(spark: SparkSession, root: str, factory=None, rewriter=None, out: str | None = None) -> DataFrame:
     """Answer every pending question against the resume index and append the answers to the conversations.
 

@@ -16,6 +16,8 @@ which every per-article step downstream reuses without another shuffle.
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,38 +186,46 @@ def split_blank(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-def read_article_files(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
-    """Read a drop folder of article files, each file whole, as article rows.
+def empty_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``path, modificationTime`` of the zero-byte files below a folder, which Spark's readers leave out.
 
-    Files are expected at ``<publisher>/<hex article id>.txt``; the id and
-    publisher come from the path and ``arrived_at`` is the file's
-    modification time. ``written_at`` and ``lang`` are unknown and null. A
-    missing folder raises Spark's PATH_NOT_FOUND error. Zero-byte files yield
-    no row, invalid UTF-8 is replaced rather than raised, and CRLF is kept.
+    The driver goes through the same listing as for a read and keeps only these files.
     """
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True)
-        .text(path)
-        .select(
-            F.col("value").alias("body"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-        )
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed, found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True), []
+    while listed.hasNext():
+        file = listed.next()
+        if not file.getLen() and fnmatchcase(file.getPath().getName(), glob):
+            found.append((file.getPath().toString(), file.getModificationTime()))
+    return spark.createDataFrame(found, "path string, ms long").select(
+        "path", F.timestamp_millis("ms").alias("modificationTime")
     )
-    return articles_from_files(raw)
 
 
-def articles_from_files(raw: DataFrame) -> DataFrame:
-    """Turn (body, file_path, arrived_at) rows into article rows (see ``read_article_files``)."""
-    name = F.regexp_extract("file_path", r"([^/]+)\.[^./]*$", 1)
-    return raw.select(
-        F.conv(name, 16, 10).cast("bigint").alias("article_id"),
-        "file_path",
-        "body",
-        F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1).alias("publisher"),
+def read_article_files(spark: SparkSession, path: str, glob: str = "*.txt", id_base: int = 10) -> DataFrame:
+    """Read a drop folder of article files and its subfolders, each file whole, as article rows.
+
+    A file named by a number (in ``id_base``) has that number as its id, and any other a hash of its
+    path. The publisher is the name of its folder and ``arrived_at`` its modification time;
+    ``written_at`` and ``lang`` are unknown and null. A missing folder raises Spark's
+    PATH_NOT_FOUND error. Zero-byte files have an empty body, invalid UTF-8
+    is replaced rather than raised, and line ends stay as they are.
+    """
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    )
+    empty = empty_files(spark, path, glob).withColumn("content", F.lit(b""))
+    files = files.select(empty.columns).unionByName(empty)
+    name = F.regexp_extract("path", r"([^/]+)\.[^./]*$", 1)
+    digits = r"^\d{1,18}$" if id_base == 10 else r"^[0-9A-Fa-f]{1,15}$"
+    return files.select(
+        F.when(name.rlike(digits), F.conv(name, id_base, 10).cast("bigint"))
+        .otherwise(F.xxhash64("path"))
+        .alias("article_id"),
+        F.col("path").alias("file_path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("publisher"),
         F.lit(None).cast("string").alias("lang"),
         F.lit(None).cast("timestamp").alias("written_at"),
-        F.col("arrived_at").cast("timestamp").alias("arrived_at"),
+        F.col("modificationTime").alias("arrived_at"),
     )
