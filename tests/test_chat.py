@@ -58,3 +58,14 @@ def test_chat_model_sees_recent_messages(spark):
     assert {(row.question, row.standalone) for row in got} == {
         ("m0", "m0"), ("m2", "m0|m1"), ("m4", "m1|m2|m3"), ("alone", "alone"),
     }
+
+
+def test_a_message_after_an_answer_keeps_both(spark):
+    sent = dt.datetime(2026, 1, 1)
+    turns = [(1, 0, "user", "Who sails?", sent), (1, 1, "user", "And where?", sent), (1, 1, "user", "And where?", sent)]
+    turns = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, sent_at timestamp")
+    answers = spark.createDataFrame([(1, 0, "Ann.", sent)], "conv_id long, answers_turn long, text string, sent_at timestamp")
+    talk = chat.with_answers(turns, answers)
+    assert [row.text for row in talk.orderBy("turn").collect()] == ["Who sails?", "Ann.", "And where?"]
+    last = chat.chat_history(talk).orderBy("turn").collect()[-1]
+    assert last.history == ["Who sails?", "Ann."]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from textlens.operators import chat
 from textlens.operators.ordered import scan_in_order
 
 
@@ -36,17 +37,27 @@ def _by_window(df):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7, 40])
-@pytest.mark.parametrize("batch_rows", [10_000, 3])
-def test_scan_matches_windows(spark, partitions, batch_rows):
+def test_scan_matches_windows(spark, partitions):
     df = spark.createDataFrame(_rows(), "k long, t long, role string, text string")
     want = sorted(tuple(r) for r in _by_window(df).collect())
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    got = scan_in_order(
+        df.withColumn("is_user", F.col("role") == "user"), "k", ["t"],
+        lead=("text", "t"), lag=("role",), carry=("is_user", "text", "pu"), partitions=partitions,
+    )
+    rows = sorted(tuple(r) for r in got.select("k", "t", "next_text", "next_t", "prev_role", "pu", "pu_found").collect())
+    assert rows == want
+
+
+def test_latency_over_a_repeated_hour(spark):
+    """01:30 comes twice on the night when New York sets its clocks back."""
+    turns = spark.createDataFrame(
+        [(1, 0, "user", "When?", 1793511000), (1, 1, "assistant", "Now.", 1793514600)],
+        "conv_id long, turn long, role string, text string, at long",
+    ).withColumn("sent_at", F.timestamp_seconds("at"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = scan_in_order(
-            df.withColumn("is_user", F.col("role") == "user"), "k", ["t"],
-            lead=("text", "t"), lag=("role",), carry=("is_user", "text", "pu"), partitions=partitions,
-        )
-        rows = sorted(tuple(r) for r in got.select("k", "t", "next_text", "next_t", "prev_role", "pu", "pu_found").collect())
+        row = chat.answered_pairs(turns).selectExpr("latency_s", "unix_seconds(sent_at) at").first()
+        assert (row.latency_s, row["at"]) == (3600.0, 1793511000)
     finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert rows == want
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -31,8 +31,23 @@ def distinct_turns(turns: DataFrame) -> DataFrame:
     return turns.dropDuplicates(["conv_id", "turn"])
 
 
-def _by_turn() -> Window:
-    return Window.partitionBy("conv_id").orderBy("turn")
+def with_answers(turns: DataFrame, answers: DataFrame) -> DataFrame:
+    """Distinct messages, and between them the answers given outside the chat, each right after its question.
+
+    ``answers`` has ``conv_id, answers_turn, text``. Messages get even turn numbers, twice their own, and
+    answers odd ones, so a message that arrives after an answer never takes its place.
+    """
+    columns = ["conv_id", "turn", "role", "text", "sent_at"]
+    return (
+        distinct_turns(turns)
+        .select(columns)
+        .withColumn("turn", 2 * F.col("turn"))
+        .unionByName(
+            answers.select(
+                "conv_id", (2 * F.col("answers_turn") + 1).alias("turn"), F.lit("assistant").alias("role"), "text", "sent_at"
+            )
+        )
+    )
 
 
 def histories(turns: DataFrame) -> DataFrame:

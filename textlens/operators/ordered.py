@@ -1,159 +1,18 @@
 """Neighbour values in key order that survive a hot key.
 
-A window ``PARTITION BY key ORDER BY ...`` sends every row of one key to one
-task, so a key holding a third of all rows becomes a third of the job in a
-single task. ``scan_in_order`` computes the same per-key neighbour values
-without that:
-
-1. the rows are range-partitioned on (key, order), so a hot key is cut
-   across many balanced partitions, and each partition is sorted;
-2. one pass per partition (Arrow batches, in order) fills the values whose
-   neighbours lie in the same partition, flags the few rows whose
-   neighbour lies in another partition, and emits a first-row and a
-   last-row record per partition;
-3. those records (two per partition, bounded by the partition count, not by
-   the data) resolve each boundary through a small window, and only the
-   flagged rows are joined with the answer.
-
-The per-partition output is checkpointed to the shared checkpoint folder
-before it is read again, so the partition ids stay consistent and the
-lineage is cut.
-
-Supported values, all within equal ``key`` and in ``order`` (which must be
-unique within a key):
-- ``lead``: ``next_<c>`` = column ``c`` of the next row;
-- ``lag``: ``prev_<c>`` = column ``c`` of the previous row;
-- ``carry``: (flag column, value column, name): ``name`` = the value of the
-  latest earlier row whose flag is true, and ``name_found`` whether there
-  is one (so a null value is told apart from no row).
+A window over one key sends all of its rows to one task. Here the rows are first
+range-partitioned by key and order, so a hot key is cut into many blocks, and the
+windows run over (key, block). Only keys cut into several blocks need values from
+another block. There are at most two such blocks in each partition, so
+they are broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
-
-from textlens.session import ship_package, work_dir
-
-ROW, FIRST, LAST = 0, 1, 2
-
 
-def _out_schema(schema: StructType, lead, lag, carry) -> StructType:
-    fields = list(schema.fields)
-    by_name = {f.name: f for f in schema.fields}
-    for c in lead:
-        fields.append(StructField(f"next_{c}", by_name[c].dataType, True))
-    for c in lag:
-        fields.append(StructField(f"prev_{c}", by_name[c].dataType, True))
-    if carry:
-        _, value, name = carry
-        fields.append(StructField(name, by_name[value].dataType, True))
-        fields.append(StructField(f"{name}_found", BooleanType(), True))
-    fields += [
-        StructField("_pid", IntegerType(), False),
-        StructField("_kind", IntegerType(), False),
-        StructField("_need_next", BooleanType(), False),
-        StructField("_need_prev", BooleanType(), False),
-        StructField("_need_carry", BooleanType(), False),
-    ]
-    return StructType(fields)
-
-
-def _partition_pass(key: str, columns: list[str], lead, lag, carry):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        first_row = None
-        last_row = None
-        pending = None  # last row of the previous batch, waiting for its next row
-        carry_key, carry_found, carry_value = None, False, None
-        seen_key, open_first_key = False, True
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            b = batch.reset_index(drop=True)
-            n = len(b)
-            keys = b[key]
-            same_prev = keys.eq(keys.shift(1))
-            if last_row is not None:
-                same_prev.iloc[0] = last_row[key] == keys.iloc[0]
-            else:
-                same_prev.iloc[0] = False
-            out = b.copy()
-            for c in lag:
-                prev = b[c].astype(object).shift(1)
-                if last_row is not None:
-                    prev.iloc[0] = last_row[c]
-                out[f"prev_{c}"] = prev.where(same_prev, None)
-            need_prev = pd.Series(False, index=b.index)
-            if first_row is None and lag:
-                need_prev.iloc[0] = True
-            need_carry = pd.Series(False, index=b.index)
-            if carry:
-                flag, value, name = carry
-                vals, found = [], []
-                flags = b[flag].fillna(False).astype(bool).to_numpy()
-                for i in range(n):
-                    k = keys.iloc[i]
-                    if k != carry_key:
-                        # A new key inside the partition starts with nothing
-                        # earlier, except the partition's first key, which
-                        # may continue from earlier partitions.
-                        carry_key, carry_found, carry_value = k, False, None
-                        open_first_key = not seen_key
-                    seen_key = True
-                    vals.append(carry_value)
-                    found.append(carry_found)
-                    need_carry.iloc[i] = open_first_key and not carry_found
-                    if flags[i]:
-                        carry_found, carry_value, open_first_key = True, b[value].iloc[i], False
-                out[name] = pd.Series(vals, index=b.index, dtype=object)
-                out[f"{name}_found"] = found
-            nxt = {c: b[c].astype(object).shift(-1) for c in lead}
-            same_next = keys.eq(keys.shift(-1))
-            for c in lead:
-                out[f"next_{c}"] = nxt[c].where(same_next, None)
-            out["_pid"] = pid
-            out["_kind"] = ROW
-            out["_need_next"] = False
-            out["_need_prev"] = need_prev
-            out["_need_carry"] = need_carry
-            if pending is not None:
-                if pending[key].iloc[0] == keys.iloc[0]:
-                    for c in lead:
-                        pending[f"next_{c}"] = pd.Series([b[c].iloc[0]], dtype=object).to_numpy()
-                yield pending
-            if first_row is None:
-                first_row = b.iloc[0]
-            last_row = b.iloc[n - 1]
-            pending = out.iloc[n - 1 :].copy()
-            if n > 1:
-                yield out.iloc[: n - 1]
-        if pending is None:
-            return
-        pending["_need_next"] = bool(lead)
-        yield pending
-        edges = []
-        for kind, row in ((FIRST, first_row), (LAST, last_row)):
-            rec = {c: row[c] for c in columns}
-            for c in lead:
-                rec[f"next_{c}"] = None
-            for c in lag:
-                rec[f"prev_{c}"] = None
-            if carry:
-                _, _, name = carry
-                rec[name] = carry_value if kind == LAST else None
-                rec[f"{name}_found"] = carry_found if kind == LAST else False
-            rec.update(_pid=pid, _kind=kind, _need_next=False, _need_prev=False, _need_carry=False)
-            edges.append(rec)
-        yield pd.DataFrame(edges)
-
-    return run
+from textlens.session import work_dir
 
 
 def scan_in_order(
@@ -165,59 +24,48 @@ def scan_in_order(
     carry: tuple[str, str, str] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``rows`` plus the requested neighbour columns (see the module text)."""
+    """``rows`` plus values of their neighbours of the same ``key``, by ``order``, which must be unique within it.
+
+    ``lead`` adds ``next_<c>``, column ``c`` of the next row, and ``lag`` adds ``prev_<c>``, that of the
+    row before. ``carry`` (flag, value, name) adds ``name``, the value of the latest earlier row whose
+    flag is true, and ``name_found``, which tells a null value from no such row. Keys must not be null.
+    """
     spark = rows.sparkSession
-    ship_package(spark)
-    work_dir(spark)  # the checkpoint below needs the shared folder registered
+    work_dir(spark)  # the checkpoint needs the shared folder registered
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = rows.columns
-    schema = _out_schema(rows.schema, lead, lag, carry)
-    scanned = (
-        rows.repartitionByRange(parts, key, *order)
-        .sortWithinPartitions(key, *order)
-        .mapInPandas(_partition_pass(key, columns, lead, lag, carry), schema)
-        .checkpoint(eager=True)
+    # Written once, since another run could cut the blocks elsewhere.
+    blocks = rows.repartitionByRange(parts, key, *order).withColumn("_block", F.spark_partition_id()).checkpoint()
+    flag, value, name = carry or (None, None, None)
+    place = F.struct(*order)
+    ahead, behind = F.struct(*lead, F.lit(1).alias("_")), F.struct(*lag, F.lit(1).alias("_"))
+    flagged = F.when(F.col(flag), F.struct(F.col(value).alias("v"))) if carry else F.lit(None).cast("struct<v:int>")
+
+    ends = blocks.groupBy(key, "_block").agg(
+        F.min_by(ahead, place).alias("first"),
+        F.max_by(behind, place).alias("last"),
+        F.max_by(flagged, F.when(flagged.isNotNull(), place)).alias("flagged"),
     )
-    edges = scanned.filter(F.col("_kind") != ROW)
-    everything = Window.orderBy("_pid", "_kind")
-    after = everything.rowsBetween(1, Window.unboundedFollowing)
-    before = everything.rowsBetween(Window.unboundedPreceding, -1)
-    is_first, is_last = F.col("_kind") == FIRST, F.col("_kind") == LAST
-    resolved = edges.select(
-        "_pid",
-        "_kind",
-        F.first(F.when(is_first, F.struct(key, *lead)), ignorenulls=True).over(after).alias("_next"),
-        F.last(F.when(is_last, F.struct(key, *lag)), ignorenulls=True).over(before).alias("_prev"),
-        *(
-            [
-                F.last(
-                    F.when(is_last & F.col(f"{carry[2]}_found"), F.struct(F.col(key), F.col(carry[2]).alias("v"))),
-                    ignorenulls=True,
-                ).over(before).alias("_carry")
-            ]
-            if carry
-            else []
-        ),
+    of_key = Window.partitionBy(key).orderBy("_block")
+    outside = ends.select(
+        key,
+        "_block",
+        F.lead("first").over(of_key).alias("_after"),
+        F.lag("last").over(of_key).alias("_before"),
+        F.last("flagged", ignorenulls=True).over(of_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    ).where("_after is not null or _before is not null")
+
+    in_block = Window.partitionBy(key, "_block").orderBy(*order)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    near = (
+        blocks.join(F.broadcast(outside), [key, "_block"], "left")
+        .withColumn("_after", F.coalesce(F.lead(ahead).over(in_block), "_after"))
+        .withColumn("_before", F.coalesce(F.lag(behind).over(in_block), "_before"))
+        .withColumn("_carried", F.coalesce(F.last(flagged, ignorenulls=True).over(earlier), "_carried"))
+    )
+    found = [F.col("_carried.v").alias(name), F.col("_carried").isNotNull().alias(f"{name}_found")] if carry else []
+    return near.select(
+        *rows.columns,
+        *(F.col("_after")[c].alias(f"next_{c}") for c in lead),
+        *(F.col("_before")[c].alias(f"prev_{c}") for c in lag),
+        *found,
     )
-    at_last = resolved.filter(is_last).select("_pid", "_next")
-    at_first = resolved.filter(is_first).select("_pid", "_prev", *(["_carry"] if carry else []))
-
-    body = scanned.filter(F.col("_kind") == ROW)
-    flagged = F.col("_need_next") | F.col("_need_prev") | F.col("_need_carry")
-    plain = body.filter(~flagged)
-    fixed = body.filter(flagged).join(at_last, "_pid", "left").join(at_first, "_pid", "left")
-    same_next = F.col("_need_next") & (F.col("_next")[key] == F.col(key))
-    same_prev = F.col("_need_prev") & (F.col("_prev")[key] == F.col(key))
-    repl = {}
-    for c in lead:
-        repl[f"next_{c}"] = F.when(same_next, F.col("_next")[c]).otherwise(F.col(f"next_{c}"))
-    for c in lag:
-        repl[f"prev_{c}"] = F.when(same_prev, F.col("_prev")[c]).otherwise(F.col(f"prev_{c}"))
-    if carry:
-        name = carry[2]
-        same_carry = F.coalesce(F.col("_need_carry") & (F.col("_carry")[key] == F.col(key)), F.lit(False))
-        repl[name] = F.when(same_carry, F.col("_carry")["v"]).otherwise(F.col(name))
-        repl[f"{name}_found"] = same_carry | F.col(f"{name}_found")
-    fixed = fixed.withColumns(repl)
-    keep = [f.name for f in schema.fields if not f.name.startswith("_")]
-    return plain.select(*keep).unionByName(fixed.select(*keep))

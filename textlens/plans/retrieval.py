@@ -9,14 +9,14 @@ space and are searched only against each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens import models
 from textlens.operators import answers, chat, chunking, embeddings, index_refresh, skills, vectors
 from textlens.session import run_dir
 from textlens.sources import resumes
-from textlens.sources.stages import versions, write_stage
+from textlens.sources.stages import finished_versions, versions, write_stage
 from textlens.sources.tables import read_table
 
 
@@ -225,20 +225,26 @@ def resume_question_answering(spark: SparkSession, root: str, factory=None, rewr
     (``factory``) the hits become prompts and the model answers them; by default
     the offline answerer picks the best sentence of the retrieved chunks.
 
-    Each answer becomes an assistant turn after the last turn of its conversation, in a
-    table below ``out`` (by default a new folder). Turns appended by earlier runs count as
-    part of the conversations, and the questions they answer aren't answered again. Returns the turns of this run.
+    Answers are added to a table below ``out`` (by default a new folder), each under the turn of its question.
+    Those of earlier runs count as part of the conversations (see ``chat.with_answers``), and the
+    questions they answer aren't answered again. Returns the answers of this run: ``conv_id, answers_turn,
+    role, text, sent_at``.
     """
     out = out or run_dir(spark, "resume_question_answering")
-    finished, target = versions(spark, out)
+    earlier, target = finished_versions(spark, out), versions(spark, out)[1]
     index = resume_index_build(spark, root)
     turns = read_table(spark, root, "chat_turns")
     pending = chat.unanswered_questions(turns).select("conv_id", "turn")
-    if finished:
-        appended = spark.read.parquet(out)
-        pending = pending.join(appended.select("conv_id", F.col("answers_turn").alias("turn")), ["conv_id", "turn"], "left_anti")
-        turns = turns.unionByName(appended.select(turns.columns))
-    condensed = chat.model_condensed_questions(turns, rewriter) if rewriter else chat.condense_questions(turns)
+    if earlier:
+        appended = spark.read.parquet(*earlier)
+    else:
+        appended = spark.createDataFrame([], "conv_id long, answers_turn long, text string, sent_at timestamp")
+    done = appended.select("conv_id", F.col("answers_turn").alias("turn"))
+    pending = pending.join(done, ["conv_id", "turn"], "left_anti")
+    talk = chat.with_answers(turns, appended)
+    condensed = chat.model_condensed_questions(talk, rewriter) if rewriter else chat.condense_questions(talk)
+    # Questions stand at even turns of the talk.
+    condensed = condensed.withColumn("turn", F.shiftright("turn", 1))
     questions = condensed.join(pending, ["conv_id", "turn"], "left_semi").select(
         F.xxhash64("conv_id", "turn").alias("question_id"), "conv_id", "turn",
         F.coalesce("standalone", "question").alias("question"),
@@ -254,16 +260,11 @@ def resume_question_answering(spark: SparkSession, root: str, factory=None, rewr
     else:
         replies = answers.answers_from_hits(asked, hits, index.select("chunk_id", "text"))
     answered = replies.join(questions.select("question_id", "conv_id", "turn"), "question_id")
-    last = turns.groupBy("conv_id").agg(F.max("turn").alias("last_turn"))
-    order = Window.partitionBy("conv_id").orderBy("turn")
-    new_turns = answered.join(last, "conv_id").select(
+    answered.select(
         "conv_id",
-        (F.col("last_turn") + F.row_number().over(order)).alias("turn"),
+        F.col("turn").alias("answers_turn"),
         F.lit("assistant").alias("role"),
         F.col("answer").alias("text"),
         F.current_timestamp().alias("sent_at"),
-        F.current_timestamp().alias("received_at"),
-        F.col("turn").alias("answers_turn"),
-    )
-    new_turns.write.parquet(target)
+    ).write.parquet(target)
     return spark.read.parquet(target)
