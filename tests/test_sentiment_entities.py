@@ -95,3 +95,22 @@ def test_gazetteer_finds_names_inside_and_across_others(spark):
         "&": (1, 19),
         "Port Valdoria Rail": (1, 0),
     }
+
+
+def test_names_that_overlap_themselves(spark):
+    names = spark.createDataFrame([("New New", "GPE"), ("- -", "ORG"), ("Go", "ORG")], "entity_name string, label string")
+    articles = spark.createDataFrame([(1, "😀 New New New, Go Gone aGo - - -")], "article_id long, clean_text string")
+    found = {r.entity_name: (r.occurrences, r.first_char) for r in entities.gazetteer_mentions(articles, names).collect()}
+    assert found == {"New New": (2, 2), "- -": (2, 27), "Go": (1, 15)}
+
+
+def test_names_with_a_common_first_word_stay_apart(spark):
+    """Ten thousand names that start with "The" meet only the articles that have their other word."""
+    names = [(f"The Ship{i}", "PRODUCT") for i in range(10_000)] + [("The", "ORG"), ("The of", "ORG")]
+    texts = [(i, f"The harbour and the boats of The Ship{i} and The of. The end, {chr(0x1F600)} The Ship{i}") for i in range(50)]
+    gazetteer = spark.createDataFrame(names, "entity_name string, label string")
+    articles = spark.createDataFrame(texts, "article_id long, clean_text string")
+    assert entities.name_candidates(articles, gazetteer).count() == 150
+    rows = {(row.article_id, row.entity_name): row[3:] for row in entities.gazetteer_mentions(articles, gazetteer).collect()}
+    assert len(rows) == 150
+    assert rows[7, "The Ship7"] == (2, texts[7][1].index("The Ship")) and rows[7, "The"] == (5, 0)

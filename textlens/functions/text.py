@@ -41,6 +41,11 @@ def word_count(col: Column) -> Column:
     return F.regexp_count(col, F.lit(NON_WS + "+"))
 
 
+def literal_pattern(text: Column) -> Column:
+    """A regular expression that matches ``text`` as it is."""
+    return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
 def normalize_line_breaks(col: Column) -> Column:
     """Turn every line break of ``LINE_BREAK`` into a single LF."""
     return F.regexp_replace(col, LINE_BREAK, "\n")

@@ -1,11 +1,11 @@
 """A document tone classifier learned from human labels with Spark ML.
 
 Training label per article: the human tone with most labels (case
-ignored); ties are left out. Features come from the cleaned text only: the
-rates of positive and negative polarity words per word, their balance, and
-the mean lexicon confidence per label. The model is a multinomial logistic
-regression; training and scoring are distributed Spark ML jobs, and the
-fitted pipeline is stored so scoring can rerun without training.
+ignored); ties are left out. Features come from the cleaned text alone: its content
+words, hashed, weighed by how few of the training articles use them, and scaled to unit
+length. The model is a multinomial logistic regression; training and scoring are
+distributed Spark ML jobs, and the fitted pipeline is stored so scoring can rerun
+without training.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators import sentiment
+from textlens.operators.tokens import is_stop_word, token_array
 
-FEATURES = ("pos_rate", "neg_rate", "balance", "positive", "neutral", "negative")
+HASHED_WORDS = 1 << 12
 TONES = ("Positive", "Neutral", "Negative")
 
 
@@ -33,32 +33,10 @@ class TrainedTone:
     holdout_size: int
 
 
-def tone_features(articles: DataFrame, sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``article_id`` plus the feature columns, one row per row of ``articles``.
-
-    Sentences are tokenized once, and one aggregation of the per-sentence
-    counts gives both the polarity-word rates and the lexicon tone means.
-    """
-    counts = sentiment.lexicon_sentence_counts(sentences, lexicon)
-    rows = sentiment.tones_from_counts(counts, keep=("w", "p", "n"))
-    per_article = rows.groupBy("article_id").agg(
-        F.sum("w").alias("w"),
-        F.sum("p").alias("p"),
-        F.sum("n").alias("n"),
-        *[sentiment.label_mean(label) for label in sentiment.LABELS],
-    )
-    return (
-        articles.select("article_id")
-        .join(per_article, "article_id", "left")
-        .fillna(0)
-        .select(
-            "article_id",
-            (F.col("p") / (F.col("w") + 1)).alias("pos_rate"),
-            (F.col("n") / (F.col("w") + 1)).alias("neg_rate"),
-            ((F.col("p") - F.col("n")) / (F.col("p") + F.col("n") + 1)).alias("balance"),
-            *sentiment.LABELS,
-        )
-    )
+def tone_features(articles: DataFrame) -> DataFrame:
+    """``article_id, words``: the content words of every cleaned text in order."""
+    words = F.filter(token_array(F.col("clean_text")), lambda word: ~is_stop_word(word))
+    return articles.select("article_id", words.alias("words"))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -80,8 +58,10 @@ def train_tone(features: DataFrame, labels: DataFrame, holdout_mod: int = 5) ->
     pipeline = Pipeline(
         stages=[
             indexer,
-            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=0.01, maxIter=200),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            LogisticRegression(family="multinomial", regParam=0.1, maxIter=100),
         ]
     )
     model = pipeline.fit(train)

@@ -112,14 +112,12 @@ def lexicon_sentence_counts(sentences: DataFrame, lexicon: DataFrame) -> DataFra
     )
 
 
-def tones_from_counts(counts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Label by the sign of p - n; score = 0.5 + 0.5 * |p - n| / (p + n + 1).
-    Columns named in ``keep`` are carried along."""
+def tones_from_counts(counts: DataFrame) -> DataFrame:
+    """Label by the sign of p - n; score = 0.5 + 0.5 * |p - n| / (p + n + 1)."""
     p, n = F.col("p"), F.col("n")
     return counts.select(
         "article_id",
         "sent_pos",
-        *keep,
         F.when(p > n, "positive").when(n > p, "negative").otherwise("neutral").alias("label"),
         (F.lit(0.5) + F.lit(0.5) * F.abs(p - n) / (p + n + F.lit(1))).alias("score"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlens.functions.text import strip_ws
+from textlens.functions.text import literal_pattern, strip_ws
 
 TOP_SKILLS = 5
 # The lines that start with a dash right below a line that reads "skills:". Possessive
@@ -25,8 +25,7 @@ def listed_skills(text: Column) -> Column:
 
 def count_mentions(text: Column, phrase: Column) -> Column:
     """How often ``text`` has ``phrase`` with no letter or digit at either end, from the left without overlap."""
-    quoted = F.concat(F.lit(r"\Q"), F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    whole = F.concat(F.lit(f"(?<!{_LETTER_OR_DIGIT})"), quoted, F.lit(f"(?!{_LETTER_OR_DIGIT})"))
+    whole = F.concat(F.lit(f"(?<!{_LETTER_OR_DIGIT})"), literal_pattern(phrase), F.lit(f"(?!{_LETTER_OR_DIGIT})"))
     return F.regexp_count(text, whole)
 
 

@@ -280,8 +280,10 @@ def group_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gazetteer_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Known names in every cleaned article. The texts are read more than once, so they are cleaned into a stage."""
     corpus = ArticleCorpus(spark, root)
-    return entities.gazetteer_mentions(corpus.clean, corpus.table("known_entities"))
+    clean = spark.read.parquet(write_stage(corpus.clean, run_dir(spark, "gazetteer_mentions"), "clean_articles"))
+    return entities.gazetteer_mentions(clean, corpus.table("known_entities"))
 
 
 def entity_tone_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -520,9 +522,8 @@ def train_tone_classifier(spark: SparkSession, root: str) -> DataFrame:
     from textlens.operators import classifier
 
     corpus = ArticleCorpus(spark, root)
-    features = classifier.tone_features(corpus.clean, corpus.sentences, corpus.table("sentiment_lexicon"))
     out = run_dir(spark, "train_tone_classifier")
-    features = spark.read.parquet(write_stage(features, out, "features"))
+    features = classifier.tone_features(spark.read.parquet(write_stage(corpus.clean, out, "clean_articles")))
     trained = classifier.train_tone(features, corpus.table("tone_labels"))
     trained.model.write().overwrite().save(f"{out}/model")
     metrics = {
