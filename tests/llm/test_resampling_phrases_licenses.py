@@ -97,6 +97,7 @@ def plain_phrases(texts, languages, least):
 @pytest.mark.parametrize("shard_words", [50, 1 << 22])
 def test_phrases_equal_a_plain_version(docs, texts, monkeypatch, shard_words):
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(collocations, "BLOCK_PLACES", shard_words // 2)
     languages = [["en", "en", "en", "de", "und"][i % 5] for i in range(len(texts))]
     rows = [tuple(row) for row in collocations.mine_phrases(docs, least=4).collect()]
     assert sorted(rows) == sorted(plain_phrases(texts, languages, 4))

@@ -26,7 +26,9 @@ from textlens.session import ship_package
 
 LONGEST = 3
 # Words of one shard, about; a longer text makes a longer shard.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
+# Places of an index that are looked at together.
+BLOCK_PLACES = 1 << 18
 # Bits of the map of frequent phrases: 16 for each, but 64 MB in all at most. With more phrases
 # than that, the map lets more rare ones pass, which the sums then drop.
 PHRASE_BITS, MOST_BITS = 16, 1 << 29
@@ -101,48 +103,61 @@ class ShardIndex:
         self._sizes = np.bincount(self._before, minlength=len(self._words))
         self._starts = np.cumsum(self._sizes) - self._sizes
 
-    def _extend(self, transform: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
-        """Every word next to each interval: (interval, word, how often, how many smaller words are next to it)."""
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        keys = np.sort(owner * len(self._words) + transform[_ranges(starts, sizes)])
-        first = np.flatnonzero(np.diff(keys, prepend=-1))
-        interval, word = np.divmod(keys[first], len(self._words))
-        return interval, word, np.diff(first, append=len(keys)), first - (np.cumsum(sizes) - sizes)[interval]
+    def _extend(self, transform: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every word next to each interval, in blocks of intervals.
 
-    def phrases(self, length: int, frequent: PhraseMap | None) -> tuple[pa.Array, np.ndarray]:
-        """Phrases of ``length`` words whose parts are all frequent, and their counts.
+        Gives (interval, word, how often it is there, how many smaller words are next to the interval).
+        """
+        ends = np.cumsum(sizes)
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, BLOCK_PLACES)))
+        for low, high in zip(cuts, [*cuts[1:], len(sizes)]):
+            own = sizes[low:high]
+            owner = np.repeat(np.arange(low, high), own)
+            keys = np.sort(owner * len(self._words) + transform[_ranges(starts[low:high], own)])
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            interval, word = np.divmod(keys[first], len(self._words))
+            before = (ends - sizes)[interval] - (ends - sizes)[low]
+            yield interval, word, np.diff(first, append=len(keys)), first - before
+
+    def phrases(self, length: int, frequent: PhraseMap | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Phrases of ``length`` words whose parts are all frequent, and their counts, in blocks.
 
         The empty phrase comes with the single words, as often as there are words.
         """
         if length == 1:
-            return pa.array(["", *self._words[1:]]), np.append(self._sizes[1:].sum(), self._sizes[1:])
+            yield pa.array(["", *self._words[1:]]), np.append(self._sizes[1:].sum(), self._sizes[1:])
+            return
+        words = pa.array(self._words)
         spelled = [word.encode() for word in self._words]
         begun = crc32(b" ", crc32(self._lang.encode()))
         checksums = [crc32(word, begun) for word in spelled]
         able = frequent.has(iter(checksums), len(spelled))
         able[0] = False
-        last = np.flatnonzero(able)
+        ends = np.flatnonzero(able)
+        begun = [crc32(b" ", checksum) for checksum in checksums]
+        grown = []
         # To the left: the words before each frequent word.
-        owner, first, sizes, smaller = self._extend(self._before, self._starts[last], self._sizes[last])
-        kept = able[first]
-        first, last, sizes, smaller = first[kept], last[owner[kept]], sizes[kept], smaller[kept]
-        words = pa.array(self._words)
-        if length == 2:
-            return pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(last)), " "), sizes
+        for owner, first, sizes, smaller in self._extend(self._before, self._starts[ends], self._sizes[ends]):
+            kept = able[first]
+            first, last, sizes, smaller = first[kept], ends[owner[kept]], sizes[kept], smaller[kept]
+            if length == 2:
+                yield pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(last)), " "), sizes
+                continue
+            seconds = map(spelled.__getitem__, last.tolist())
+            kept = frequent.has(map(crc32, seconds, map(begun.__getitem__, first.tolist())), len(first))
+            grown.append(np.stack([first, last, sizes, smaller])[:, kept])
+        if not grown:
+            return
 
         # To the right: the words after each frequent pair. The pairs that end in a word lie
         # within its interval of the reversed text, in the order of their first words.
-        begun = [crc32(b" ", checksum) for checksum in checksums]
-        ends = map(spelled.__getitem__, last.tolist())
-        kept = frequent.has(map(crc32, ends, map(begun.__getitem__, first.tolist())), len(first))
-        first, last, sizes, smaller = first[kept], last[kept], sizes[kept], smaller[kept]
+        first, last, sizes, smaller = np.concatenate(grown, axis=1)
         pairs = np.sort(first * len(spelled) + last)
-        owner, third, counts, _ = self._extend(self._after, self._starts[last] + smaller, sizes)
-        wanted = last[owner] * len(spelled) + third
-        at = np.minimum(np.searchsorted(pairs, wanted), max(len(pairs) - 1, 0))
-        kept = pairs[at] == wanted if len(pairs) else np.zeros(0, bool)
-        parts = [words.take(pa.array(part[kept])) for part in (first[owner], last[owner], third)]
-        return pc.binary_join_element_wise(*parts, " "), counts[kept]
+        for owner, third, counts, _ in self._extend(self._after, self._starts[last] + smaller, sizes):
+            wanted = last[owner] * len(spelled) + third
+            kept = pairs[np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)] == wanted
+            parts = [words.take(pa.array(part[kept])) for part in (first[owner], last[owner], third)]
+            yield pc.binary_join_element_wise(*parts, " "), counts[kept]
 
 
 def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -165,7 +180,9 @@ def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
             yield pa.RecordBatch.from_pylist([dict(zip(names, (lang, *texts.index())))], schema)
 
     schema = pa.schema([("lang", pa.string()), ("words", pa.string()), ("before", pa.binary()), ("after", pa.binary())])
-    named = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    named = docs.select(
+        F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")
+    )
     return stored(named.mapInArrow(build, "lang string, words string, before binary, after binary"), "phrase_indexes")
 
 
@@ -183,11 +200,11 @@ def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
             for batch in batches:
                 for row in range(batch.num_rows):
                     lang, *index = (column[row].as_py() for column in batch.columns)
-                    phrases, counts = ShardIndex(lang, *index).phrases(length, shared.value)
-                    for at in range(0, len(phrases), 1 << 16):
-                        part = phrases.slice(at, 1 << 16)
-                        made = [pa.repeat(lang, len(part)), part, pa.array(counts[at : at + len(part)], pa.int64())]
-                        yield pa.RecordBatch.from_arrays(made, ["lang", "phrase", "n"])
+                    for phrases, counts in ShardIndex(lang, *index).phrases(length, shared.value):
+                        for at in range(0, len(phrases), 1 << 15):
+                            part = phrases.slice(at, 1 << 15)
+                            made = [pa.repeat(lang, len(part)), part, pa.array(counts[at : at + len(part)], pa.int64())]
+                            yield pa.RecordBatch.from_arrays(made, ["lang", "phrase", "n"])
 
         counted = shards.mapInArrow(enumerate_, "lang string, phrase string, n long").groupBy("lang", "phrase")
         grown = counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("length", F.lit(length))
