@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.stored import stored
@@ -186,6 +187,18 @@ def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
     return stored(named.mapInArrow(build, "lang string, words string, before binary, after binary"), "phrase_indexes")
 
 
+@contextmanager
+def _single_rows(spark: SparkSession) -> Iterator[None]:
+    """While this is open, Python gets one row at a time instead of thousands. Indexes are large rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
     """All phrases of up to three words that occur ``least`` times in their language: lang, phrase, length, n.
 
@@ -208,7 +221,8 @@ def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
 
         counted = shards.mapInArrow(enumerate_, "lang string, phrase string, n long").groupBy("lang", "phrase")
         grown = counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("length", F.lit(length))
-        grown = stored(grown, "frequent_phrases")
+        with _single_rows(spark):
+            grown = stored(grown, "frequent_phrases")
         found = grown if found is None else found.unionByName(grown)
     return found
 
