@@ -106,7 +106,7 @@ def test_phrases_equal_a_plain_version(docs, texts, monkeypatch, shard_words):
 
 def test_a_full_phrase_map_loses_nothing(docs, monkeypatch):
     expected = sorted(collocations.mine_phrases(docs, least=4).collect())
-    monkeypatch.setattr(collocations.PhraseMap, "has", lambda self, checksums, size: np.ones(size, bool))
+    monkeypatch.setattr(collocations.PhraseMap, "has", lambda self, hashes: np.ones(len(hashes), bool))
     assert sorted(collocations.mine_phrases(docs, least=4).collect()) == expected
     assert collocations.mine_phrases(docs.where("text is null")).count() == 0
     assert collocations.mine_phrases(docs.where("false")).count() == 0

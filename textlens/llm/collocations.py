@@ -70,19 +70,25 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _follow(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word each."""
+    mixed = (phrases ^ words) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 class PhraseMap:
-    """Tells frequent phrases by one bit each; some rare ones look frequent."""
+    """Tells frequent phrases by one bit for their hash; some rare ones look frequent."""
 
     def __init__(self, bits: np.ndarray):
         self._bits = bits
 
     @classmethod
-    def of(cls, phrases: DataFrame) -> PhraseMap:
+    def of(cls, hashes: DataFrame) -> PhraseMap:
         size = 1 << 15
-        while size < min(PHRASE_BITS * phrases.count(), MOST_BITS):
+        while size < min(PHRASE_BITS * hashes.count(), MOST_BITS):
             size *= 2
-        place = F.crc32(F.concat_ws(" ", "lang", "phrase")) % size + 1
-        pieces = phrases.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(
+        place = F.pmod("hash", F.lit(size)) + 1
+        pieces = hashes.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
         )
         bits = np.zeros((size >> 15, 1 << 12), np.uint8)
@@ -90,8 +96,8 @@ class PhraseMap:
             bits[row.piece - 1] = np.frombuffer(row.bits, np.uint8)
         return cls(bits.ravel())
 
-    def has(self, checksums: Iterator[int], size: int) -> np.ndarray:
-        place = np.fromiter(checksums, np.int64, size) % (8 * len(self._bits))
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        place = (hashes % np.uint64(8 * len(self._bits))).astype(np.int64)
         return self._bits[place >> 3] >> (place & 7) & 1 == 1
 
 
@@ -99,7 +105,11 @@ class ShardIndex:
     """The phrases of one shard and language as intervals of its index."""
 
     def __init__(self, lang: str, words: str, before: bytes, after: bytes):
-        self._lang, self._words = lang, words.split(" ")
+        self._words = words.split(" ")
+        spelled = [word.encode() for word in self._words]
+        halves = np.array([[crc32(word), crc32(word[::-1])] for word in spelled], np.uint64)
+        self._hashes = halves[:, 0] << np.uint64(32) | halves[:, 1]
+        self._start = np.uint64(crc32(lang.encode()))
         self._before, self._after = np.frombuffer(before, np.int32), np.frombuffer(after, np.int32)
         self._sizes = np.bincount(self._before, minlength=len(self._words))
         self._starts = np.cumsum(self._sizes) - self._sizes
@@ -120,45 +130,44 @@ class ShardIndex:
             before = (ends - sizes)[interval] - (ends - sizes)[low]
             yield interval, word, np.diff(first, append=len(keys)), first - before
 
-    def phrases(self, length: int, frequent: PhraseMap | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """Phrases of ``length`` words whose parts are all frequent, and their counts, in blocks.
+    def phrases(self, length: int, frequent: list[PhraseMap]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Phrases of ``length`` words whose shorter parts look frequent: (words in columns, hashes, counts), in blocks.
 
-        The empty phrase comes with the single words, as often as there are words.
+        ``frequent`` has a map for each shorter length.
         """
+        single = _follow(self._start, self._hashes)
         if length == 1:
-            yield pa.array(["", *self._words[1:]]), np.append(self._sizes[1:].sum(), self._sizes[1:])
+            yield np.arange(1, len(single))[None], single[1:], self._sizes[1:]
             return
-        words = pa.array(self._words)
-        spelled = [word.encode() for word in self._words]
-        begun = crc32(b" ", crc32(self._lang.encode()))
-        checksums = [crc32(word, begun) for word in spelled]
-        able = frequent.has(iter(checksums), len(spelled))
+        able = frequent[0].has(single)
         able[0] = False
-        ends = np.flatnonzero(able)
-        begun = [crc32(b" ", checksum) for checksum in checksums]
-        grown = []
+        ends, grown = np.flatnonzero(able), []
         # To the left: the words before each frequent word.
         for owner, first, sizes, smaller in self._extend(self._before, self._starts[ends], self._sizes[ends]):
             kept = able[first]
             first, last, sizes, smaller = first[kept], ends[owner[kept]], sizes[kept], smaller[kept]
+            hashes = _follow(single[first], self._hashes[last])
             if length == 2:
-                yield pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(last)), " "), sizes
-                continue
-            seconds = map(spelled.__getitem__, last.tolist())
-            kept = frequent.has(map(crc32, seconds, map(begun.__getitem__, first.tolist())), len(first))
-            grown.append(np.stack([first, last, sizes, smaller])[:, kept])
+                yield np.stack([first, last]), hashes, sizes
+            else:
+                grown.append(np.stack([first, last, sizes, smaller])[:, frequent[1].has(hashes)])
         if not grown:
             return
 
         # To the right: the words after each frequent pair. The pairs that end in a word lie
         # within its interval of the reversed text, in the order of their first words.
         first, last, sizes, smaller = np.concatenate(grown, axis=1)
-        pairs = np.sort(first * len(spelled) + last)
+        pairs = np.sort(first * len(single) + last)
         for owner, third, counts, _ in self._extend(self._after, self._starts[last] + smaller, sizes):
-            wanted = last[owner] * len(spelled) + third
+            wanted = last[owner] * len(single) + third
             kept = pairs[np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)] == wanted
-            parts = [words.take(pa.array(part[kept])) for part in (first[owner], last[owner], third)]
-            yield pc.binary_join_element_wise(*parts, " "), counts[kept]
+            one, two, three = first[owner[kept]], last[owner[kept]], third[kept]
+            hashes = _follow(_follow(single[one], self._hashes[two]), self._hashes[three])
+            yield np.stack([one, two, three]), hashes, counts[kept]
+
+    def spell(self, columns: np.ndarray) -> pa.Array:
+        words = pa.array(self._words)
+        return pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in columns), " ")
 
 
 def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -202,31 +211,66 @@ def _single_rows(spark: SparkSession) -> Iterator[None]:
 def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
     """All phrases of up to three words that occur ``least`` times in their language: lang, phrase, length, n.
 
-    The empty phrase counts a language's words.
+    The empty phrase counts a language's words. For each length, hashes are summed first. Only phrases
+    whose hash is frequent are then spelled out and summed exactly, so most phrases travel as one number.
     """
     spark = shards.sparkSession
+    maps: list[PhraseMap] = []
     found = None
     for length in range(1, LONGEST + 1):
-        shared = spark.sparkContext.broadcast(found and PhraseMap.of(found))
-
-        def enumerate_(batches: Iterator[pa.RecordBatch], length=length, shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    lang, *index = (column[row].as_py() for column in batch.columns)
-                    for phrases, counts in ShardIndex(lang, *index).phrases(length, shared.value):
-                        for at in range(0, len(phrases), 1 << 15):
-                            part = phrases.slice(at, 1 << 15)
-                            made = [pa.repeat(lang, len(part)), part, pa.array(counts[at : at + len(part)], pa.int64())]
-                            yield pa.RecordBatch.from_arrays(made, ["lang", "phrase", "n"])
-
-        counted = shards.mapInArrow(enumerate_, "lang string, phrase string, n long").groupBy("lang", "phrase")
-        grown = counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("length", F.lit(length))
+        hashed = shards.mapInArrow(_hashed_counts(spark, length, maps), "hash long, n long").groupBy("hash")
+        with _single_rows(spark):
+            hashes = stored(hashed.agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "phrase_hashes")
+        maps.append(PhraseMap.of(hashes))
+        spelled = shards.mapInArrow(_spelled_counts(spark, length, maps), "lang string, phrase string, n long")
+        counted = spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         with _single_rows(spark):
-            grown = stored(grown, "frequent_phrases")
-        found = grown if found is None else found.unionByName(grown)
+            counted = stored(counted.withColumn("length", F.lit(length)), "frequent_phrases")
+        found = counted if found is None else found.unionByName(counted)
     return found
 
 
+def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, ShardIndex]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            lang, *index = (column[row].as_py() for column in batch.columns)
+            yield lang, ShardIndex(lang, *index)
+
+
+def _hashed_counts(spark: SparkSession, length: int, maps: list[PhraseMap]):
+    shared = spark.sparkContext.broadcast(list(maps))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, index in _indexes(batches):
+            for _, hashes, counts in index.phrases(length, shared.value):
+                for at in range(0, len(hashes), 1 << 15):
+                    part = slice(at, at + (1 << 15))
+                    made = [pa.array(hashes[part].view(np.int64)), pa.array(counts[part], pa.int64())]
+                    yield pa.RecordBatch.from_arrays(made, ["hash", "n"])
+
+    return count
+
+
+def _spelled_counts(spark: SparkSession, length: int, maps: list[PhraseMap]):
+    shared = spark.sparkContext.broadcast(list(maps))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, index in _indexes(batches):
+            words = 0
+            for columns, hashes, counts in index.phrases(length, shared.value):
+                words += int(counts.sum())
+                kept = shared.value[length - 1].has(hashes)
+                yield made(lang, index.spell(columns[:, kept]), counts[kept])
+            if length == 1:
+                yield made(lang, pa.array([""]), np.array([words]))
+
+    def made(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(lang, len(phrases)), phrases, pa.array(counts, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+
+    return count
+
+
 def mine_phrases(
     docs: DataFrame,
     least: int = 10,
