@@ -170,6 +170,18 @@ class ShardIndex:
         return pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in columns), " ")
 
 
+@contextmanager
+def _rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While this is open, Python gets so many rows at once instead of thousands, which bounds its memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """One index for each language of every shard: lang, words, before, after."""
     ship_package(docs.sparkSession)
@@ -193,19 +205,8 @@ def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
     named = docs.select(
         F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
-    return stored(named.mapInArrow(build, "lang string, words string, before binary, after binary"), "phrase_indexes")
-
-
-@contextmanager
-def _single_rows(spark: SparkSession) -> Iterator[None]:
-    """While this is open, Python gets one row at a time instead of thousands. Indexes are large rows."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "1")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _rows_at_once(docs.sparkSession, 200):
+        return stored(named.mapInArrow(build, "lang string, words string, before binary, after binary"), "phrase_indexes")
 
 
 def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
@@ -219,12 +220,12 @@ def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
     found = None
     for length in range(1, LONGEST + 1):
         hashed = shards.mapInArrow(_hashed_counts(spark, length, maps), "hash long, n long").groupBy("hash")
-        with _single_rows(spark):
+        with _rows_at_once(spark, 1):
             hashes = stored(hashed.agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "phrase_hashes")
         maps.append(PhraseMap.of(hashes))
         spelled = shards.mapInArrow(_spelled_counts(spark, length, maps), "lang string, phrase string, n long")
         counted = spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        with _single_rows(spark):
+        with _rows_at_once(spark, 1):
             counted = stored(counted.withColumn("length", F.lit(length)), "frequent_phrases")
         found = counted if found is None else found.unionByName(counted)
     return found
