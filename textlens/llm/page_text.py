@@ -79,6 +79,8 @@ class PageTree(HTMLParser):
         self._unread = self._links = 0
         self._pieces: list[str] = []
         self.feed(html)
+        if self.rawdata.startswith("<!--"):  # a comment without an end runs to the end of the page
+            self.rawdata = ""
         self.close()
         self._end_block()
 
