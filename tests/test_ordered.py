@@ -33,6 +33,7 @@ def _by_window(df):
         F.lag("role").over(w).alias("prev_role"),
         last_user["v"].alias("pu"),
         last_user.isNotNull().alias("pu_found"),
+        F.row_number().over(w).alias("place"),
     )
 
 
@@ -42,9 +43,9 @@ def test_scan_matches_windows(spark, partitions):
     want = sorted(tuple(r) for r in _by_window(df).collect())
     got = scan_in_order(
         df.withColumn("is_user", F.col("role") == "user"), "k", ["t"],
-        lead=("text", "t"), lag=("role",), carry=("is_user", "text", "pu"), partitions=partitions,
+        lead=("text", "t"), lag=("role",), carry=("is_user", "text", "pu"), number="place", partitions=partitions,
     )
-    rows = sorted(tuple(r) for r in got.select("k", "t", "next_text", "next_t", "prev_role", "pu", "pu_found").collect())
+    rows = sorted(tuple(r) for r in got.select("k", "t", "next_text", "next_t", "prev_role", "pu", "pu_found", "place").collect())
     assert rows == want
 
 

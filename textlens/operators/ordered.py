@@ -22,13 +22,15 @@ def scan_in_order(
     lead: tuple[str, ...] = (),
     lag: tuple[str, ...] = (),
     carry: tuple[str, str, str] | None = None,
+    number: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """``rows`` plus values of their neighbours of the same ``key``, by ``order``, which must be unique within it.
 
     ``lead`` adds ``next_<c>``, column ``c`` of the next row, and ``lag`` adds ``prev_<c>``, that of the
     row before. ``carry`` (flag, value, name) adds ``name``, the value of the latest earlier row whose
-    flag is true, and ``name_found``, which tells a null value from no such row. Keys must not be null.
+    flag is true, and ``name_found``, which tells a null value from no such row. ``number`` names a column for
+    the row's place within its key, from 1. Keys must not be null.
     """
     spark = rows.sparkSession
     work_dir(spark)  # the checkpoint needs the shared folder registered
@@ -44,14 +46,17 @@ def scan_in_order(
         F.min_by(ahead, place).alias("first"),
         F.max_by(behind, place).alias("last"),
         F.max_by(flagged, F.when(flagged.isNotNull(), place)).alias("flagged"),
+        F.count("*").alias("rows"),
     )
     of_key = Window.partitionBy(key).orderBy("_block")
+    earlier_blocks = of_key.rowsBetween(Window.unboundedPreceding, -1)
     outside = ends.select(
         key,
         "_block",
         F.lead("first").over(of_key).alias("_after"),
         F.lag("last").over(of_key).alias("_before"),
-        F.last("flagged", ignorenulls=True).over(of_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+        F.last("flagged", ignorenulls=True).over(earlier_blocks).alias("_carried"),
+        F.sum("rows").over(earlier_blocks).alias("_rows"),
     ).where("_after is not null or _before is not null")
 
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
@@ -63,6 +68,10 @@ def scan_in_order(
         .withColumn("_carried", F.coalesce(F.last(flagged, ignorenulls=True).over(earlier), "_carried"))
     )
     found = [F.col("_carried.v").alias(name), F.col("_carried").isNotNull().alias(f"{name}_found")] if carry else []
+    if number:
+        place_in_key = F.row_number().over(in_block) + F.coalesce("_rows", F.lit(0))
+        near = near.withColumn("_place", place_in_key)
+        found.append(F.col("_place").alias(number))
     return near.select(
         *rows.columns,
         *(F.col("_after")[c].alias(f"next_{c}") for c in lead),

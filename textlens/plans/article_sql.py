@@ -290,9 +290,7 @@ TOP_SNIPPETS_SQL = (
     + ")) WHERE rank <= 3"
 )
 
-READABILITY_SCORES_SQL = (
-    CORPUS
-    + r""",
+READING_EASE_CTE = r"""
 syl AS (
     SELECT article_id, count(*) AS n_words,
            sum(greatest(len(regexp_extract_all(
@@ -309,7 +307,13 @@ totals AS (
 raw AS (
     SELECT *, CASE WHEN n_words > 0 THEN 206.835 - 1.015 * n_words / n_sentences - 84.6 * n_syllables / n_words END AS r
     FROM totals
-)
+)"""
+
+READABILITY_SCORES_SQL = (
+    CORPUS
+    + ","
+    + READING_EASE_CTE
+    + r"""
 SELECT article_id, n_sentences, n_words, n_syllables, floor(r * 100 + 0.5) / 100 AS score,
        CASE WHEN r >= 70 THEN 'Easy' WHEN r >= 50 THEN 'Moderate' WHEN r IS NOT NULL THEN 'Difficult' END AS level
 FROM raw"""
@@ -353,3 +357,53 @@ SELECT publisher, month, lang, articles,
        articles / sum(articles) OVER (PARTITION BY publisher, month) AS share, stop_word_share
 FROM grouped
 """
+
+# The shared steps over all versions of each article; a version's own number stands for the article's.
+ARTICLE_EDIT_EFFECTS_SQL = (
+    r"""WITH versions AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY arrived_at, body NULLS FIRST) AS version,
+        row_number() OVER (ORDER BY article_id, arrived_at, body NULLS FIRST) AS id
+    FROM (SELECT DISTINCT article_id, arrived_at, body FROM articles)
+),
+current AS (SELECT id AS article_id, body FROM versions),"""
+    + ",".join([LINES_CTE, CLEAN_CTE, SENTENCES_CTE, WORDS_CTE, READING_EASE_CTE])
+    + r""",
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY count DESC, first_pos) AS rank FROM tf
+),
+listed AS (SELECT article_id, list(word ORDER BY rank) AS keywords FROM ranked WHERE rank <= 10 GROUP BY article_id),
+facts AS (
+    SELECT v.article_id, v.version, v.arrived_at, coalesce(r.n_words, 0) AS words, r.r AS score, coalesce(l.keywords, []) AS keywords
+    FROM versions v LEFT JOIN raw r ON r.article_id = v.id LEFT JOIN listed l ON l.article_id = v.id
+)
+SELECT a.article_id, a.version::INT AS version, a.arrived_at, b.words AS words_before, a.words AS words_after,
+    b.score AS score_before, a.score AS score_after,
+    list_filter(a.keywords, lambda w: NOT list_contains(b.keywords, w)) AS keywords_gained,
+    list_filter(b.keywords, lambda w: NOT list_contains(a.keywords, w)) AS keywords_lost
+FROM facts a JOIN facts b ON b.article_id = a.article_id AND b.version = a.version - 1"""
+)
+
+PUBLISHER_WEEKLY_DIGEST_SQL = (
+    CORPUS
+    + r""",
+dated AS (
+    SELECT article_id, publisher, written_at, date_trunc('week', written_at AT TIME ZONE 'UTC')::DATE AS week FROM current
+),
+used AS (SELECT publisher, week, article_id, sent_pos, word FROM content JOIN dated USING (article_id)),
+frequency AS (SELECT publisher, week, word, count(*) AS f FROM used GROUP BY ALL),
+places AS (SELECT article_id, sent_pos, sum(f) AS score FROM used JOIN frequency USING (publisher, week, word) GROUP BY ALL),
+texts AS (
+    SELECT publisher, week, sentence, sum(score)::BIGINT AS score, count(DISTINCT article_id) AS articles,
+        min({'at': written_at, 'article': article_id, 'place': sent_pos}) AS first
+    FROM sentences JOIN places USING (article_id, sent_pos) JOIN dated USING (article_id)
+    WHERE NOT suffix(sentence, '?')
+    GROUP BY publisher, week, sentence
+),
+best AS (
+    SELECT * FROM texts
+    QUALIFY row_number() OVER (PARTITION BY publisher, week, first.article ORDER BY score DESC, first) = 1
+)
+SELECT publisher, week, row_number() OVER (PARTITION BY publisher, week ORDER BY score DESC, first)::INT AS rank,
+    sentence, first.article AS article_id, articles, score
+FROM best QUALIFY rank <= 5"""
+)

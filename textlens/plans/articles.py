@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textlens.functions.text import utc_month
+from textlens.functions.text import utc_month, utc_week_monday
 from textlens.operators import (
     audits,
     cleaning,
+    digest,
     entities,
     keywords,
     readability,
     reports,
+    revisions,
     sentiment,
     summary,
     tokens,
@@ -162,6 +164,20 @@ def article_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary.article_summary(corpus.clean, scored)
 
 
+def publisher_weekly_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Each publisher's week in five sentences from five articles."""
+    corpus = ArticleCorpus(spark, root)
+    calendar = corpus.current.select("article_id", "publisher", "written_at", utc_week_monday(F.col("written_at")).alias("week"))
+    texts = write_stage(digest.weekly_sentences(corpus.sentences, calendar), run_dir(spark, "publisher_weekly_digest"), "sentences")
+    return digest.weekly_digest(spark.read.parquet(texts))
+
+
+def article_edit_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each re-sent edit did to an article's length, readability and keywords."""
+    versions = revisions.version_sentences(ArticleCorpus(spark, root).deliveries)
+    return revisions.edit_effects(spark.read.parquet(write_stage(versions, run_dir(spark, "article_edit_effects"), "versions")))
+
+
 def snippet_candidates(spark: SparkSession, root: str) -> DataFrame:
     return summary.snippet_candidates(ArticleCorpus(spark, root).sentences)
 
