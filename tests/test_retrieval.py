@@ -120,6 +120,39 @@ def test_probe_calibration_follows_structure(spark):
     assert len(approx) == 240 and hits / len(approx) >= 0.9
 
 
+def test_stored_lists_open_only_probed_files(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    centers = rng.normal(size=(10, 8)) * 10
+    groups = np.r_[np.zeros(300, int), rng.integers(1, 10, 300)]  # one group holds half of all vectors
+    chunk_vecs = (centers[groups] + rng.normal(size=(600, 8)) * 0.1).astype(np.float32)
+    index = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(chunk_vecs)], "chunk_id long, embedding array<float>")
+    questions = index.where("chunk_id < 20").withColumnRenamed("chunk_id", "question_id")
+    path = str(tmp_path / "lists")
+    vectors.build_lists(index, questions, path, dim=8, lists=30)
+    # Lists with fewer than k chunks are followed by the next ones.
+    few = vectors.search_lists(spark, path, questions, k=400, dim=8, probes=1)
+    assert few.groupBy("question_id").count().where("count = 400").count() == 20
+
+    # All questions lie in one group, so the lists farthest from it can't be read and needn't be.
+    lists = spark.read.parquet(f"{path}/centroids").collect()
+    lists.sort(key=lambda row: -np.linalg.norm(np.array(row.centroid) - centers[0]))
+    spoilt = [file for row in lists[:8] for file in (tmp_path / "lists/chunks" / f"list_id={row.list_id}").glob("*.parquet")]
+    assert spoilt
+    for file in spoilt:
+        file.write_bytes(b"no table")
+    rows = vectors.search_lists(spark, path, questions, dim=8).collect()
+    d = ((chunk_vecs[:20, None, :].astype(np.float64) - chunk_vecs[None]) ** 2).sum(axis=2)
+    assert len(rows) == 80 and sum(r.distance <= np.sort(d[r.question_id])[3] + 1e-9 for r in rows) >= 72
+
+
+def test_stored_lists_of_tiny_indexes(spark, tmp_path):
+    rows = [(5, [1.0, 0.0]), (6, None), (7, [1.0])]
+    index = spark.createDataFrame(rows, "chunk_id long, embedding array<float>")
+    questions = spark.createDataFrame([(1, [0.0, 0.0])], "question_id long, embedding array<float>")
+    assert [tuple(r) for r in vectors.approx_nearest_chunks(index, questions, dim=2).collect()] == [(1, 1, 5, 1.0)]
+    assert vectors.approx_nearest_chunks(index.where("chunk_id > 5"), questions, dim=2).collect() == []
+
+
 def test_answers_from_hits_pick_best_sentence_per_chunk(spark):
     chunks = spark.createDataFrame(
         [(1, "Ana builds data pipelines. She enjoys hiking."), (2, "Ana knows Spark and Python well. Pipelines run daily.")],

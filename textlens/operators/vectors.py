@@ -13,9 +13,9 @@ cell holds at most about ``CELL_QUESTIONS`` questions and ``CELL_CHUNKS``
 chunks whatever the scale; one window over the partial lists (k rows per
 question and chunk block) gives the final ranks.
 
-Approximate search is an inverted-file index: chunks are assigned to the
-nearest of a seeded sample of centroids; each question probes its nearest
-centroids and is scored exactly against the chunks stored there only. The
+Approximate search uses stored inverted lists: each chunk is written to the
+files of its nearest trained centroid, and a search opens only the files of the
+lists nearest to its questions and scores those chunks exactly. The
 same cells split every list, so a list holding a large share of the index
 is spread over many tasks instead of forming one hot group.
 """
@@ -24,11 +24,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.bounded import collect_if_small
-from textlens.session import ship_package
+from textlens.session import run_dir, ship_package
 
 INDEX_DIM = 32
 TOP_K = 4
@@ -37,8 +39,8 @@ CELL_QUESTIONS = 8_192
 CELL_CHUNKS = 262_144
 # Chunks scored against a cell's questions at once (bounds task memory).
 SLICE_CHUNKS = 2_048
-# Upper bound on inverted lists, which keeps the shipped centroids small.
-MAX_LISTS = 4_096
+# Vectors that train the centroids, for each list. All vectors are stored, whether they train or not.
+TRAINING_VECTORS = 64
 # Questions whose exact neighbours tune the number of probed lists, and the
 # share of those neighbours the chosen probes must reach.
 CALIBRATION_QUESTIONS = 256
@@ -189,6 +191,7 @@ def _blocked_top_k(
     cell_questions: int = CELL_QUESTIONS,
     cell_chunks: int = CELL_CHUNKS,
     slice_rows: int = SLICE_CHUNKS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Partial top-k of ``questions`` (question_id, list_id, embedding) against
     ``chunks`` (chunk_id, list_id, embedding), comparing rows of equal list_id.
@@ -196,13 +199,15 @@ def _blocked_top_k(
     Per list, the question and chunk counts fix how many hash blocks each
     side is cut into; each question row is copied once per chunk block of
     its list and each chunk row once per question block, so every (question,
-    chunk) pair of a list meets in exactly one cell.
+    chunk) pair of a list meets in exactly one cell. ``sizes`` (list_id, nc)
+    gives the chunk counts where they are known.
     """
     q_counts = questions.groupBy("list_id").agg(F.count(F.lit(1)).alias("nq"))
-    c_counts = chunks.groupBy("list_id").agg(F.count(F.lit(1)).alias("nc"))
+    c_counts = sizes or chunks.groupBy("list_id").agg(F.count(F.lit(1)).alias("nc"))
     plan = q_counts.join(c_counts, "list_id").select(
         "list_id", _blocks(F.col("nq"), cell_questions).alias("qblocks"), _blocks(F.col("nc"), cell_chunks).alias("cblocks")
     )
+    plan = F.broadcast(plan)  # one row for each list, about the square root of the chunks
     q_cells = questions.join(plan, "list_id").select(
         "list_id",
         F.pmod(F.xxhash64("question_id"), F.col("qblocks")).cast("int").alias("qb"),
@@ -247,22 +252,25 @@ def nearest_chunks(
     return _rank(_blocked_top_k(qs, chunks, k, cell_questions, cell_chunks, slice_rows), k)
 
 
-def _nearest_lists(centroids: np.ndarray, key: str, probes: int, slice_rows: int = 1_024):
-    c64 = centroids.astype(np.float64)
-    c_sq = (c64 * c64).sum(axis=1)
+def _nearest_lists(centroids: np.ndarray, key: str, probes: int, sizes: np.ndarray | None = None, least: int = 0):
+    """The ``probes`` nearest lists of every vector, and more where those hold fewer than ``least`` chunks."""
+    c_sq = (centroids * centroids).sum(axis=1)
+    sizes = np.zeros(len(centroids), np.int64) if sizes is None else sizes
+    slice_rows = max(1, (1 << 21) // max(1, len(centroids)))
 
     def run(batches):
         for batch in batches:
             for lo in range(0, len(batch), slice_rows):
                 part = batch.iloc[lo : lo + slice_rows]
                 vecs = np.stack(part["embedding"].to_numpy()).astype(np.float64)
-                d = (vecs * vecs).sum(axis=1)[:, None] + c_sq[None, :] - 2.0 * vecs @ c64.T
-                order = np.argsort(d, axis=1, kind="stable")[:, :probes]
+                order = np.argsort(c_sq - 2.0 * vecs @ centroids.T, axis=1, kind="stable")
+                held = np.cumsum(sizes[order], axis=1) - sizes[order]
+                row, place = np.nonzero((np.arange(len(centroids)) < probes) | (held < least))
                 yield pd.DataFrame(
                     {
-                        key: np.repeat(part[key].to_numpy(), order.shape[1]),
-                        "list_id": order.reshape(-1).astype(np.int32),
-                        "embedding": np.repeat(part["embedding"].to_numpy(), order.shape[1]),
+                        key: part[key].to_numpy()[row],
+                        "list_id": order[row, place].astype(np.int32),
+                        "embedding": part["embedding"].to_numpy()[row],
                     }
                 )
 
@@ -315,57 +323,87 @@ def calibrate_probes(
     return max(1, min(len(centroids), needed))
 
 
-def approx_nearest_chunks(
+def _train_centroids(chunks: DataFrame, n: int, lists: int, seed: int) -> np.ndarray:
+    """Centres of ``lists`` groups of similar vectors, trained on ``TRAINING_VECTORS`` for each, chosen by a hash."""
+    parts = 1 << 30
+    share = min(parts, parts * lists * TRAINING_VECTORS // n)
+    chosen = chunks.where(F.pmod(F.xxhash64("chunk_id", F.lit(seed)), F.lit(parts)) < share)
+    vectors = chosen.select(array_to_vector("embedding").alias("features"))
+    return np.array(KMeans(k=lists, initMode="random", maxIter=10, seed=seed).fit(vectors).clusterCenters())
+
+
+def _listed_chunks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("chunk_id bigint, embedding array<float>, list_id int").parquet(f"{path}/chunks")
+
+
+def build_lists(
     index: DataFrame,
     questions: DataFrame,
+    path: str,
     k: int = TOP_K,
     dim: int = INDEX_DIM,
     lists: int | None = None,
-    probes: int | None = None,
     seed: int = 7,
     target_recall: float = TARGET_RECALL,
-) -> DataFrame:
-    """Approximate ``k`` nearest chunks through an inverted-file index.
-
-    ``lists`` centroids are a seeded sample of the index (about the square
-    root of its size, at most ``MAX_LISTS``, size-checked); each chunk is
-    stored under its nearest centroid and each question probes its
-    ``probes`` nearest centroids, so only the chunks of those lists are
-    scored. Unless ``probes`` is given, it is calibrated on the index (see
-    ``calibrate_probes``), so clustered vectors need few probes and
-    structureless ones get as many as the target recall requires. Returned
-    distances are exact. Questions whose probed lists hold
-    fewer than ``k`` chunks fall back to the exact search, so each question
-    gets ``k`` rows whenever the index has ``k`` chunks.
+) -> None:
+    """Store the valid vectors of ``index`` below ``path`` as inverted lists, for ``search_lists``.
+
+    ``path/chunks/list_id=N`` holds the chunks nearest to centroid N. There are ``lists`` of them, by default the
+    square root of the number of chunks. ``path/centroids``, written last, holds the centroids, the sizes of the
+    lists and how many of them a search must open. That number is tuned on some of ``questions`` (see
+    ``calibrate_probes``), so clustered vectors need few and structureless ones as many as the recall requires.
     """
     spark = index.sparkSession
     ship_package(spark)
     chunks = valid_vectors(index, dim).select("chunk_id", "embedding")
-    qs = valid_vectors(questions, dim).select("question_id", "embedding")
     n = chunks.count()
-    if n == 0:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    lists = min(MAX_LISTS, lists or max(1, int(round(n**0.5))))
-    sample = collect_if_small(
-        chunks.withColumn("r", F.xxhash64("chunk_id", F.lit(seed))).orderBy("r", "chunk_id").limit(lists).select("embedding"),
-        MAX_LISTS,
-    )
-    centroids = np.array([r.embedding for r in sample], dtype=np.float64)
-    if probes is None:
-        probes = calibrate_probes(index, qs, centroids, k, dim, seed, target_recall)
-    probes = max(1, min(lists, probes))
+    centroids = _train_centroids(chunks, n, min(n, lists or round(n**0.5)), seed) if n > 1 else np.zeros((n, dim))
     assigned = chunks.mapInPandas(
-        _nearest_lists(centroids, "chunk_id", 1), "chunk_id bigint, list_id int, embedding array<float>"
+        _nearest_lists(centroids, "chunk_id", 1), "chunk_id bigint, embedding array<float>, list_id int"
     )
-    probed = qs.mapInPandas(
-        _nearest_lists(centroids, "question_id", probes), "question_id bigint, list_id int, embedding array<float>"
+    # Spark splits a large list over several files and writes small lists together.
+    assigned.hint("rebalance", "list_id").write.partitionBy("list_id").parquet(f"{path}/chunks")
+    sizes = {row.list_id: row["count"] for row in _listed_chunks(spark, path).groupBy("list_id").count().collect()}
+    probes = calibrate_probes(chunks, valid_vectors(questions, dim), centroids, k, dim, seed, target_recall) if n else 0
+    rows = [(number, centroid.tolist(), sizes.get(number, 0), probes) for number, centroid in enumerate(centroids)]
+    spark.createDataFrame(rows, "list_id int, centroid array<double>, nc bigint, probes int").write.parquet(f"{path}/centroids")
+
+
+def search_lists(
+    spark: SparkSession, path: str, questions: DataFrame, k: int = TOP_K, dim: int = INDEX_DIM, probes: int | None = None
+) -> DataFrame:
+    """Approximate ``k`` nearest chunks of every question with a valid vector, from the lists stored at ``path``.
+
+    Only the files of the nearest lists are read: ``probes`` for each question, by default the number stored
+    with the lists, and more where those hold fewer than ``k`` chunks. Distances are exact.
+    """
+    ship_package(spark)
+    lists = spark.read.parquet(f"{path}/centroids").orderBy("list_id").collect()  # the square root of the index, in rows
+    if not lists:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    centroids, sizes = np.array([row.centroid for row in lists]), np.array([row.nc for row in lists])
+    probed = valid_vectors(questions, dim).select("question_id", "embedding").mapInPandas(
+        _nearest_lists(centroids, "question_id", probes or lists[0].probes, sizes, k),
+        "question_id bigint, list_id int, embedding array<float>",
     )
-    partial = _blocked_top_k(probed, assigned, k)
-    # A chunk lies in one list, so the partial lists hold no chunk twice.
-    ranked = _rank(partial, k)
-    full = ranked.groupBy("question_id").count().filter(F.col("count") >= min(k, n)).select("question_id")
-    kept = ranked.join(full, "question_id", "left_semi")
-    rest = qs.join(full, "question_id", "left_anti")
-    if rest.isEmpty():
-        return kept
-    return kept.unionByName(nearest_chunks(index, rest, k, dim))
+    opened = [row.list_id for row in probed.select("list_id").distinct().collect()]  # one row for each list at most
+    chunks = _listed_chunks(spark, path).where(F.col("list_id").isin(opened))
+    filled = spark.createDataFrame([(row.list_id, row.nc) for row in lists if row.nc], "list_id int, nc bigint")
+    # A chunk lies in one list, so the partial results hold no chunk twice.
+    return _rank(_blocked_top_k(probed, chunks, k, sizes=filled), k)
+
+
+def approx_nearest_chunks(
+    index: DataFrame,
+    questions: DataFrame,
+    k: int = TOP_K,
+    dim: int = INDEX_DIM,
+    lists: int | None = None,
+    probes: int | None = None,
+    seed: int = 7,
+    target_recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """Store ``index`` in new inverted lists and search them once (see ``build_lists`` and ``search_lists``)."""
+    path = run_dir(index.sparkSession, "inverted_lists")
+    build_lists(index, questions, path, k, dim, lists, seed, target_recall)
+    return search_lists(index.sparkSession, path, questions, k, dim, probes)

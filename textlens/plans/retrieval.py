@@ -106,8 +106,16 @@ def nearest_chunks(spark: SparkSession, root: str) -> DataFrame:
     return vectors.nearest_chunks(_stored_index(spark, root), read_table(spark, root, "question_vectors"))
 
 
-def approx_nearest_chunks(spark: SparkSession, root: str) -> DataFrame:
-    return vectors.approx_nearest_chunks(_stored_index(spark, root), read_table(spark, root, "question_vectors"))
+def approx_nearest_chunks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Approximate nearest chunks of every question, from inverted lists.
+
+    With ``out``, the latest lists stored there are searched; only where there are none yet are they built.
+    """
+    questions = read_table(spark, root, "question_vectors")
+    latest, target = versions(spark, out or run_dir(spark, "approx_nearest_chunks"), done="centroids/_SUCCESS")
+    if not latest:
+        vectors.build_lists(_stored_index(spark, root), questions, target)
+    return vectors.search_lists(spark, latest or target, questions)
 
 
 def retrieved_file_popularity(spark: SparkSession, root: str) -> DataFrame:
