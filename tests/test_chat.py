@@ -60,6 +60,16 @@ def test_chat_model_sees_recent_messages(spark):
     }
 
 
+def test_recent_messages_across_blocks(spark):
+    rows = [(1, t, ("user", "assistant", "system")[t % 3], None if t == 4 else f"m{t}", t, 0) for t in range(0, 60, 2)]
+    turns = _turns(spark, [*rows, (2, 7, "user", "alone", 0, 0)])
+    talk = [(t, text) for _, t, role, text, *_ in rows if role != "system"]
+    for most in (0, 1, 3, 50):
+        got = {(r.conv_id, r.turn): r.earlier for r in chat.recent_messages(turns, most).collect()}
+        want = {(1, t): [text for _, text in talk[max(0, at - most) : at]] for at, (t, _) in enumerate(talk)}
+        assert got == want | {(2, 7): []}
+
+
 def test_a_message_after_an_answer_keeps_both(spark):
     sent = dt.datetime(2026, 1, 1)
     turns = [(1, 0, "user", "Who sails?", sent), (1, 1, "user", "And where?", sent), (1, 1, "user", "And where?", sent)]

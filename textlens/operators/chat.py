@@ -9,6 +9,7 @@ use ``scan_in_order``, which range-partitions on (conversation, order), so a
 conversation holding a large share of all turns is spread over many tasks
 instead of forming one window partition. Histories join each turn with its
 conversation's memory array (see ``histories``) instead of a growing window.
+Steps that need only the latest messages never build them (see ``recent_messages``).
 """
 
 from __future__ import annotations
@@ -143,6 +144,27 @@ def condense_questions(turns: DataFrame) -> DataFrame:
     )
 
 
+def recent_messages(turns: DataFrame, messages: int) -> DataFrame:
+    """``conv_id, turn, role, text`` of distinct user and assistant turns plus ``earlier``: up to ``messages`` texts before each.
+
+    The turns are numbered within their conversation and cut into blocks of ``messages``. What comes
+    before a turn lies in its own block and the one before, so the work grows with the turns
+    and no task needs a whole conversation. Turns without a number are the earliest ones and get no row.
+    """
+    talk = turns.filter(F.col("role").isin(*MEMORY_ROLES) & F.col("conv_id").isNotNull())
+    placed = scan_in_order(talk.select("conv_id", "turn", "role", "text"), "conv_id", ["turn"], number="place")
+    placed = placed.withColumn("block", F.floor(F.col("place") / max(messages, 1)))
+    near = (
+        placed.select("conv_id", F.explode(F.array("block", F.col("block") + 1)).alias("block"), "place", "text")
+        .groupBy("conv_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("near"))
+    )
+    before = F.filter("near", lambda m: (m["place"] < F.col("place")) & (m["place"] >= F.col("place") - messages))
+    return placed.where("turn is not null").join(near, ["conv_id", "block"]).select(
+        "conv_id", "turn", "role", "text", before["text"].alias("earlier")
+    )
+
+
 def model_condensed_questions(turns: DataFrame, factory, messages: int = 20) -> DataFrame:
     """Questions rewritten by a supplied chat model so that they stand alone.
 
@@ -151,14 +173,8 @@ def model_condensed_questions(turns: DataFrame, factory, messages: int = 20) ->
     earlier messages stay as they are and never reach the model. Output:
     ``conv_id, turn, question, standalone``; null and blank questions give no row.
     """
-    rows = distinct_turns(turns)
-    asked = rows.filter((F.col("role") == "user") & F.col("text").rlike(NON_WS)).select(
-        "conv_id", "turn", F.col("text").alias("question")
-    )
-    count = F.least(F.size("history"), F.lit(messages))
-    recent = F.slice("history", F.size("history") - count + 1, count)
-    earlier = histories(rows).select("conv_id", "turn", F.array_join(recent, "\n").alias("earlier"))
-    joined = asked.join(earlier, ["conv_id", "turn"])
+    asked = recent_messages(distinct_turns(turns), messages).filter((F.col("role") == "user") & F.col("text").rlike(NON_WS))
+    joined = asked.select("conv_id", "turn", F.col("text").alias("question"), F.array_join("earlier", "\n").alias("earlier"))
     follow_up = F.coalesce(F.col("earlier").rlike(NON_WS), F.lit(False))
     prompt = F.format_string(REWRITE_PROMPT, F.col("earlier"), F.col("question"))
     rewritten = generate_answers(joined.where(follow_up).withColumn("prompt", prompt), factory)
