@@ -1,7 +1,9 @@
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from textlens import models
 from textlens.operators import answers, chunking, embeddings, vectors
@@ -222,3 +224,16 @@ def test_answers_join_the_conversations(spark, data_dir, tmp_path):
     pending = chat.unanswered_questions(spark, root).select("conv_id", "turn").collect()
     assert sorted((row.conv_id, row.answers_turn) for row in first) == sorted(map(tuple, pending))
     assert retrieval.resume_question_answering(spark, root, out=out).count() == 0
+
+
+def test_cell_memory_is_bounded_when_all_chunks_tie():
+    questions = pd.DataFrame({"question_id": range(1500), "embedding": [np.zeros(32, np.float32)] * 1500})
+    chunks = pd.DataFrame({"chunk_id": range(5000, 0, -1), "embedding": [np.ones(32, np.float32)] * 5000})
+    tracemalloc.start()
+    try:
+        found = vectors._cell_top_k(4)(questions, chunks)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 6000 and set(found["chunk_id"]) == {1, 2, 3, 4} and set(found["distance"]) == {32.0}
+    assert peak < 150e6

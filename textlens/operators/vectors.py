@@ -35,10 +35,12 @@ from textlens.session import run_dir, ship_package
 INDEX_DIM = 32
 TOP_K = 4
 # Rows of each side that one co-grouped cell holds at most (about).
-CELL_QUESTIONS = 8_192
-CELL_CHUNKS = 262_144
-# Chunks scored against a cell's questions at once (bounds task memory).
+CELL_QUESTIONS = 32_768
+CELL_CHUNKS = 131_072
+# Questions and chunks of a cell that are scored at once, and pairs measured exactly at once (these bound task memory).
+SLICE_QUESTIONS = 256
 SLICE_CHUNKS = 2_048
+EXACT_PAIRS = 65_536
 # Vectors that train the centroids, for each list. All vectors are stored, whether they train or not.
 TRAINING_VECTORS = 64
 # Questions whose exact neighbours tune the number of probed lists, and the
@@ -132,41 +134,66 @@ def _keep_k(rows: np.ndarray, ids: np.ndarray, dist: np.ndarray, k: int):
     return rows[keep], ids[keep], dist[keep]
 
 
+def _exact_distances(q: np.ndarray, c: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Sums of squared differences of the pairs (q[rows], c[cols]), some pairs at a time."""
+    found = np.empty(len(rows))
+    for lo in range(0, len(rows), EXACT_PAIRS):
+        part = slice(lo, lo + EXACT_PAIRS)
+        diff = c[cols[part]] - q[rows[part]]
+        found[part] = (diff * diff).sum(axis=1)
+    return found
+
+
 def _cell_top_k(k: int, slice_rows: int = SLICE_CHUNKS):
     """Cell function: partial top-k chunks for every question of the cell.
 
+    Some questions meet some chunks at a time, so memory doesn't grow with the cell's pairs.
     Candidates come from the expanded form |c|^2 + |q|^2 - 2 c.q within a
-    rounding margin of each question's k-th value, so near ties survive;
+    rounding margin of each question's k-th value so far, so near ties survive;
     their distances are then recomputed exactly as sums of squared
     differences, and ties go to the smaller chunk id.
     """
 
-    def run(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
-        if len(questions) == 0 or len(chunks) == 0:
-            return pd.DataFrame({"question_id": [], "chunk_id": [], "distance": []})
-        q = np.stack(questions["embedding"].to_numpy()).astype(np.float64)
-        q_ids = questions["question_id"].to_numpy()
+    def search(q: np.ndarray, all_c: np.ndarray, all_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         q_sq = (q * q).sum(axis=1)
-        all_c = np.stack(chunks["embedding"].to_numpy()).astype(np.float64)
-        all_ids = chunks["chunk_id"].to_numpy()
-        best_r = np.empty(0, dtype=np.int64)
-        best_i = np.empty(0, dtype=np.int64)
-        best_d = np.empty(0, dtype=np.float64)
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        worst = np.full(len(q), np.inf)
         for lo in range(0, len(all_ids), slice_rows):
             c, ids = all_c[lo : lo + slice_rows], all_ids[lo : lo + slice_rows]
             c_sq = (c * c).sum(axis=1)
-            approx = c_sq[None, :] + q_sq[:, None] - 2.0 * (q @ c.T)
-            take = min(k, len(ids))
-            kth = np.partition(approx, take - 1, axis=1)[:, take - 1]
+            approx = q @ c.T
+            approx *= -2.0
+            approx += c_sq
+            approx += q_sq[:, None]
+            limit = worst
+            if len(ids) > k and np.isinf(worst).any():
+                limit = np.minimum(worst, np.partition(approx, k - 1, axis=1)[:, k - 1])
             # Rounding errors of the expanded form grow with the squared lengths.
             margin = 8 * (c.shape[1] + 2) * np.finfo(np.float64).eps * (q_sq + c_sq.max())
-            r, col = np.nonzero(approx <= (kth + margin)[:, None])
-            diff = c[col] - q[r]
-            exact = (diff * diff).sum(axis=1)
-            best_r, best_i, best_d = _keep_k(
-                np.r_[best_r, r], np.r_[best_i, ids[col]], np.r_[best_d, exact], k
-            )
-        return pd.DataFrame({"question_id": q_ids[best_r], "chunk_id": best_i, "distance": best_d})
+            r, col = np.nonzero(approx <= (limit + margin)[:, None])
+            exact = _exact_distances(q, c, r, col)
+            # Later chunks have larger ids, so those as far as the k-th one lose the tie.
+            closer = (exact < worst[r]) | np.isinf(worst[r])
+            if closer.any():
+                new = r[closer], ids[col[closer]], exact[closer]
+                best = _keep_k(*map(np.concatenate, zip(best, new)), k)
+                held = np.bincount(best[0], minlength=len(q))
+                full = held == k
+                worst[full] = best[2][np.cumsum(held)[full] - 1]
+        return best
+
+    def run(questions: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
+        if len(questions) == 0 or len(chunks) == 0:
+            return pd.DataFrame({"question_id": [], "chunk_id": [], "distance": []})
+        q = np.stack(questions["embedding"].to_numpy()).astype(np.float64)
+        chunks = chunks.sort_values("chunk_id")
+        c = np.stack(chunks["embedding"].to_numpy()).astype(np.float64)
+        q_ids, ids = questions["question_id"].to_numpy(), chunks["chunk_id"].to_numpy()
+        found = []
+        for lo in range(0, len(q), SLICE_QUESTIONS):
+            rows, near, distance = search(q[lo : lo + SLICE_QUESTIONS], c, ids)
+            found.append((q_ids[lo + rows], near, distance))
+        return pd.DataFrame(dict(zip(("question_id", "chunk_id", "distance"), map(np.concatenate, zip(*found)))))
 
     return run
 
