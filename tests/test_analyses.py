@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from textlens.functions.text import NON_WS, WS
 from textlens.operators import keywords, readability, reports, summary, tokens
 from textlens.plans.articles import build_reports
 from textlens.plans.corpus import ArticleCorpus
@@ -85,3 +86,21 @@ def test_report_of_river_article_passes(spark, tmp_path):
     assert validated.entities == {"GPE": ["Lisbon"]}
     assert validated.sentiment.tone == "Positive" and validated.readability.level == "Easy"
     assert F is not None
+
+
+def test_only_chosen_sentences_are_flattened(spark):
+    spaced = " \u2003\n".join(["word"] * 13)
+    rows = [(1, 0, f" {spaced} "), (1, 1, " ".join(["word"] * 12)), (1, 2, spaced + "?"), (1, 3, None)]
+    sentences = spark.createDataFrame(rows, "article_id long, sent_pos int, sentence string")
+    found = summary.snippet_candidates(sentences)
+    assert [(r.sent_pos, r.snippet, r.chars) for r in found.collect()] == [(0, " ".join(["word"] * 13), 64)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 2
+
+
+def test_white_space_is_that_of_python(spark):
+    characters = [chr(n) for n in range(1, 0x10000) if not 0xD800 <= n < 0xE000]
+    rows = spark.createDataFrame([(c,) for c in characters], "c string")
+    spaces = {r.c for r in rows.where(F.col("c").rlike(WS)).collect()}
+    assert spaces == {c for c in characters if c.isspace()}
+    assert rows.where(F.col("c").rlike(WS) == F.col("c").rlike(NON_WS)).isEmpty()
