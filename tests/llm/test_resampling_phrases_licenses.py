@@ -9,8 +9,10 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from textlens.llm import collocations, license_scan, target_resampling
@@ -112,6 +114,15 @@ def test_a_full_phrase_map_loses_nothing(docs, monkeypatch):
     assert collocations.mine_phrases(docs.where("false")).count() == 0
 
 
+def test_indexes_are_stored_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARD_WORDS", 50)
+    docs = spark.range(40, numPartitions=1).selectExpr("repeat(concat('word', id, ' '), 60) as text", "'en' as lang")
+    files = collocations.index_shards(docs).inputFiles()
+    groups = [pq.ParquetFile(unquote(urlparse(file).path)).metadata for file in files]
+    assert sum(group.num_rows for group in groups) == 40
+    assert all(group.row_group(i).num_rows == 1 for group in groups for i in range(group.num_row_groups))
+
+
 MIT = """The MIT License. Copyright (c) 2020 Somebody
 
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated

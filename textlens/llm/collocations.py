@@ -52,11 +52,13 @@ class ShardText:
         self._parts.append(self._parts[0])
         return len(words)
 
-    def index(self) -> tuple[str, bytes, bytes]:
-        """The distinct words in order of their numbers, and the transforms of the text and of its reverse."""
+    def index(self) -> tuple[str, bytes, bytes, bytes]:
+        """The distinct words in order of their numbers, their hashes, and the transforms of the text and of its reverse."""
         numbers = np.concatenate(self._parts)
         words = b" ".join(self._numbers).decode()
-        return words, _transform(numbers).tobytes(), _transform(numbers[::-1]).tobytes()
+        halves = [np.fromiter(map(crc32, spelled), np.uint64) for spelled in (self._numbers, (w[::-1] for w in self._numbers))]
+        hashes = halves[0] << np.uint64(32) | halves[1]
+        return words, hashes.tobytes(), _transform(numbers).tobytes(), _transform(numbers[::-1]).tobytes()
 
 
 def _transform(numbers: np.ndarray) -> np.ndarray:
@@ -104,14 +106,12 @@ class PhraseMap:
 class ShardIndex:
     """The phrases of one shard and language as intervals of its index."""
 
-    def __init__(self, lang: str, words: str, before: bytes, after: bytes):
-        self._words = words.split(" ")
-        spelled = [word.encode() for word in self._words]
-        halves = np.array([[crc32(word), crc32(word[::-1])] for word in spelled], np.uint64)
-        self._hashes = halves[:, 0] << np.uint64(32) | halves[:, 1]
+    def __init__(self, lang: str, hashes: bytes, before: bytes, after: bytes, words: str = ""):
+        self._words = words
+        self._hashes = np.frombuffer(hashes, np.uint64)
         self._start = np.uint64(crc32(lang.encode()))
         self._before, self._after = np.frombuffer(before, np.int32), np.frombuffer(after, np.int32)
-        self._sizes = np.bincount(self._before, minlength=len(self._words))
+        self._sizes = np.bincount(self._before, minlength=len(self._hashes))
         self._starts = np.cumsum(self._sizes) - self._sizes
 
     def _extend(self, transform: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -124,9 +124,9 @@ class ShardIndex:
         for low, high in zip(cuts, [*cuts[1:], len(sizes)]):
             own = sizes[low:high]
             owner = np.repeat(np.arange(low, high), own)
-            keys = np.sort(owner * len(self._words) + transform[_ranges(starts[low:high], own)])
+            keys = np.sort(owner * len(self._hashes) + transform[_ranges(starts[low:high], own)])
             first = np.flatnonzero(np.diff(keys, prepend=-1))
-            interval, word = np.divmod(keys[first], len(self._words))
+            interval, word = np.divmod(keys[first], len(self._hashes))
             before = (ends - sizes)[interval] - (ends - sizes)[low]
             yield interval, word, np.diff(first, append=len(keys)), first - before
 
@@ -166,7 +166,7 @@ class ShardIndex:
             yield np.stack([one, two, three]), hashes, counts[kept]
 
     def spell(self, columns: np.ndarray) -> pa.Array:
-        words = pa.array(self._words)
+        words = pa.array(self._words.split(" "))
         return pc.binary_join_element_wise(*(words.take(pa.array(column)) for column in columns), " ")
 
 
@@ -183,9 +183,9 @@ def _rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
 
 
 def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """One index for each language of every shard: lang, words, before, after."""
+    """One index for each language of every shard: lang, words, hashes, before, after."""
     ship_package(docs.sparkSession)
-    names = ["lang", "words", "before", "after"]
+    names = ["lang", "words", "hashes", "before", "after"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = defaultdict(ShardText), 0
@@ -201,29 +201,32 @@ def index_shards(docs: DataFrame, text: str = "text", lang: str = "lang") -> Dat
         for lang, texts in shard.items():
             yield pa.RecordBatch.from_pylist([dict(zip(names, (lang, *texts.index())))], schema)
 
-    schema = pa.schema([("lang", pa.string()), ("words", pa.string()), ("before", pa.binary()), ("after", pa.binary())])
+    schema = pa.schema([(name, pa.string() if name in ("lang", "words") else pa.binary()) for name in names])
     named = docs.select(
         F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
     with _rows_at_once(docs.sparkSession, 200):
-        return stored(named.mapInArrow(build, "lang string, words string, before binary, after binary"), "phrase_indexes")
+        indexes = named.mapInArrow(build, "lang string, words string, hashes binary, before binary, after binary")
+        return stored(indexes, "phrase_indexes", large_rows=True)
 
 
 def frequent_phrases(shards: DataFrame, least: int) -> DataFrame:
     """All phrases of up to three words that occur ``least`` times in their language: lang, phrase, length, n.
 
-    The empty phrase counts a language's words. For each length, hashes are summed first. Only phrases
-    whose hash is frequent are then spelled out and summed exactly, so most phrases travel as one number.
+    The empty phrase counts a language's words. For each length, hashes are summed first, by their lower half, which is
+    all that a ``PhraseMap`` looks at. Only phrases whose hash is frequent are then spelled out and summed
+    exactly, so most phrases travel as one small number.
     """
     spark = shards.sparkSession
     maps: list[PhraseMap] = []
     found = None
+    unspelled = shards.select("lang", "hashes", "before", "after")
     for length in range(1, LONGEST + 1):
-        hashed = shards.mapInArrow(_hashed_counts(spark, length, maps), "hash long, n long").groupBy("hash")
+        hashed = unspelled.mapInArrow(_hashed_counts(spark, length, maps), "hash int, n long").groupBy("hash")
         with _rows_at_once(spark, 1):
             hashes = stored(hashed.agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "phrase_hashes")
         maps.append(PhraseMap.of(hashes))
-        spelled = shards.mapInArrow(_spelled_counts(spark, length, maps), "lang string, phrase string, n long")
+        spelled = shards.select(*unspelled.columns, "words").mapInArrow(_spelled_counts(spark, length, maps), "lang string, phrase string, n long")
         counted = spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         with _rows_at_once(spark, 1):
             counted = stored(counted.withColumn("length", F.lit(length)), "frequent_phrases")
@@ -246,7 +249,7 @@ def _hashed_counts(spark: SparkSession, length: int, maps: list[PhraseMap]):
             for _, hashes, counts in index.phrases(length, shared.value):
                 for at in range(0, len(hashes), 1 << 15):
                     part = slice(at, at + (1 << 15))
-                    made = [pa.array(hashes[part].view(np.int64)), pa.array(counts[part], pa.int64())]
+                    made = [pa.array(hashes[part].astype(np.uint32).view(np.int32)), pa.array(counts[part], pa.int64())]
                     yield pa.RecordBatch.from_arrays(made, ["hash", "n"])
 
     return count
