@@ -104,3 +104,14 @@ def test_white_space_is_that_of_python(spark):
     spaces = {r.c for r in rows.where(F.col("c").rlike(WS)).collect()}
     assert spaces == {c for c in characters if c.isspace()}
     assert rows.where(F.col("c").rlike(WS) == F.col("c").rlike(NON_WS)).isEmpty()
+
+
+def test_words_are_counted_within_the_row_of_their_article(spark):
+    texts = ["Deep sea. Sea, salt and deep sea?", "One. " * 30 + "Two two one.", "", "...", "The and of.", None, "Zinc apple zinc apple."]
+    clean = spark.createDataFrame(list(enumerate(texts)), "article_id long, clean_text string")
+    expected = keywords.term_frequencies(tokens.content_words(tokens.tokenize_words(tokens.split_sentences(clean))))
+    terms = keywords.article_terms(clean)
+    found = keywords.term_rows(terms)
+    assert found.schema.simpleString() == expected.schema.simpleString()
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert not any(step in found._jdf.queryExecution().toString() for step in ("Exchange", "Window"))

@@ -5,9 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.operators.tokens import content_array
+
 TOP_KEYWORDS = 10
 
 
+def article_terms(clean: DataFrame, text_col: str = "clean_text") -> DataFrame:
+    """``article_id, terms``: the distinct content words of every text, each with its ``count`` and ``first_pos``.
+
+    The words are counted within the text's own row, as runs of its sorted words. So nothing is shuffled, and a task
+    holds one text at a time, however many there are. The values are those of ``term_frequencies``.
+    """
+    placed = F.transform(content_array(F.col(text_col)), lambda word, pos: F.struct(word.alias("word"), pos.alias("pos")))
+    sorted_words = clean.select("article_id", F.sort_array(placed).alias("found"))
+
+    def start(x, i):
+        return F.when((i == 0) | (x["word"] != F.get("found", i - 1)["word"]), F.struct(x["word"], i.alias("at"), x["pos"]))
+
+    runs = sorted_words.select(
+        "article_id", F.size("found").alias("n"), F.filter(F.transform("found", start), lambda x: x.isNotNull()).alias("runs")
+    )
+    terms = F.transform(
+        "runs",
+        lambda x, i: F.struct(
+            x["word"].alias("word"),
+            (F.coalesce(F.get("runs", i + 1)["at"], F.col("n")) - x["at"]).cast("bigint").alias("count"),
+            x["pos"].cast("bigint").alias("first_pos"),
+        ),
+    )
+    return runs.select("article_id", terms.alias("terms"))
+
+
+def term_rows(terms: DataFrame) -> DataFrame:
+    """What ``term_frequencies`` gives, from the rows of ``article_terms``."""
+    # The outer form keeps Spark from filtering on the array first, which would build it anew for every word.
+    return terms.select("article_id", F.inline_outer("terms")).where("word is not null")
+
+
 def term_frequencies(content: DataFrame) -> DataFrame:
     """``article_id, word, count, first_pos`` from content-word rows.
 

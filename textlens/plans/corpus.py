@@ -80,9 +80,14 @@ class ArticleCorpus:
     def content(self) -> DataFrame:
         return tokens.content_words(self.words)
 
+    @cached_property
+    def terms(self) -> DataFrame:
+        """The counted content words of each article, in one row."""
+        return keywords.article_terms(self.clean)
+
     @cached_property
     def tf(self) -> DataFrame:
-        return keywords.term_frequencies(self.content)
+        return keywords.term_rows(self.terms)
 
     def staged(self, out: str) -> ArticleCorpus:
         """A corpus over the same tables whose current articles, cleaned text,
@@ -93,6 +98,7 @@ class ArticleCorpus:
         staged.clean = read(write_stage(cleaning.clean_articles(staged.with_text), out, "clean_articles"))
         staged.sentences = read(write_stage(tokens.split_sentences(staged.clean), out, "sentences"))
         staged.content = read(write_stage(tokens.content_words(tokens.tokenize_words(staged.sentences)), out, "content_words"))
+        staged.tf = keywords.term_frequencies(staged.content)
         return staged
 
     @cached_property
