@@ -114,4 +114,6 @@ def test_words_are_counted_within_the_row_of_their_article(spark):
     found = keywords.term_rows(terms)
     assert found.schema.simpleString() == expected.schema.simpleString()
     assert sorted(found.collect()) == sorted(expected.collect())
-    assert not any(step in found._jdf.queryExecution().toString() for step in ("Exchange", "Window"))
+    best = keywords.top_terms(terms, 2)
+    assert sorted(best.collect()) == sorted(keywords.top_keywords(expected, 2).collect())
+    assert not any(step in best._jdf.queryExecution().toString() for step in ("Exchange", "Window"))

@@ -42,6 +42,15 @@ def term_rows(terms: DataFrame) -> DataFrame:
     return terms.select("article_id", F.inline_outer("terms")).where("word is not null")
 
 
+def top_terms(terms: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+    """What ``top_keywords`` gives, from the rows of ``article_terms``."""
+    order = F.transform("terms", lambda t: F.struct((-t["count"]).alias("less"), t["first_pos"], t["word"].alias("word")))
+    best = terms.select("article_id", F.posexplode_outer(F.slice(F.sort_array(order), 1, k)).alias("place", "term"))
+    return best.where("place is not null").select(
+        "article_id", (F.col("place") + 1).cast("int").alias("rank"), "term.word", (-F.col("term.less")).alias("count")
+    )
+
+
 def term_frequencies(content: DataFrame) -> DataFrame:
     """``article_id, word, count, first_pos`` from content-word rows.
 

@@ -103,7 +103,7 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
-    return keywords.top_keywords(ArticleCorpus(spark, root).tf)
+    return keywords.top_terms(ArticleCorpus(spark, root).terms)
 
 
 def keyword_idf_weights(spark: SparkSession, root: str) -> DataFrame:
