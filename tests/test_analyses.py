@@ -117,3 +117,12 @@ def test_words_are_counted_within_the_row_of_their_article(spark):
     best = keywords.top_terms(terms, 2)
     assert sorted(best.collect()) == sorted(keywords.top_keywords(expected, 2).collect())
     assert not any(step in best._jdf.queryExecution().toString() for step in ("Exchange", "Window"))
+
+
+def test_more_rows_are_ranked_by_more_tasks(spark, monkeypatch):
+    tf = spark.range(60).selectExpr("id % 20 as article_id", "concat('w', id) as word", "id as count", "id as first_pos")
+    expected = sorted(keywords.weighted_keywords(tf, 2).collect())
+    monkeypatch.setattr(keywords, "RANKED_ROWS", 2)
+    ranked = keywords.weighted_keywords(tf, 2)
+    assert ranked.rdd.getNumPartitions() == 30
+    assert sorted(ranked.collect()) == expected

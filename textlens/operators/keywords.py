@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from textlens.operators.tokens import content_array
 
 TOP_KEYWORDS = 10
+# Rows that one task ranks at a time, about.
+RANKED_ROWS = 4_000_000
 
 
 def article_terms(clean: DataFrame, text_col: str = "clean_text") -> DataFrame:
@@ -83,11 +85,14 @@ def weighted_keywords(tf: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
     of them use weighs 0. Ties go to first appearance. ``tf`` is read three
     times and should be a stored table.
     """
+    # Ranking sorts whatever a task holds, so the number of tasks grows with the table.
+    spark = tf.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tf.count() // RANKED_ROWS)
     total = tf.agg(F.count_distinct("article_id")).scalar()
     used = tf.groupBy("word").agg(F.count(F.lit(1)).alias("articles"))
     weighted = tf.join(used, "word").withColumn("weight", F.col("count") * F.ln(total / F.col("articles")))
     order = [F.col("weight").desc(), F.col("first_pos").asc()]
-    return ranked_per_group(weighted, "article_id", order, k).select(
+    return ranked_per_group(weighted.repartition(tasks, "article_id"), "article_id", order, k).select(
         "article_id", "rank", "word", "count", "articles", "weight"
     )
 
