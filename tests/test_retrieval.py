@@ -237,3 +237,11 @@ def test_cell_memory_is_bounded_when_all_chunks_tie():
         tracemalloc.stop()
     assert len(found) == 6000 and set(found["chunk_id"]) == {1, 2, 3, 4} and set(found["distance"]) == {32.0}
     assert peak < 150e6
+
+
+def test_vectors_meet_their_lists_some_at_a_time():
+    centroids = np.random.default_rng(3).normal(size=(1_000, 4))
+    questions = pd.DataFrame({"question_id": range(300), "embedding": [*np.random.default_rng(4).normal(size=(300, 4))]})
+    found = list(vectors._nearest_lists(centroids, "question_id", 900)(iter([questions])))
+    assert max(map(len, found)) <= 1 << 16
+    assert pd.concat(found).groupby("question_id")["list_id"].nunique().tolist() == [900] * 300

@@ -41,6 +41,8 @@ CELL_CHUNKS = 131_072
 SLICE_QUESTIONS = 256
 SLICE_CHUNKS = 2_048
 EXACT_PAIRS = 65_536
+# Pairs of vectors and lists compared at once. A task may hold one copy of a vector for each of them.
+LIST_PAIRS = 1 << 16
 # Vectors that train the centroids, for each list. All vectors are stored, whether they train or not.
 TRAINING_VECTORS = 64
 # Questions whose exact neighbours tune the number of probed lists, and the
@@ -283,7 +285,7 @@ def _nearest_lists(centroids: np.ndarray, key: str, probes: int, sizes: np.ndarr
     """The ``probes`` nearest lists of every vector, and more where those hold fewer than ``least`` chunks."""
     c_sq = (centroids * centroids).sum(axis=1)
     sizes = np.zeros(len(centroids), np.int64) if sizes is None else sizes
-    slice_rows = max(1, (1 << 21) // max(1, len(centroids)))
+    slice_rows = max(1, LIST_PAIRS // max(1, len(centroids)))
 
     def run(batches):
         for batch in batches:
