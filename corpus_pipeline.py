@@ -30,17 +30,23 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A row given twice comes out once. Ids are expected to be unique: documents that share
     one stay or go together. Documents without words or id have no duplicates and stay.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     classes = stored(
-        shingle_join.join_documents(rows)
+        shingle_join.join_documents(docs.select("doc_id", "text"))
         .where("doc_id is not null")
         .groupBy("doc_id")
         .agg(F.min("component_id").alias("kept_id"), F.count("*").alias("n")),
         "corpus/classes",
     )
-    single = rows.join(classes.where("kept_id <> doc_id or n > 1").select("doc_id"), "doc_id", "left_anti")
-    again = rows.join(classes.where("kept_id = doc_id and n > 1").select("doc_id"), "doc_id", "left_semi")
-    return single.unionByName(again.dropDuplicates(["doc_id", "text"])).select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    # Most documents have no duplicates. They stay where they are, and only the others' texts are shuffled. An anti or
+    # semi join would be moved before the choice of likely ones, and so shuffle all.
+    taken = classes.where("kept_id <> doc_id or n > 1").select("doc_id", F.lit(True).alias("taken"))
+    alone = shingle_join.likely_in(rows, taken, "doc_id", rest=True)
+    single = shingle_join.likely_in(rows, taken, "doc_id").join(taken, "doc_id", "left").where("taken is null")
+    repeated = classes.where("kept_id = doc_id and n > 1").select("doc_id")
+    again = shingle_join.likely_in(rows, repeated, "doc_id").join(repeated, "doc_id")
+    again = again.withColumn("text", F.col("row.text")).dropDuplicates(["doc_id", "text"])
+    return alone.select("row.*").unionByName(single.select("row.*")).unionByName(again.select("row.*"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

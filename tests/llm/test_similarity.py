@@ -121,3 +121,13 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert shingle_join.join_documents(docs).count() == 0
     assert near_vectors.link_vectors(vectors).count() == 0
+
+
+def test_rows_are_split_into_likely_ones_and_the_rest(spark):
+    rows = spark.range(2_000).selectExpr("nullif(id, 5) as id", "id as number")
+    wanted = spark.range(0, 2_000, 10)
+    likely = [r.number for r in shingle_join.likely_in(rows, wanted, "id").collect()]
+    rest = [r.number for r in shingle_join.likely_in(rows, wanted, "id", rest=True).collect()]
+    assert sorted(likely + rest) == list(range(2_000))
+    assert set(range(0, 2_000, 10)) <= set(likely) and len(likely) < 400
+    assert len(shingle_join.likely_in(rows, wanted.limit(0), "id", rest=True).collect()) == 2_000

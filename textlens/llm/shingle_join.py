@@ -125,8 +125,8 @@ def compare_sets(queries: list[bytes], members: list[bytes]) -> np.ndarray:
     return linked
 
 
-def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in ``wanted``, and some others; a join then need not shuffle the rest.
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str, rest: bool = False) -> DataFrame:
+    """The rows whose key is in ``wanted``, and some others; a join then need not shuffle the ``rest``.
 
     Each wanted key sets one of MAP_BITS bits. The map is broadcast in pieces of 4 KB. More keys than
     it has room for only let more of the other rows pass.
@@ -136,6 +136,9 @@ def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     pieces = wanted.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    if rest:
+        joined = rows.join(F.broadcast(pieces), piece == F.col("piece"), "left")
+        return joined.where(~F.coalesce(is_set, F.lit(False))).select(rows.columns)
     return rows.join(F.broadcast(pieces), piece == F.col("piece")).where(is_set).select(rows.columns)
 
 
