@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from textlens.functions.stopwords import SPARK_ENGLISH, STOP_WORDS
 from textlens.operators import tokens
 
@@ -42,3 +44,11 @@ def test_syllables(spark):
     expected = {"cat": 1, "love": 1, "beautiful": 3, "a": 1, "rhythm": 1, "emotional": 4, "relationship": 4, "time": 1}
     df = spark.createDataFrame([(1, 0, i, w) for i, w in enumerate(expected)], "article_id long, sent_pos int, word_pos int, word string")
     assert {r.word: r.syllables for r in tokens.syllable_counts(df).collect()} == expected
+
+
+def test_total_syllables_are_those_of_the_single_words(spark):
+    words = ["the", "free", "love", "aee", "eeee", "rhythm", "thee", "café", "beautiful", "bcde", "e", "\U0001d41a\U0001d41be", "hmm"]
+    df = spark.createDataFrame([(words,), (["time"],), ([],), (None,)], "words array<string>")
+    one_by_one = F.aggregate(F.transform("words", tokens.syllables), F.lit(0), lambda total, n: total + n)
+    rows = df.select(tokens.total_syllables(F.col("words")).alias("total"), one_by_one.alias("each")).collect()
+    assert [r.total for r in rows[:3]] == [r.each for r in rows[:3]] and rows[1].total == 1 and rows[2].total == 0
