@@ -6,6 +6,7 @@ from textlens.functions.text import NON_WS, WS
 from textlens.operators import keywords, readability, reports, summary, tokens
 from textlens.plans.articles import build_reports
 from textlens.plans.corpus import ArticleCorpus
+from textlens.sources.tables import SCHEMAS
 
 LINES = [
     "Rivers carry water from the hills to the sea.",
@@ -88,6 +89,28 @@ def test_report_of_river_article_passes(spark, tmp_path):
     assert F is not None
 
 
+def _odd_corpora(spark, folder):
+    """The same articles, some with odd texts and one delivered twice, as they are and with stored stages."""
+    texts = [" ".join(LINES), " ".join(LINES), "Cannot. Can't!", "...", " ", None, "The and of.", "Is it? " * 3 + "So it is. " * 3]
+    rows = [(max(i, 1), body) for i, body in enumerate(texts)]
+    articles = spark.createDataFrame(rows, "article_id long, body string").selectExpr(
+        "article_id", "'f' as file_path", "body", "'p' as publisher", "cast(null as string) as lang",
+        "timestamp'2026-01-01' as written_at", "timestamp'2026-01-01' as arrived_at",
+    )
+    for name in ("sentence_predictions", "entity_spans"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    corpus = ArticleCorpus(spark, str(folder), articles=articles)
+    return corpus, corpus.staged(f"{folder}/stages")
+
+
+def test_stored_sentences_are_not_tokenized_again(spark, tmp_path):
+    corpus, staged = _odd_corpora(spark, tmp_path)
+    found = build_reports(staged)
+    assert sorted(found.collect()) == sorted(build_reports(corpus).collect())
+    assert sorted(staged.content.collect()) == sorted(corpus.content.collect())
+    assert "can not" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_chosen_sentences_are_flattened(spark):
     spaced = " \u2003\n".join(["word"] * 13)
     rows = [(1, 0, f" {spaced} "), (1, 1, " ".join(["word"] * 12)), (1, 2, spaced + "?"), (1, 3, None)]

@@ -73,10 +73,20 @@ def split_sentences(clean: DataFrame, text_col: str = "clean_text") -> DataFrame
     ).select("article_id", F.col("sent_pos").cast("int").alias("sent_pos"), "sentence")
 
 
+def with_words(sentences: DataFrame) -> DataFrame:
+    """Sentence rows with their word tokens in ``words``, so that no later step tokenizes them again."""
+    return sentences.withColumn("words", token_array(F.col("sentence")))
+
+
+def sentence_tokens(sentences: DataFrame) -> Column:
+    """The word tokens of each sentence row, taken from ``words`` where the rows have it."""
+    return F.col("words") if "words" in sentences.columns else token_array(F.col("sentence"))
+
+
 def tokenize_words(sentences: DataFrame) -> DataFrame:
     """``article_id, sent_pos, word_pos, word``: the tokens of every sentence row."""
     return sentences.select(
-        "article_id", "sent_pos", F.posexplode(token_array(F.col("sentence"))).alias("word_pos", "word")
+        "article_id", "sent_pos", F.posexplode(sentence_tokens(sentences)).alias("word_pos", "word")
     ).select("article_id", "sent_pos", F.col("word_pos").cast("int").alias("word_pos"), "word")
 
 

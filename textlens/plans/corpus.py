@@ -10,10 +10,10 @@ splitting and tokenizing are narrow, so every later per-article aggregation
 or window can reuse that one partitioning.
 
 A job that feeds many analyses from the same text (the reports) calls
-``staged``: the current articles, cleaned text, sentences and content words
-are each written once to the shared work folder and read back, instead of
-Spark re-running the regex cleaning and splitting in every branch of the
-plan. The written stages also cut the lineage, so a lost executor costs a
+``staged``: the current articles, the cleaned text and the sentences with
+their words are each written once to the shared work folder and read back,
+instead of Spark re-running the regex cleaning, splitting and tokenizing in
+every branch of the plan. The written stages also cut the lineage, so a lost executor costs a
 re-read, not a recomputation from the raw deliveries.
 """
 
@@ -90,14 +90,13 @@ class ArticleCorpus:
         return keywords.term_rows(self.terms)
 
     def staged(self, out: str) -> ArticleCorpus:
-        """A corpus over the same tables whose current articles, cleaned text,
-        sentences and content words are stages written once below ``out``."""
+        """A corpus over the same tables whose current articles, cleaned text
+        and tokenized sentences are stages written once below ``out``."""
         staged = ArticleCorpus(self.spark, self.root, self._articles)
         read = self.spark.read.parquet
         staged.current = read(write_stage(self.current, out, "current_articles"))
         staged.clean = read(write_stage(cleaning.clean_articles(staged.with_text), out, "clean_articles"))
-        staged.sentences = read(write_stage(tokens.split_sentences(staged.clean), out, "sentences"))
-        staged.content = read(write_stage(tokens.content_words(tokens.tokenize_words(staged.sentences)), out, "content_words"))
+        staged.sentences = read(write_stage(tokens.with_words(tokens.split_sentences(staged.clean)), out, "sentences"))
         staged.tf = keywords.term_frequencies(staged.content)
         return staged
 
