@@ -111,6 +111,15 @@ def test_stored_sentences_are_not_tokenized_again(spark, tmp_path):
     assert "can not" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_reports_list_words_for_keywords_and_scores_only(spark, tmp_path):
+    corpus, staged = _odd_corpora(spark, tmp_path)
+    found = build_reports(staged)
+    scored = summary.score_sentences(corpus.sentences, corpus.content, corpus.tf)
+    expected = {r.article_id: r.summary for r in summary.article_summary(corpus.clean, scored).collect()}
+    assert {r.article_id: r.summary for r in found.collect()} == expected
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode(words") == 2
+
+
 def test_only_chosen_sentences_are_flattened(spark):
     spaced = " \u2003\n".join(["word"] * 13)
     rows = [(1, 0, f" {spaced} "), (1, 1, " ".join(["word"] * 12)), (1, 2, spaced + "?"), (1, 3, None)]

validation_failure_log: weigh words for summaries without joining their counts

Symptom: To score sentences, the log of failures listed the words of all articles twice, once to count them and once to join the counts back, and shuffled both lists.
Evidence: The plan held 5 Generate, 21 Exchange and 25 Sort steps, and read the stored sentences once more only for the counts.
Fix: Each word's count in its article is now taken over the listed words themselves. Keywords still use the table of term frequencies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2367 -> 1893 s, shuffle 7.77 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.09 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 1048 -> 1182 MB; at 6 GB of input CPU 12475 -> 10127 s, shuffle 48.70 -> 33.21 GB, spill 2.52 -> 0.00 GB, read 25.05 -> 18.62 GB, longest task 101 -> 102 s, peak JVM execution memory of a task 1301 -> 1301 MB; with hot keys, at 1 GB of input CPU 2342 -> 1966 s, shuffle 7.75 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.09 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 1048 -> 1182 MB.

@@ -366,7 +366,8 @@ def build_reports(
     """
     if mentions is None:
         mentions = entities.filter_mentions(corpus.table("entity_spans"))
-    scored = summary.score_sentences(corpus.sentences, corpus.content, corpus.tf)
+    # The words are weighed where they stand; joining their frequencies would read and shuffle all of them once more.
+    scored = summary.score_sentences(corpus.sentences, corpus.content)
     return reports.assemble_reports(
         corpus.clean,
         keywords.top_keywords(corpus.tf),
