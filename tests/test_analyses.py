@@ -120,6 +120,18 @@ def test_reports_list_words_for_keywords_and_scores_only(spark, tmp_path):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode(words") == 2
 
 
+def test_keywords_and_scores_share_one_shuffle_of_sentences(spark, tmp_path):
+    _, staged = _odd_corpora(spark, tmp_path)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # adaptive plans show what they reuse only after a run
+    try:
+        plan = build_reports(staged)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "words#" in line and "sent_pos#" in line]
+    assert plan.count("Generate posexplode(words") == 2 and len(scans) == 1
+
+
 def test_only_chosen_sentences_are_flattened(spark):
     spaced = " \u2003\n".join(["word"] * 13)
     rows = [(1, 0, f" {spaced} "), (1, 1, " ".join(["word"] * 12)), (1, 2, spaced + "?"), (1, 3, None)]

quality_gate: shuffle sentences instead of their single words

Symptom: Keywords and summaries each read the stored sentences, listed all content words and shuffled them, one row for each word.
Evidence: Two branches of the plan scanned the same 1.4 million sentences and shuffled 8.7 million word rows each, sharing nothing.
Fix: Sentences are dealt out by article with the stop words among their words left blank, and words are listed after that. Both analyses use this one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2940 -> 1940 s, shuffle 7.77 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.45 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 1048 -> 1182 MB; at 6 GB of input CPU 14548 -> 10110 s, shuffle 48.70 -> 33.21 GB, spill 2.52 -> 0.00 GB, read 27.20 -> 20.77 GB, longest task 111 -> 104 s, peak JVM execution memory of a task 1301 -> 1301 MB; with hot keys, at 1 GB of input CPU 2529 -> 2383 s, shuffle 7.75 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.45 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 1048 -> 1182 MB.

@@ -83,6 +83,12 @@ def sentence_tokens(sentences: DataFrame) -> Column:
     return F.col("words") if "words" in sentences.columns else token_array(F.col("sentence"))
 
 
+def blank_stop_words(sentences: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
+    """Sentence rows with null in place of each stop word in ``words``, so the others keep their positions."""
+    kept = F.transform("words", lambda word: F.when(~is_stop_word(word, stop_words), word))
+    return sentences.withColumn("words", kept)
+
+
 def tokenize_words(sentences: DataFrame) -> DataFrame:
     """``article_id, sent_pos, word_pos, word``: the tokens of every sentence row."""
     return sentences.select(

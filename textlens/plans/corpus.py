@@ -97,6 +97,10 @@ class ArticleCorpus:
         staged.current = read(write_stage(self.current, out, "current_articles"))
         staged.clean = read(write_stage(cleaning.clean_articles(staged.with_text), out, "clean_articles"))
         staged.sentences = read(write_stage(tokens.with_words(tokens.split_sentences(staged.clean)), out, "sentences"))
+        # Sentences are dealt out by article before their words are listed. So the words themselves aren't
+        # shuffled, and the analyses that count them per article share this one shuffle.
+        dealt = tokens.blank_stop_words(staged.sentences).repartition("article_id")
+        staged.content = tokens.content_words(tokens.tokenize_words(dealt))
         staged.tf = keywords.term_frequencies(staged.content)
         return staged
 
